@@ -8,7 +8,6 @@ folder, so library code never writes to a machine-local path on a cluster.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -17,15 +16,20 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "presswork") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "presswork", **conf: str
+) -> SparkSession:
     """Create or reuse a session with the settings the reports assume.
 
     AQE re-plans joins at run time (a side that turns out small is broadcast,
     skewed shuffle partitions are split), the session clock is UTC, and the web
     UI stays off.
     """
+    builder = SparkSession.builder
+    for key, value in conf.items():
+        builder = builder.config(key.replace("__", "."), value)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -33,6 +37,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -41,22 +46,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
-    Read from ``spark.checkpoint.dir``. A local-mode session without it gets a
-    new temporary folder, which is then recorded as its checkpoint folder; a
-    cluster session without it is an error.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). A
+    local-mode session without one gets a new temporary folder as its
+    checkpoint folder; a cluster session without one is an error.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if path:
         return path.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage so written tables survive executor loss"
         )
-    path = tempfile.mkdtemp(prefix="presswork-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="presswork-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
