@@ -205,8 +205,9 @@ def division_exceptions(
 
     Both lists come from one pass: per employee the distinct absent dates and
     the distinct no-clock-out dates before ``as_of`` are collected together,
-    then nested per division. Divisions are matched ignoring case and
-    surrounding spaces, and every listed division gets a row.
+    then nested per division as the last step. Divisions are matched ignoring
+    case and surrounding spaces; a placeholder row per listed division gives
+    every one of them a row without a join.
     """
     as_of = dt.date.fromisoformat(str(as_of)) if not isinstance(as_of, dt.date) else as_of
     rows = days.withColumn("division_key", _parameter_key("division", divisions)).where(
@@ -230,19 +231,21 @@ def division_exceptions(
             ),
         )
 
-    nested = per.groupBy("division_key").agg(
-        F.array_sort(F.collect_list(entry("absent_dates")), _by_days_then_id).alias("absent"),
-        F.array_sort(F.collect_list(entry("nco_dates")), _by_days_then_id).alias("no_clock_out"),
-    )
     spark = _spark(days)
-    wanted = spark.createDataFrame([(d,) for d in divisions], "division string")
-    out = wanted.join(F.broadcast(nested), wanted["division"] == nested["division_key"], "left")
+    # One placeholder row per listed division (no entries) keeps empty divisions in the result.
+    listed = spark.createDataFrame([(d_,) for d_ in divisions], "division_key string")
     item = "struct<employee_id:string,name:string,dates:array<date>,days:bigint>"
-    empty = F.array().cast(f"array<{item}>")
-    absent = F.coalesce(F.col("absent"), empty)
-    nco = F.coalesce(F.col("no_clock_out"), empty)
-    return out.select(
-        "division",
+    none = F.lit(None).cast(item)
+    entries = per.select("division_key", entry("absent_dates").alias("a"), entry("nco_dates").alias("n")).unionByName(
+        listed.select("division_key", none.alias("a"), none.alias("n"))
+    )
+    nested = entries.groupBy("division_key").agg(
+        F.array_sort(F.collect_list("a"), _by_days_then_id).alias("absent"),
+        F.array_sort(F.collect_list("n"), _by_days_then_id).alias("no_clock_out"),
+    )
+    absent, nco = F.col("absent"), F.col("no_clock_out")
+    return nested.select(
+        F.col("division_key").alias("division"),
         F.aggregate(absent, F.lit(0).cast("bigint"), lambda acc, x: acc + x["days"]).alias("total_absent_days"),
         F.aggregate(nco, F.lit(0).cast("bigint"), lambda acc, x: acc + x["days"]).alias("total_no_clock_out_days"),
         absent.alias("absent"),

@@ -219,7 +219,7 @@ def effective_hours_by_machine(days: DataFrame, presses: Iterable[str] = config.
     g = crew_days(days, presses).groupBy(F.col("machine_key").alias("machine"), "employee_id", "name").agg(
         F.sum(F.coalesce(F.col("effective_hours"), F.lit(0).cast("decimal(12,6)"))).alias("e")
     )
-    return g.select("machine", "employee_id", "name", C.hours_double("e").alias("effective_hours"))
+    return g.select("machine", "employee_id", "name", C.hours_double("e").alias("effective_hours"), "e")
 
 
 def _whole_minutes_half_up(hours_decimal: Column) -> Column:
@@ -290,7 +290,7 @@ def machine_idle(
     joined = crew.join(F.broadcast(t.select("machine", "productive_hours")), "machine")
     per = joined.groupBy("machine").agg(
         F.count(F.lit(1)).alias("crew_count"),
-        F.sum("effective_hours").alias("crew_hours"),
+        C.hours_double(F.sum("e")).alias("crew_hours"),
         F.count_if((F.col("effective_hours") - F.col("productive_hours")) > 0).alias("idle_count"),
     )
     out = t.join(F.broadcast(per), "machine", "left")

@@ -84,7 +84,7 @@ def effective_hours_by_machine(
     spark: SparkSession, base_dir: str, lo=LO, hi=HI, presses: Sequence[str] = config.PRESS_KEYS
 ) -> DataFrame:
     t = Tables(spark, base_dir)
-    return P.effective_hours_by_machine(_days(t, lo, hi), presses)
+    return P.effective_hours_by_machine(_days(t, lo, hi), presses).drop("e")
 
 
 def employee_utilization(spark: SparkSession, base_dir: str, machine="KOMORI", lo=LO, hi=HI) -> DataFrame:

@@ -7,10 +7,13 @@ caller sees exactly what other readers will see.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork import schemas
+from presswork.functions.periods import period_bounds
 from presswork.operators import ingest as I
 from presswork.operators import merge as M
 from presswork.plans import dashboard as D
@@ -123,9 +126,10 @@ def hr_sync_run(spark: SparkSession, base_dir: str, out_root: str | None = None)
 def apply_late_corrections(spark: SparkSession, base_dir: str, as_of="2024-03-31", out_root: str | None = None) -> DataFrame:
     """Apply restated records inside each employee's refresh window; list every valid record.
 
-    The merged attendance table is written under ``out_root/attendance``
-    (only touched dates are rewritten) and the records set aside under
-    ``out_root/out_of_range``.
+    The decision per record is computed once and written to
+    ``out_root/records``; the merged attendance table (only touched dates
+    rewritten) goes to ``out_root/attendance`` and the records set aside to
+    ``out_root/out_of_range``, both derived from that written table.
     """
     t = Tables(spark, base_dir)
     out = out_root or new_run_dir(spark, "apply_late_corrections")
@@ -133,8 +137,10 @@ def apply_late_corrections(spark: SparkSession, base_dir: str, as_of="2024-03-31
         I.normalize_attendance(PG.attendance_records(t.attendance_pages), t.employees)
     )
     plan = G.late_correction_plan(t.attendance, t.employees, converted, as_of)
+    plan.drop("window_start", "window_end", "reason", "valid").write.mode("overwrite").parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
     store = VersionedTable(spark, f"{out}/attendance", schemas.ATTENDANCE, "attendance_date")
-    applied = plan.where("applied")
+    applied = records.where("applied")
     touched = applied.select("attendance_date").distinct()
     rows = t.attendance.join(
         F.broadcast(touched.withColumnRenamed("attendance_date", "_d")),
@@ -142,8 +148,8 @@ def apply_late_corrections(spark: SparkSession, base_dir: str, as_of="2024-03-31
         "left_semi",
     )
     store.write(M.upsert_attendance(rows, applied), 0, touched)
-    plan.where(~F.col("applied")).write.mode("overwrite").parquet(f"{out}/out_of_range")
-    return plan.select("id", "employee_id", "attendance_date", "file_name", "applied")
+    records.where(~F.col("applied")).write.mode("overwrite").parquet(f"{out}/out_of_range")
+    return records.select("id", "employee_id", "attendance_date", "file_name", "applied")
 
 
 def export_machine_idle_report(
@@ -179,6 +185,7 @@ def dashboard_snapshot(
     day="2024-03-20",
     floor: str = "all",
     out_root: str | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
     """Materialise the dashboard bundle for one day and floor as Parquet folders.
 
@@ -186,8 +193,6 @@ def dashboard_snapshot(
     days up to it; the production reports cover its Monday-to-Sunday week.
     Returns one row per written report with its folder and row count.
     """
-    from presswork.functions.periods import period_bounds
-
     out = out_root or new_run_dir(spark, "dashboard_snapshot")
     lo30, hi30 = period_bounds("last 30 days", day)
     wlo, whi = period_bounds("this week", day, "mon_sun")
@@ -199,11 +204,16 @@ def dashboard_snapshot(
     frames["top_attendance_low_hours"] = O.top_attendance_low_hours(spark, base_dir, day)
     frames["machine_idle"] = P.machine_idle(spark, base_dir, wlo, whi)
     frames["production_time"] = P.production_time(spark, base_dir, wlo, whi)
-    rows = []
-    for name, df in frames.items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+        name, df = item
         path = f"{out}/{name}"
         df.write.mode("overwrite").parquet(path)
-        rows.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
+    # Reports are independent jobs; submitting them together lets the scheduler fill the cluster.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = list(pool.map(write, frames.items()))
     return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
 
 

@@ -60,18 +60,21 @@ def attendance_stream_stats(
 
     def process(pages: DataFrame, batch_id: int) -> None:
         flagged = I.split_invalid_attendance(I.normalize_attendance(PG.attendance_records(pages), employees))
-        valid = flagged.where("valid")
-        touched = valid.select("attendance_date").distinct()
-        cond = F.col("attendance_date").eqNullSafe(F.col("_d"))
-        current = latest_store.current(empty, before=batch_id).join(
-            F.broadcast(touched.withColumnRenamed("attendance_date", "_d")), cond, "left_semi"
-        )
-        merged = M.upsert_attendance(current, valid)
-        latest_store.write(merged, batch_id, touched)
-        fresh = latest_store.current(empty, before=batch_id + 1).join(
-            F.broadcast(touched.withColumnRenamed("attendance_date", "_d")), cond, "left_semi"
-        )
-        stats_store.write(day_stats(fresh), batch_id, touched)
+        valid = flagged.where("valid").persist()
+        try:
+            touched = valid.select("attendance_date").distinct()
+            cond = F.col("attendance_date").eqNullSafe(F.col("_d"))
+            current = latest_store.current(empty, before=batch_id).join(
+                F.broadcast(touched.withColumnRenamed("attendance_date", "_d")), cond, "left_semi"
+            )
+            merged = M.upsert_attendance(current, valid)
+            latest_store.write(merged, batch_id, touched)
+            fresh = latest_store.current(empty, before=batch_id + 1).join(
+                F.broadcast(touched.withColumnRenamed("attendance_date", "_d")), cond, "left_semi"
+            )
+            stats_store.write(day_stats(fresh), batch_id, touched)
+        finally:
+            valid.unpersist()
 
     stream = page_stream(spark, pages_path, schemas.ATTENDANCE_PAGES, source_format)
     run_available(stream, process, f"{out_root}/_checkpoints/attendance_stats")
@@ -111,10 +114,14 @@ def machine_daily_runtime(spark: SparkSession, passes_path: str, out_root: str)
     )
 
     def process(updated: DataFrame, batch_id: int) -> None:
-        touched = updated.select("day").distinct()
-        current = store.current(empty, before=batch_id).join(F.broadcast(touched), "day", "left_semi")
-        keep = current.join(updated.select("machine", "day"), ["machine", "day"], "left_anti")
-        store.write(keep.unionByName(updated.select(*RUNTIME.fieldNames())), batch_id, touched)
+        updated = updated.persist()
+        try:
+            touched = updated.select("day").distinct()
+            current = store.current(empty, before=batch_id).join(F.broadcast(touched), "day", "left_semi")
+            keep = current.join(updated.select("machine", "day"), ["machine", "day"], "left_anti")
+            store.write(keep.unionByName(updated.select(*RUNTIME.fieldNames())), batch_id, touched)
+        finally:
+            updated.unpersist()
 
     q = (
         agg.writeStream.outputMode("update")

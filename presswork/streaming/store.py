@@ -98,7 +98,9 @@ class VersionedTable:
         """Write one batch's output, then its manifest (the commit point)."""
         out = f"{self.data_path}/batch_id={batch_id}"
         if self.partition:
-            df.select(*self.schema.fieldNames()).write.mode("overwrite").partitionBy(self.partition).parquet(out)
+            # One writer per partition value: without this, every task writes a file into every value's folder.
+            data = df.select(*self.schema.fieldNames()).repartition(F.col(self.partition))
+            data.write.mode("overwrite").partitionBy(self.partition).parquet(out)
             parts = touched.select(F.col(self.partition).alias("part")).distinct()
         else:
             df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(out)
