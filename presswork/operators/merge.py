@@ -191,20 +191,19 @@ def apply_employee_requests(employees: DataFrame, requests: DataFrame) -> DataFr
         return F.when(has, F.element_at("_m", F.lit(c)).try_cast(types[c])).otherwise(F.col(c)).alias(c)
 
     current = kept.select(*[patched(c) for c in cols])
-    creates = requests.where(F.col("action") == "create").select(
-        "requested_at", "request_id",
-        F.map_from_entries(F.filter("fields", lambda f: f["name"].isin(settable))).alias("_m"),
-    )
+    creates = requests.where(F.col("action") == "create").select("requested_at", "request_id", "fields")
     creates = assign_dense_ids(creates, max_id(employees), ["requested_at", "request_id"])
+
+    def created_value(c: str) -> Column:
+        # The last field naming the column wins when a create names it twice.
+        named = F.filter("fields", lambda f: f["name"] == F.lit(c))
+        return F.when(F.size(named) > 0, F.element_at(named, -1)["value"]).try_cast(types[c]).alias(c)
+
     created = creates.select(
         *[
             F.col("new_id").alias("id")
             if c == "id"
-            else (
-                F.lit(None).cast("string").alias(c)
-                if c == "employee_id"
-                else F.try_element_at("_m", F.lit(c)).try_cast(types[c]).alias(c)
-            )
+            else (F.lit(None).cast("string").alias(c) if c == "employee_id" else created_value(c))
             for c in cols
         ]
     )

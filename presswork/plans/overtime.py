@@ -193,3 +193,37 @@ SELECT employee_id, date_trunc('week', attendance_date)::DATE AS week, min(name)
        count(*) FILTER (WHERE present AND (hour(first_in) >= 20 OR hour(first_in) < 2)) AS night_days
 FROM days GROUP BY 1, 2
 """
+
+OVERTIME_WEEKDAY_DETAIL_SQL = f"""
+WITH days AS ({EMPLOYEE_DAYS_SQL} WHERE a.attendance_date BETWEEN DATE '2024-02-20' AND DATE '2024-03-20'),
+per_date AS (SELECT attendance_date, sum(overtime_hours) AS hours FROM days
+             WHERE overtime_hours <> 0 AND lower(trim(floor)) IN ('ground floor', '1st floor') GROUP BY 1),
+w AS (SELECT * FROM (VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'), (4, 'Thursday'), (5, 'Friday'),
+                            (6, 'Saturday'), (7, 'Sunday')) t(weekday_no, weekday))
+SELECT w.weekday_no, w.weekday, coalesce(CAST(sum(p.hours) AS DOUBLE), 0) AS total_overtime,
+       coalesce(list(struct_pack(date := p.attendance_date, hours := CAST(p.hours AS DOUBLE)) ORDER BY p.attendance_date)
+                FILTER (WHERE p.attendance_date IS NOT NULL), []) AS dates
+FROM w LEFT JOIN per_date p ON isodow(p.attendance_date) = w.weekday_no
+GROUP BY ALL
+"""
+
+
+def _exceptions_list_sql(flag: str) -> str:
+    return f"""SELECT dk, CAST(sum(len(dates)) AS BIGINT) AS total,
+         list(struct_pack(employee_id := employee_id, name := name, dates := dates, days := CAST(len(dates) AS BIGINT))
+              ORDER BY len(dates) DESC, employee_id) AS l
+  FROM (SELECT dk, employee_id, name, list_sort(list(DISTINCT attendance_date)) AS dates FROM r
+        WHERE {flag} GROUP BY dk, employee_id, name) GROUP BY dk"""
+
+
+DIVISION_EXCEPTIONS_SQL = f"""
+WITH days AS ({EMPLOYEE_DAYS_SQL} WHERE a.attendance_date BETWEEN DATE '2024-02-20' AND DATE '2024-03-20'),
+r AS (SELECT CASE lower(trim(division)) WHEN 'proof dept' THEN 'Proof Dept' WHEN 'ctp' THEN 'CTP' END AS dk, *
+      FROM days),
+la AS ({_exceptions_list_sql("dk IS NOT NULL AND absent")}),
+ln AS ({_exceptions_list_sql("dk IS NOT NULL AND no_clock_out AND attendance_date <> DATE '2024-03-20'")})
+SELECT d.division, coalesce(la.total, 0) AS total_absent_days, coalesce(ln.total, 0) AS total_no_clock_out_days,
+       coalesce(la.l, []) AS absent, coalesce(ln.l, []) AS no_clock_out
+FROM (VALUES ('Proof Dept'), ('CTP')) d(division)
+LEFT JOIN la ON la.dk = d.division LEFT JOIN ln ON ln.dk = d.division
+"""

@@ -261,3 +261,46 @@ UNION ALL
 SELECT 'orphan pauses', count(*), 0, 0, 0, 0, 0 FROM pauses z
 WHERE NOT EXISTS (SELECT 1 FROM passes p WHERE p.cid = z.cid)
 """
+
+_PRESSES = "('komori', 'ryobi 2', 'ryobi 3')"
+
+MACHINE_IDLE_SQL = f"""
+WITH mt AS ({MACHINE_TIMES_SQL}),
+days AS {_WEEK_DAYS},
+crew AS (SELECT {machine_key_sql('machine')} AS machine, employee_id, name, sum(coalesce(effective_hours, 0)) AS e
+         FROM days WHERE {machine_key_sql('machine')} IN {_PRESSES} GROUP BY ALL),
+m AS (SELECT * FROM (VALUES ('komori'), ('ryobi 2'), ('ryobi 3')) v(machine)),
+t AS (SELECT m.machine, greatest(0.0, coalesce(mt.run_seconds, 0) / 3600.0) AS run_hours,
+             greatest(0.0, coalesce(mt.down_seconds, 0) / 3600.0) AS down_hours
+      FROM m LEFT JOIN mt ON mt.machine = m.machine)
+SELECT t.machine, run_hours, down_hours, greatest(0.0, run_hours - down_hours) AS productive_hours,
+       coalesce(CAST(sum(c.e) AS DOUBLE), 0.0) AS crew_hours, count(c.employee_id) AS crew_count,
+       count(c.employee_id) FILTER (WHERE CAST(c.e AS DOUBLE) - greatest(0.0, run_hours - down_hours) > 0) AS idle_count
+FROM t LEFT JOIN crew c ON c.machine = t.machine
+GROUP BY t.machine, run_hours, down_hours
+"""
+
+DAILY_MACHINE_UTILIZATION_SQL = f"""
+WITH days AS ({EMPLOYEE_DAYS_SQL}),
+prod AS (SELECT {machine_key_sql('machine_used')} AS machine, CAST(pass_start AS DATE) AS day,
+                CAST(sum(coalesce(pass_minutes, 0)) AS BIGINT) AS pm
+         FROM passes WHERE {machine_key_sql('machine_used')} IN {_PRESSES} GROUP BY 1, 2),
+crew AS (SELECT {machine_key_sql('machine')} AS machine, attendance_date AS day, sum(gross_hours) AS g
+         FROM days WHERE {machine_key_sql('machine')} IN {_PRESSES} GROUP BY 1, 2),
+j AS (SELECT coalesce(p.machine, c.machine) AS machine, coalesce(p.day, c.day) AS day, coalesce(p.pm, 0) AS pm,
+             coalesce(c.g, 0) AS g
+      FROM prod p FULL OUTER JOIN crew c ON p.machine = c.machine AND p.day = c.day)
+SELECT machine, day, pm AS production_minutes, CAST(g AS DOUBLE) AS crew_gross_hours,
+       CASE WHEN round(g * 60, 0) > 0
+            THEN least(100.0, pm::DOUBLE / CAST(round(g * 60, 0) AS BIGINT)::DOUBLE * 100.0) ELSE 0.0 END AS utilization
+FROM j
+"""
+
+OVERTIME_WITH_JOBS_SQL = f"""
+WITH o AS ({OVERTIME_BY_MACHINE_SQL}),
+jp AS ({JOB_PASS_COUNTS_SQL}),
+jl AS (SELECT list(struct_pack(job_no := job_no, job_name := job_name, passes := passes)
+                   ORDER BY job_no NULLS FIRST, job_name NULLS FIRST, passes) AS jobs
+       FROM jp WHERE machine = 'komori')
+SELECT o.employee_id, o.name, o.effective_hours, o.overtime_hours, coalesce((SELECT jobs FROM jl), []) AS jobs FROM o
+"""
