@@ -156,6 +156,59 @@ def upsert_employees(employees: DataFrame, flat: DataFrame) -> DataFrame:
     return current.unionByName(inserted)
 
 
+def append_employees(employees: DataFrame, rows: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """Append manually created employee rows, with new surrogate ids and no HR id.
+
+    ``rows`` carries any subset of the employee columns plus ``requested_at``
+    and ``request_id``, which order the new ids; missing columns are NULL and
+    nothing is deduplicated. New ids follow ``start`` (a ``max_id`` frame,
+    by default that of ``employees``), so ids of deleted rows are not reused
+    when the caller passes the table's state before the deletes.
+    """
+    cols = list(schemas.EMPLOYEE_COLUMNS)
+    types = {f.name: f.dataType for f in schemas.EMPLOYEES.fields}
+    numbered = assign_dense_ids(rows, start if start is not None else max_id(employees), ["requested_at", "request_id"])
+    return employees.select(*cols).unionByName(
+        numbered.select(
+            *[
+                F.col("new_id").alias("id")
+                if c == "id"
+                else (
+                    F.lit(None).cast("string").alias(c)
+                    if c == "employee_id" or c not in rows.columns
+                    else F.col(c).try_cast(types[c]).alias(c)
+                )
+                for c in cols
+            ]
+        )
+    )
+
+
+def patch_employees(employees: DataFrame, patches: DataFrame) -> DataFrame:
+    """Set only the supplied columns, by ``employee_id``.
+
+    ``patches`` has one row per employee id with a map ``fields`` of column
+    name to new text value; a key present with a NULL value sets NULL, an
+    absent key keeps the column. Rows without a matching id are unchanged.
+    """
+    cols = list(schemas.EMPLOYEE_COLUMNS)
+    types = {f.name: f.dataType for f in schemas.EMPLOYEES.fields}
+    joined = employees.join(patches.select("employee_id", F.col("fields").alias("_m")), "employee_id", "left")
+
+    def patched(c: str) -> Column:
+        if c in ("id", "employee_id"):
+            return F.col(c)
+        has = F.coalesce(F.map_contains_key("_m", F.lit(c)), F.lit(False))
+        return F.when(has, F.element_at("_m", F.lit(c)).try_cast(types[c])).otherwise(F.col(c)).alias(c)
+
+    return joined.select(*[patched(c) for c in cols])
+
+
+def delete_employees(employees: DataFrame, ids: DataFrame) -> DataFrame:
+    """Remove every row whose ``employee_id`` is in ``ids``; attendance is left alone."""
+    return employees.join(ids.select("employee_id").where(F.col("employee_id").isNotNull()), "employee_id", "left_anti")
+
+
 def apply_employee_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
     """Apply the admin log of creates, updates and deletes in time order.
 
@@ -167,7 +220,6 @@ def apply_employee_requests(employees: DataFrame, requests: DataFrame) -> DataFr
     """
     order = _seq("requested_at", "request_id")
     cols = list(schemas.EMPLOYEE_COLUMNS)
-    types = {f.name: f.dataType for f in schemas.EMPLOYEES.fields}
     settable = [c for c in cols if c not in ("id", "employee_id")]
     updates = requests.where(
         (F.col("action") == "update") & F.col("employee_id").isNotNull() & (F.col("employee_id") != "")
@@ -176,38 +228,21 @@ def apply_employee_requests(employees: DataFrame, requests: DataFrame) -> DataFr
     last = updates.groupBy("employee_id", F.col("f.name").alias("name")).agg(
         F.max_by(F.col("f.value"), F.col("ord")).alias("value")
     )
-    patch = last.groupBy("employee_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("_m")
+    patches = last.groupBy("employee_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("fields")
     )
-    deleted = requests.where((F.col("action") == "delete") & F.col("employee_id").isNotNull()).select(
-        "employee_id"
-    ).distinct()
-    kept = employees.join(deleted, "employee_id", "left_anti").join(patch, "employee_id", "left")
-
-    def patched(c: str) -> Column:
-        if c not in settable:
-            return F.col(c)
-        has = F.coalesce(F.map_contains_key("_m", F.lit(c)), F.lit(False))
-        return F.when(has, F.element_at("_m", F.lit(c)).try_cast(types[c])).otherwise(F.col(c)).alias(c)
-
-    current = kept.select(*[patched(c) for c in cols])
-    creates = requests.where(F.col("action") == "create").select("requested_at", "request_id", "fields")
-    creates = assign_dense_ids(creates, max_id(employees), ["requested_at", "request_id"])
+    deleted = requests.where(F.col("action") == "delete").select("employee_id").distinct()
+    current = patch_employees(delete_employees(employees, deleted), patches)
 
     def created_value(c: str) -> Column:
         # The last field naming the column wins when a create names it twice.
         named = F.filter("fields", lambda f: f["name"] == F.lit(c))
-        return F.when(F.size(named) > 0, F.element_at(named, -1)["value"]).try_cast(types[c]).alias(c)
+        return F.when(F.size(named) > 0, F.element_at(named, -1)["value"]).alias(c)
 
-    created = creates.select(
-        *[
-            F.col("new_id").alias("id")
-            if c == "id"
-            else (F.lit(None).cast("string").alias(c) if c == "employee_id" else created_value(c))
-            for c in cols
-        ]
+    creates = requests.where(F.col("action") == "create").select(
+        "requested_at", "request_id", *[created_value(c) for c in settable]
     )
-    return current.unionByName(created)
+    return append_employees(current, creates, max_id(employees))
 
 
 # --- leave ------------------------------------------------------------------------------

@@ -394,3 +394,38 @@ SELECT p.file_name, p.succeeded, coalesce(records, 0) AS records, coalesce(rejec
        coalesce(repeated, 0) AS repeated, coalesce(unknown_employee, 0) AS unknown_employee, coalesce(bad_punch, 0) AS bad_punch
 FROM attendance_pages p LEFT JOIN per USING (file_name)
 """
+
+# Whitespace as the name rules define it, in DuckDB's regular-expression syntax.
+_WS_SQL = r"[\s\x{0b}\x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]+"
+
+
+def name_key_sql(c: str) -> str:
+    """SQL for the matching key of a name: trimmed, lower-cased, spaces collapsed, ASCII word characters kept."""
+    trimmed = f"regexp_replace({c}, '^{_WS_SQL}|{_WS_SQL}$', '', 'g')"
+    collapsed = f"regexp_replace(lower({trimmed}), '{_WS_SQL}', ' ', 'g')"
+    return f"coalesce(regexp_replace({collapsed}, '[^A-Za-z0-9_ ]', '', 'g'), '')"
+
+
+def fold_name_sql(c: str) -> str:
+    return f"trim(regexp_replace(lower({c}), '{_WS_SQL}', ' ', 'g'))"
+
+
+_FEED_FIRST = f"""SELECT rec.id AS fid, first(rec.displayName ORDER BY file_name, position) AS dn,
+         first(file_name ORDER BY file_name, position) AS ff, first(position ORDER BY file_name, position) AS fp
+  FROM ({records_sql('employee_pages')}) WHERE rec.id IS NOT NULL GROUP BY rec.id"""
+
+MATCH_BY_NAME_SQL = f"""
+WITH c AS (SELECT id, name, {name_key_sql('name')} AS key FROM employees WHERE employee_id IS NULL OR employee_id = ''),
+f AS (SELECT fid, {name_key_sql('dn')} AS key, ff, fp FROM ({_FEED_FIRST})
+      WHERE fid NOT IN (SELECT employee_id FROM employees WHERE employee_id IS NOT NULL)),
+cn AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY id) AS k FROM c WHERE key <> ''),
+fn AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY ff, fp) AS k FROM f WHERE key <> '')
+SELECT cn.id, cn.name, fn.fid AS matched_employee_id FROM cn JOIN fn ON cn.key = fn.key AND cn.k = fn.k
+"""
+
+MATCH_NAME_VARIANTS_SQL = f"""
+WITH f AS ({_FEED_FIRST})
+SELECT e.id, e.name, f.fid AS feed_employee_id, f.dn AS feed_name
+FROM employees e JOIN f ON {fold_name_sql('e.name')} = {fold_name_sql('f.dn')}
+WHERE {fold_name_sql('e.name')} <> ''
+"""

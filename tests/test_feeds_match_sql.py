@@ -47,6 +47,8 @@ CASES = [
     (SY.sync_leave, SY.SYNC_LEAVE_SQL),
     (SY.sync_employees, SY.SYNC_EMPLOYEES_SQL),
     (SY.machine_daily_runtime, SY.MACHINE_DAILY_RUNTIME_SQL),
+    (G.match_by_name, G.MATCH_BY_NAME_SQL),
+    (G.match_name_variants, G.MATCH_NAME_VARIANTS_SQL),
 ]
 
 

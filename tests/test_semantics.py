@@ -228,3 +228,27 @@ def test_canonical_division_keeps_unknown_values_untrimmed(spark):
 def test_machine_key_spellings(spark):
     r = spark.createDataFrame([("RYOBI2",), (" Ryobi 3",), ("KOMORI",), ("M7",), (None,)], "m string")
     assert [x.k for x in r.select(C.machine_key("m").alias("k")).collect()] == ["ryobi 2", "ryobi 3", "komori", "m7", None]
+
+
+def test_display_and_duration_transforms(spark):
+    from presswork.functions import transforms as X
+
+    df = spark.createDataFrame([(d("2024-03-05"), [d("2024-03-01"), d("2024-03-02")], "5h 30m", 330)],
+                               "day date, days array<date>, txt string, m bigint")
+    r = df.transform(X.with_display_times({"day": "day_first", "days": "day_first"})).transform(
+        X.with_duration_minutes("txt")).transform(X.with_duration_text("m")).first()
+    assert (r.day, r.days, r.txt_minutes, r.m_text) == ("05-03-2024", ["01-03-2024", "02-03-2024"], 330, "5h 30m")
+
+
+def test_append_patch_delete_employees(spark):
+    from presswork.operators import merge as M
+
+    emps = employees_df(spark, [employee(7, "a", name="A"), employee(8, "b", name="B")])
+    patched = M.patch_employees(emps, spark.createDataFrame([("a", {"name": None, "floor": "2nd Floor"})],
+                                                            "employee_id string, fields map<string,string>"))
+    gone = M.delete_employees(patched, spark.createDataFrame([("b",)], "employee_id string"))
+    added = M.append_employees(gone, spark.createDataFrame(
+        [(dt.datetime(2024, 1, 1), 1, "New")], "requested_at timestamp_ntz, request_id bigint, name string"),
+        M.max_id(emps))
+    got = sorted((r.id, r.employee_id, r.name, r.floor) for r in added.collect())
+    assert got == [(7, "a", None, "2nd Floor"), (9, None, "New", None)]
