@@ -358,3 +358,43 @@ def attendance_in_period(attendance: DataFrame, lo: dt.date | str, hi: dt.date |
     return attendance.where(in_dates("attendance_date", lo, hi)).select(
         "id", "employee_id", "attendance_date", F.lit(lo).alias("period_start"), F.lit(hi).alias("period_end")
     )
+
+
+def punctuality_trend(days: DataFrame) -> DataFrame:
+    """Weekly on-time and late shares of present days per canonical division."""
+    g = days.where("present").groupBy(
+        C.week_monday("attendance_date").alias("week"), C.division_group("division").alias("division")
+    ).agg(
+        F.count(F.lit(1)).alias("present_days"),
+        F.count_if("on_time").alias("on_time_days"),
+        F.count_if("late").alias("late_days"),
+    )
+    return g.select(
+        "*",
+        C.whole_pct("on_time_days", "present_days").alias("on_time_pct"),
+        C.whole_pct("late_days", "present_days").alias("late_pct"),
+    )
+
+
+def leave_usage_by_type(leave_requests: DataFrame) -> DataFrame:
+    """Approved leave per month and leave type: requests touching the month and their calendar days in it.
+
+    Each request is expanded to the months it spans (not to its days), and the
+    days inside each month come from date arithmetic on the overlap.
+    """
+    ok = leave_requests.where(
+        (C.norm("status") == F.lit("approved"))
+        & F.col("from_date").isNotNull()
+        & F.col("to_date").isNotNull()
+        & (F.col("from_date") <= F.col("to_date"))
+    )
+    months = ok.select(
+        "id", "leave_type_name", "from_date", "to_date",
+        F.explode(
+            F.sequence(F.trunc("from_date", "month"), F.trunc("to_date", "month"), F.expr("INTERVAL 1 MONTH"))
+        ).alias("month"),
+    )
+    overlap = F.datediff(F.least(F.col("to_date"), F.last_day("month")), F.greatest(F.col("from_date"), F.col("month"))) + 1
+    return months.groupBy("month", "leave_type_name").agg(
+        F.count_distinct("id").alias("requests"), F.sum(overlap).cast("bigint").alias("calendar_days")
+    )

@@ -385,3 +385,51 @@ def pass_duration_quantiles(passes: DataFrame, accuracy: int = 10_000) -> DataFr
         F.col("q")[1].cast("bigint").alias("p50"),
         F.col("q")[2].cast("bigint").alias("p75"),
     )
+
+
+def machine_idle_by_day(
+    passes: DataFrame,
+    pauses: DataFrame,
+    days: DataFrame,
+    presses: Sequence[str] = config.PRESS_KEYS,
+    limit: int = config.ONE_YEAR_SECONDS,
+) -> DataFrame:
+    """The machine idle figures per press and day, over the whole history.
+
+    Passes count on their start day, with pass and wash time repeated per
+    pause as in ``pass_times`` and per-pass values above one year counted 0.
+    Crew members are the press's employees with attendance that day; one is
+    idle when their effective hours exceed the day's productive hours. Days
+    with passes or crew attendance appear.
+    """
+    sel = passes.withColumn("machine", C.machine_key("machine_used")).where(F.col("machine").isin(list(presses)))
+    pairs = sel.withColumn("day", F.to_date("pass_start")).join(pauses.select("cid", "duration_seconds"), "cid", "left")
+    per = pairs.groupBy("cid", "machine", "day",
+                        _term("pass_start", "pass_stop").alias("p1"),
+                        (_term("wash_start", "wash_end") + _term("post_wash_start", "post_wash_end")).alias("w1")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("duration_seconds"), F.lit(0)).alias("down")
+    ).select("machine", "day", ((F.col("p1") + F.col("w1")) * F.col("n")).alias("run"), "down")
+
+    def capped(c: str) -> Column:
+        return F.sum(F.when(F.col(c) > limit, F.lit(0)).otherwise(F.col(c)))
+
+    t = per.groupBy("machine", "day").agg(capped("run").alias("run"), capped("down").alias("down"))
+    t = t.select(
+        "machine", "day",
+        F.greatest(F.lit(0.0), F.col("run") / SECONDS_PER_HOUR).alias("run_hours"),
+        F.greatest(F.lit(0.0), F.col("down") / SECONDS_PER_HOUR).alias("down_hours"),
+    )
+    crew = crew_days(days, presses).groupBy(
+        F.col("machine_key").alias("machine"), F.col("attendance_date").alias("day"), "employee_id", "name"
+    ).agg(F.sum(F.coalesce(F.col("effective_hours"), F.lit(0).cast("decimal(12,6)"))).alias("e"))
+    both = crew.join(t, ["machine", "day"], "full_outer")
+    productive = F.greatest(F.lit(0.0), F.coalesce(F.col("run_hours"), F.lit(0.0)) - F.coalesce(F.col("down_hours"), F.lit(0.0)))
+    g = both.groupBy("machine", "day").agg(
+        F.max(F.coalesce(F.col("run_hours"), F.lit(0.0))).alias("run_hours"),
+        F.max(F.coalesce(F.col("down_hours"), F.lit(0.0))).alias("down_hours"),
+        F.max(productive).alias("productive_hours"),
+        F.coalesce(C.hours_double(F.sum("e")), F.lit(0.0)).alias("crew_hours"),
+        F.count("employee_id").alias("crew_count"),
+        F.count_if(F.col("employee_id").isNotNull() & ((C.hours_double("e") - productive) > 0)).alias("idle_count"),
+    )
+    return g

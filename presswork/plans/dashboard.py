@@ -281,3 +281,45 @@ ATTENDANCE_IN_PERIOD_SQL = """
 SELECT id, employee_id, attendance_date, DATE '2024-03-10' AS period_start, DATE '2024-03-16' AS period_end
 FROM attendance WHERE attendance_date BETWEEN DATE '2024-03-10' AND DATE '2024-03-16'
 """
+
+
+def punctuality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly on-time and late shares per canonical division over the whole history."""
+    return A.punctuality_trend(_days(spark, base_dir, None, None)[1])
+
+
+def leave_usage_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approved leave per month and type: requests and calendar days inside each month."""
+    return A.leave_usage_by_type(Tables(spark, base_dir).leave_requests)
+
+
+_CANON_DIVISION_SQL = """nullif(coalesce(CASE lower(trim(division))
+  WHEN 'accounts' THEN 'Accounts' WHEN 'admin' THEN 'Admin' WHEN 'admin accounts' THEN 'Admin Accounts'
+  WHEN 'ctp' THEN 'CTP' WHEN 'data entry' THEN 'Data Entry' WHEN 'fabricator' THEN 'Fabricator'
+  WHEN 'hr admin' THEN 'HR Admin' WHEN 'personal accounts' THEN 'Personal Accounts'
+  WHEN 'post press' THEN 'Post Press' WHEN 'pre press' THEN 'Pre Press'
+  WHEN 'press, post press' THEN 'Press, Post Press' WHEN 'proof dept' THEN 'Proof Dept'
+  WHEN 'silk screen' THEN 'Silk Screen' END, division), '')"""
+
+PUNCTUALITY_TREND_SQL = f"""
+WITH days AS ({EMPLOYEE_DAYS_SQL})
+SELECT date_trunc('week', attendance_date)::DATE AS week, {_CANON_DIVISION_SQL} AS division,
+       count(*) AS present_days, count(*) FILTER (WHERE on_time) AS on_time_days,
+       count(*) FILTER (WHERE late) AS late_days,
+       CAST(floor(count(*) FILTER (WHERE on_time)::DOUBLE / count(*) * 100 + 0.5) AS BIGINT) AS on_time_pct,
+       CAST(floor(count(*) FILTER (WHERE late)::DOUBLE / count(*) * 100 + 0.5) AS BIGINT) AS late_pct
+FROM days WHERE present GROUP BY 1, 2
+"""
+
+LEAVE_USAGE_BY_TYPE_SQL = """
+WITH ok AS (SELECT * FROM leave_requests WHERE lower(trim(status)) = 'approved' AND from_date IS NOT NULL
+            AND to_date IS NOT NULL AND from_date <= to_date),
+m AS (SELECT id, leave_type_name, from_date, to_date,
+             unnest(generate_series(date_trunc('month', from_date), date_trunc('month', to_date), INTERVAL 1 MONTH))::DATE
+               AS month
+      FROM ok)
+SELECT month, leave_type_name, count(DISTINCT id) AS requests,
+       CAST(sum(date_diff('day', greatest(from_date, month), least(to_date, last_day(month))) + 1) AS BIGINT)
+         AS calendar_days
+FROM m GROUP BY 1, 2
+"""

@@ -304,3 +304,40 @@ jl AS (SELECT list(struct_pack(job_no := job_no, job_name := job_name, passes :=
        FROM jp WHERE machine = 'komori')
 SELECT o.employee_id, o.name, o.effective_hours, o.overtime_hours, coalesce((SELECT jobs FROM jl), []) AS jobs FROM o
 """
+
+
+def machine_idle_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run, down and productive hours against crew hours per press and day, over the whole history."""
+    t = Tables(spark, base_dir)
+    return P.machine_idle_by_day(t.passes, t.pauses, _days(t, None, None))
+
+
+MACHINE_IDLE_BY_DAY_SQL = f"""
+WITH pairs AS (
+  SELECT p.cid, {machine_key_sql('p.machine_used')} AS machine, CAST(p.pass_start AS DATE) AS day,
+         coalesce(date_diff('second', p.pass_start, p.pass_stop), 0)
+           + coalesce(date_diff('second', p.wash_start, p.wash_end), 0)
+           + coalesce(date_diff('second', p.post_wash_start, p.post_wash_end), 0) AS rs,
+         z.duration_seconds
+  FROM passes p LEFT JOIN pauses z ON z.cid = p.cid
+  WHERE {machine_key_sql('p.machine_used')} IN {_PRESSES}),
+per AS (SELECT cid, machine, day, sum(rs) AS run, coalesce(sum(duration_seconds), 0) AS down FROM pairs
+        GROUP BY cid, machine, day),
+t AS (SELECT machine, day,
+             greatest(0.0, sum(CASE WHEN run > 31536000 THEN 0 ELSE run END) / 3600.0) AS run_hours,
+             greatest(0.0, sum(CASE WHEN down > 31536000 THEN 0 ELSE down END) / 3600.0) AS down_hours
+      FROM per GROUP BY machine, day),
+days AS ({EMPLOYEE_DAYS_SQL}),
+crew AS (SELECT {machine_key_sql('machine')} AS machine, attendance_date AS day, employee_id, name,
+                sum(coalesce(effective_hours, 0)) AS e
+         FROM days WHERE {machine_key_sql('machine')} IN {_PRESSES} GROUP BY ALL),
+keys AS (SELECT machine, day FROM t UNION SELECT machine, day FROM crew)
+SELECT k.machine, k.day, coalesce(t.run_hours, 0.0) AS run_hours, coalesce(t.down_hours, 0.0) AS down_hours,
+       greatest(0.0, coalesce(t.run_hours, 0.0) - coalesce(t.down_hours, 0.0)) AS productive_hours,
+       coalesce(CAST(sum(c.e) AS DOUBLE), 0.0) AS crew_hours, count(c.employee_id) AS crew_count,
+       count(c.employee_id) FILTER (
+         WHERE CAST(c.e AS DOUBLE) - greatest(0.0, coalesce(t.run_hours, 0.0) - coalesce(t.down_hours, 0.0)) > 0)
+         AS idle_count
+FROM keys k LEFT JOIN t USING (machine, day) LEFT JOIN crew c USING (machine, day)
+GROUP BY k.machine, k.day, t.run_hours, t.down_hours
+"""

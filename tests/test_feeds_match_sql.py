@@ -7,6 +7,7 @@ import os
 import pytest
 
 from conftest import DATA_ROOT, assert_same
+from presswork.plans import dashboard as D
 from presswork.plans import ingest as G
 from presswork.plans import overtime as O
 from presswork.plans import production as P
@@ -49,6 +50,9 @@ CASES = [
     (SY.machine_daily_runtime, SY.MACHINE_DAILY_RUNTIME_SQL),
     (G.match_by_name, G.MATCH_BY_NAME_SQL),
     (G.match_name_variants, G.MATCH_NAME_VARIANTS_SQL),
+    (D.punctuality_trend, D.PUNCTUALITY_TREND_SQL),
+    (D.leave_usage_by_type, D.LEAVE_USAGE_BY_TYPE_SQL),
+    (P.machine_idle_by_day, P.MACHINE_IDLE_BY_DAY_SQL),
 ]
 
 
