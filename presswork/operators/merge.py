@@ -49,10 +49,15 @@ def max_id(employees: DataFrame) -> DataFrame:
 # --- attendance ------------------------------------------------------------------------
 
 
-def latest_per_key(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The last row per key by ``order`` (a ranking window partitioned by the key)."""
-    w = Window.partitionBy(*keys).orderBy(*[o.desc() for o in order])
-    return rows.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk")
+def latest_per_key(rows: DataFrame, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:
+    """The last row per key by ``order``, as ``max_by`` over the key.
+
+    An aggregate rather than a ranking window: Spark reduces each key to one
+    candidate per task before the shuffle, so a key holding a large share of
+    the rows never lands whole in one task.
+    """
+    g = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), _seq(*order)).alias("_last"))
+    return g.select(*keys, "_last.*").select(*cols)
 
 
 def upsert_attendance(attendance: DataFrame, records: DataFrame) -> DataFrame:
@@ -66,30 +71,40 @@ def upsert_attendance(attendance: DataFrame, records: DataFrame) -> DataFrame:
     stored = attendance.select(*cols, F.lit(0).alias("_pri"), F.lit(None).cast("string").alias("file_name"),
                                F.lit(None).cast("int").alias("position"))
     fresh = records.select(*cols, F.lit(1).alias("_pri"), "file_name", "position")
-    both = stored.unionByName(fresh)
-    last = latest_per_key(both, ["employee_id", "attendance_date"], [F.col("_pri"), F.col("file_name"), F.col("position")])
-    return last.select(*cols)
+    return latest_per_key(stored.unionByName(fresh), ["employee_id", "attendance_date"],
+                          ["_pri", "file_name", "position"], cols)
+
+
+def _new_and_updated(rows: DataFrame, stored_keys: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: how many of its change rows insert (the first, if the key is not stored) and update."""
+    per = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    j = per.join(stored_keys.select(*keys).distinct().withColumn("_stored", F.lit(True)), keys, "left")
+    fresh = F.col("_stored").isNull()
+    return j.select(
+        F.when(fresh, F.lit(1)).otherwise(F.lit(0)).alias("_new"),
+        F.when(fresh, F.col("_n") - 1).otherwise(F.col("_n")).alias("_upd"),
+    )
 
 
 def attendance_sync_counts(attendance: DataFrame, converted: DataFrame) -> DataFrame:
     """New, updated and rejected counts of a batch of converted records; one row.
 
     A valid record is new when its key is neither stored nor carried by an
-    earlier record; a repeat of a new key is an update.
+    earlier record; a repeat of a new key is an update. Counted per key with
+    aggregates, so the arrival order within a key never needs sorting.
     """
     keys = ["employee_id", "attendance_date"]
-    stored = attendance.select(*keys).distinct().withColumn("_stored", F.lit(True))
-    valid = converted.where("valid")
-    w = Window.partitionBy(*keys).orderBy("file_name", "position")
-    ranked = valid.withColumn("_rn", F.row_number().over(w)).join(stored, keys, "left")
-    is_new = (F.col("_rn") == 1) & F.col("_stored").isNull()
-    counted = ranked.select(is_new.alias("is_new"), F.lit(True).alias("valid")).unionByName(
-        converted.where(~F.col("valid")).select(F.lit(False).alias("is_new"), F.lit(False).alias("valid"))
+    counts = _new_and_updated(converted.where("valid"), attendance, keys).select(
+        "_new", "_upd", F.lit(0).alias("_rej")
+    )
+    rejected = converted.where(~F.col("valid")).select(
+        F.lit(0).alias("_new"), F.lit(0).cast("bigint").alias("_upd"), F.lit(1).alias("_rej")
     )
-    return counted.agg(
-        F.count_if("is_new").alias("new_count"),
-        F.count_if(F.col("valid") & ~F.col("is_new")).alias("updated_count"),
-        F.count_if(~F.col("valid")).alias("rejected_count"),
+    both = counts.unionByName(rejected)
+    return both.agg(
+        F.coalesce(F.sum("_new"), F.lit(0)).cast("bigint").alias("new_count"),
+        F.coalesce(F.sum("_upd"), F.lit(0)).cast("bigint").alias("updated_count"),
+        F.coalesce(F.sum("_rej"), F.lit(0)).cast("bigint").alias("rejected_count"),
     )
 
 
@@ -279,11 +294,11 @@ def upsert_leave_requests(table: DataFrame, rows: DataFrame) -> DataFrame:
 
 def leave_request_counts(table: DataFrame, rows: DataFrame) -> DataFrame:
     """Inserted and updated counts of exploded request rows, in arrival order; one row."""
-    stored = table.select("id").distinct().withColumn("_stored", F.lit(True))
-    w = Window.partitionBy("id").orderBy("file_name", "position", "entry")
-    r = rows.withColumn("_rn", F.row_number().over(w)).join(stored, "id", "left")
-    is_new = (F.col("_rn") == 1) & F.col("_stored").isNull()
-    return r.agg(F.count_if(is_new).alias("inserted"), F.count_if(~is_new).alias("updated"))
+    c = _new_and_updated(rows, table, ["id"])
+    return c.agg(
+        F.coalesce(F.sum("_new"), F.lit(0)).cast("bigint").alias("inserted"),
+        F.coalesce(F.sum("_upd"), F.lit(0)).cast("bigint").alias("updated"),
+    )
 
 
 def latest_balance_records(records: DataFrame) -> DataFrame:

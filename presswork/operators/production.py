@@ -71,35 +71,52 @@ def _term(start: str, end: str) -> Column:
     return F.coalesce(C.whole_seconds_between(start, end), F.lit(0))
 
 
-def pass_times(pairs: DataFrame, count_pass_once: bool = False) -> DataFrame:
-    """Per pass: pass, wash, run and down seconds and the pause reasons.
+def pause_totals(pauses: DataFrame) -> DataFrame:
+    """Per pass: number of pause rows, summed seconds (NULL as 0) and sorted non-NULL reasons.
+
+    Aggregated before any join, so a pass with very many pauses becomes one
+    row per task ahead of the shuffle.
+    """
+    return pauses.groupBy("cid").agg(
+        F.count(F.lit(1)).alias("pauses"),
+        F.coalesce(F.sum("duration_seconds"), F.lit(0)).alias("down_seconds"),
+        F.array_sort(F.collect_list("reason")).alias("reasons"),
+    )
+
+
+def pass_times(
+    passes: DataFrame,
+    pauses: DataFrame,
+    lo: dt.date | str,
+    hi: dt.date | str,
+    count_pass_once: bool = False,
+    presses: Iterable[str] = config.PRESS_KEYS,
+) -> DataFrame:
+    """Per pass of the presses in a date range: pass, wash, run and down seconds and the pause reasons.
 
     By default a pass with ``n`` pauses counts its pass and wash time ``n``
-    times (as summing over its pause rows does); ``count_pass_once`` counts
-    them once. A missing bound makes its term 0.
+    times, as summing over its pause rows does; ``count_pass_once`` counts
+    them once. A missing bound makes its term 0. Pauses are totalled per pass
+    first and joined one row to one row.
     """
-    rows = pairs.select(
+    sel = passes_in_period(passes, lo, hi).withColumn("machine", C.machine_key("machine_used"))
+    sel = sel.where(F.col("machine").isin(list(presses))).select(
         "cid",
         "machine",
         _term("pass_start", "pass_stop").alias("pass_one"),
         (_term("wash_start", "wash_end") + _term("post_wash_start", "post_wash_end")).alias("wash_one"),
-        "duration_seconds",
-        "reason",
-    )
-    g = rows.groupBy("cid", "machine", "pass_one", "wash_one").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum("duration_seconds"), F.lit(0)).alias("down_seconds"),
-        F.array_sort(F.collect_list("reason")).alias("reasons"),
     )
-    times = F.lit(1) if count_pass_once else F.col("n")
-    return g.select(
+    j = sel.join(pause_totals(pauses), "cid", "left")
+    times = F.lit(1) if count_pass_once else F.coalesce(F.col("pauses"), F.lit(1))
+    empty = F.array().cast("array<string>")
+    return j.select(
         "cid",
         "machine",
         (F.col("pass_one") * times).cast("bigint").alias("pass_seconds"),
         (F.col("wash_one") * times).cast("bigint").alias("wash_seconds"),
         ((F.col("pass_one") + F.col("wash_one")) * times).cast("bigint").alias("run_seconds"),
-        F.col("down_seconds").cast("bigint").alias("down_seconds"),
-        "reasons",
+        F.coalesce(F.col("down_seconds"), F.lit(0)).cast("bigint").alias("down_seconds"),
+        F.coalesce(F.col("reasons"), empty).alias("reasons"),
     )
 
 
@@ -403,12 +420,17 @@ def machine_idle_by_day(
     with passes or crew attendance appear.
     """
     sel = passes.withColumn("machine", C.machine_key("machine_used")).where(F.col("machine").isin(list(presses)))
-    pairs = sel.withColumn("day", F.to_date("pass_start")).join(pauses.select("cid", "duration_seconds"), "cid", "left")
-    per = pairs.groupBy("cid", "machine", "day",
-                        _term("pass_start", "pass_stop").alias("p1"),
-                        (_term("wash_start", "wash_end") + _term("post_wash_start", "post_wash_end")).alias("w1")).agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("duration_seconds"), F.lit(0)).alias("down")
-    ).select("machine", "day", ((F.col("p1") + F.col("w1")) * F.col("n")).alias("run"), "down")
+    sel = sel.select(
+        "cid", "machine", F.to_date("pass_start").alias("day"),
+        (_term("pass_start", "pass_stop") + _term("wash_start", "wash_end") + _term("post_wash_start", "post_wash_end"))
+        .alias("run_one"),
+    )
+    totals = pause_totals(pauses).select("cid", "pauses", "down_seconds")
+    per = sel.join(totals, "cid", "left").select(
+        "machine", "day",
+        (F.col("run_one") * F.coalesce(F.col("pauses"), F.lit(1))).alias("run"),
+        F.coalesce(F.col("down_seconds"), F.lit(0)).alias("down"),
+    )
 
     def capped(c: str) -> Column:
         return F.sum(F.when(F.col(c) > limit, F.lit(0)).otherwise(F.col(c)))

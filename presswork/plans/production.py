@@ -44,7 +44,7 @@ def passes_with_pauses(spark: SparkSession, base_dir: str, lo=LO, hi=HI) -> Data
 
 
 def _pass_times(t: Tables, lo, hi, count_pass_once: bool = False) -> DataFrame:
-    return P.pass_times(P.passes_with_pauses(t.passes, t.pauses, lo, hi), count_pass_once)
+    return P.pass_times(t.passes, t.pauses, lo, hi, count_pass_once)
 
 
 def pass_times(spark: SparkSession, base_dir: str, lo=LO, hi=HI, count_pass_once: bool = False) -> DataFrame:

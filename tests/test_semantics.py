@@ -167,11 +167,11 @@ def test_pass_time_repeats_once_per_pause_unless_asked(spark):
     passes = passes_df(spark, [pass_row("1", "KOMORI", "2024-03-11 10:00:00", "2024-03-11 11:00:00",
                                         wash=("2024-03-11 09:00:00", "2024-03-11 09:10:00"))])
     pauses = pauses_df(spark, [("1", 300, "ink, plate"), ("1", 120, None)])
-    pairs = P.passes_with_pauses(passes, pauses, "2024-03-11", "2024-03-17")
-    twice = P.pass_times(pairs).first()
-    once = P.pass_times(pairs, count_pass_once=True).first()
+    twice = P.pass_times(passes, pauses, "2024-03-11", "2024-03-17").first()
+    once = P.pass_times(passes, pauses, "2024-03-11", "2024-03-17", count_pass_once=True).first()
     assert (twice.run_seconds, twice.down_seconds, once.run_seconds) == (8400, 420, 4200)
-    assert P.machine_pause_reasons(P.pass_times(pairs)).first().reasons == "ink, plate"
+    per_pass = P.pass_times(passes, pauses, "2024-03-11", "2024-03-17")
+    assert P.machine_pause_reasons(per_pass).first().reasons == "ink, plate"
 
 
 def test_machine_times_drop_values_above_a_year(spark):
@@ -195,7 +195,7 @@ def test_utilization_caps_and_guards(spark):
 
 def test_machine_idle_always_lists_the_three_presses(spark):
     days = _days(spark, [employee(1, "a")], [day("a", "2024-03-11")])
-    times = P.machine_times(P.pass_times(P.passes_with_pauses(passes_df(spark, []), pauses_df(spark, []), "2024-03-11", "2024-03-17")))
+    times = P.machine_times(P.pass_times(passes_df(spark, []), pauses_df(spark, []), "2024-03-11", "2024-03-17"))
     got = sorted(tuple(r) for r in P.machine_idle(times, days).collect())
     assert got == [(m, 0.0, 0.0, 0.0, 0.0, 0, 0) for m in ("komori", "ryobi 2", "ryobi 3")]
 
