@@ -74,53 +74,52 @@ def _changed(after: DataFrame, before: DataFrame) -> int:
     return after.exceptAll(before).count()
 
 
-def hr_sync_run(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+def hr_sync_run(spark: SparkSession, base_dir: str, out_root: str | None = None, parallel: int = 3) -> DataFrame:
     """The scheduled HR run: employees, then attendance against them, then leave.
 
     Every step is a streaming sync with its own checkpoint under ``out_root``:
     a stopped run resumes with the steps' unprocessed files, and a second run
-    on the same landed files processes nothing and changes nothing. A failing
-    step leaves its table at its last committed batch and is reported with
-    ``succeeded`` false; the leave feeds are isolated from each other.
+    on the same landed files processes nothing and changes nothing. Employees
+    go first because attendance off-days read them; attendance and the two
+    leave feeds then run as concurrent streaming queries. A failing step
+    leaves its table at its last committed batch and is reported with
+    ``succeeded`` false; the other steps go on.
     """
     t = Tables(spark, base_dir)
     out = out_root or new_run_dir(spark, "hr_sync_run")
-    results = []
 
-    def step(name: str, before: DataFrame, run):
+    def step(name: str, before: DataFrame, run) -> tuple[tuple, DataFrame | None]:
         try:
             after = run()
-            results.append((name, after.count(), _changed(after, before), True))
-            return after
+            return (name, after.count(), _changed(after, before), True), after
         except Exception:
-            results.append((name, before.count(), 0, False))
-            return None
+            return (name, before.count(), 0, False), None
 
-    emp_store = SY.employees_store(spark, out)
-    emp_before = emp_store.current(t.employees)
-    employees = step(
+    emp_before = SY.employees_store(spark, out).current(t.employees)
+    emp_row, employees = step(
         "employees", emp_before, lambda: SY.sync_employees(spark, t.path("employee_pages"), t.employees, out)[0]
     )
     employees = employees if employees is not None else emp_before
-    att_before = SY.attendance_store(spark, out).current(t.attendance)
-    step(
-        "attendance",
-        att_before,
-        lambda: SY.sync_attendance(spark, t.path("attendance_pages"), employees, t.attendance, out)[0],
-    )
-    req_before = SY.leave_requests_store(spark, out).current(t.leave_requests)
-    step(
-        "leave_requests",
-        req_before,
-        lambda: SY.sync_leave_requests(spark, t.path("leave_request_pages"), t.leave_requests, out)[0],
-    )
-    bal_before = SY.leave_balances_store(spark, out).current(t.leave_balances)
-    step(
-        "leave_balances",
-        bal_before,
-        lambda: SY.sync_leave_balances(spark, t.path("leave_balance_pages"), t.leave_balances, out)[0],
-    )
-    return spark.createDataFrame(results, HR_RUN_SCHEMA)
+    later = [
+        (
+            "attendance",
+            SY.attendance_store(spark, out).current(t.attendance),
+            lambda: SY.sync_attendance(spark, t.path("attendance_pages"), employees, t.attendance, out)[0],
+        ),
+        (
+            "leave_requests",
+            SY.leave_requests_store(spark, out).current(t.leave_requests),
+            lambda: SY.sync_leave_requests(spark, t.path("leave_request_pages"), t.leave_requests, out)[0],
+        ),
+        (
+            "leave_balances",
+            SY.leave_balances_store(spark, out).current(t.leave_balances),
+            lambda: SY.sync_leave_balances(spark, t.path("leave_balance_pages"), t.leave_balances, out)[0],
+        ),
+    ]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = [emp_row] + [r for r, _ in pool.map(lambda a: step(*a), later)]
+    return spark.createDataFrame(rows, HR_RUN_SCHEMA)
 
 
 def apply_late_corrections(spark: SparkSession, base_dir: str, as_of="2024-03-31", out_root: str | None = None) -> DataFrame:

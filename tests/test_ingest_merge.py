@@ -201,3 +201,16 @@ def test_sync_counts_treat_a_repeated_new_key_as_an_update(spark):
     conv = I.split_invalid_attendance(I.normalize_attendance(PG.attendance_records(pages), emps))
     r = M.attendance_sync_counts(spark.createDataFrame([], schemas.ATTENDANCE), conv).first()
     assert (r.new_count, r.updated_count, r.rejected_count) == (1, 1, 1)
+
+
+def test_hr_run_twice_changes_nothing_the_second_time(spark, tmp_path):
+    from presswork.plans import sync as PS
+
+    base = os.path.join(DATA_ROOT, "sf0.001")
+    out = str(tmp_path / "hr")
+    first = {r.table_name: r for r in PS.hr_sync_run(spark, base, out).collect()}
+    assert set(first) == {"employees", "attendance", "leave_requests", "leave_balances"}
+    assert all(r.succeeded for r in first.values()) and first["attendance"].changed > 0
+    second = {r.table_name: r for r in PS.hr_sync_run(spark, base, out).collect()}
+    assert all(r.changed == 0 and r.succeeded for r in second.values())
+    assert {k: r.rows for k, r in second.items()} == {k: r.rows for k, r in first.items()}
