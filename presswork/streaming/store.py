@@ -65,15 +65,28 @@ class VersionedTable:
             m = m.where(F.col("batch_id") < F.lit(before))
         return m
 
-    def _batches(self) -> DataFrame:
+    def _batches(self, paths: list[str] | None = None) -> DataFrame:
         fields = [f for f in self.schema.fields if f.name != self.partition]
         fields.append(T.StructField("batch_id", T.LongType()))
         if self.partition:
             fields.append(self.schema[self.partition])
-        return self.spark.read.schema(T.StructType(fields)).parquet(self.data_path)
+        reader = self.spark.read.schema(T.StructType(fields))
+        if paths is None:
+            return reader.parquet(self.data_path)
+        return reader.option("basePath", self.data_path).parquet(*paths)
+
+    def _folder(self, batch_id: int, value) -> str:
+        shown = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+        return f"{self.data_path}/batch_id={batch_id}/{self.partition}={shown}"
 
     def current(self, base: DataFrame, before: int | None = None) -> DataFrame:
-        """The table as of the committed batches (those below ``before`` if given)."""
+        """The table as of the committed batches (those below ``before`` if given).
+
+        Only the folders that hold live data are read: the newest batch per
+        partition value is looked up in the manifests (one row per value, so
+        the list is bounded by the number of values, not of batches), and
+        exactly those folders are scanned.
+        """
         cols = self.schema.fieldNames()
         m = self._manifests(before)
         if m is None:
@@ -82,20 +95,23 @@ class VersionedTable:
             newest = m.agg(F.max("batch_id")).first()[0]
             if newest is None:
                 return base.select(*cols)
-            return self._batches().where(F.col("batch_id") == F.lit(newest)).select(*cols)
+            return self._batches([f"{self.data_path}/batch_id={newest}"]).select(*cols)
         newest = m.groupBy("part").agg(F.max("batch_id").alias("batch_id"))
+        live = [(r["batch_id"], r["part"]) for r in newest.collect()]
         part = F.col(self.partition)
         untouched = base.join(F.broadcast(newest), part.eqNullSafe(F.col("part")), "left_anti").select(*cols)
-        b = self._batches()
-        rewritten = b.join(
-            F.broadcast(newest.withColumnRenamed("batch_id", "_b")),
-            (b["batch_id"] == F.col("_b")) & part.eqNullSafe(F.col("part")),
-            "left_semi",
-        ).select(*cols)
-        return untouched.unionByName(rewritten)
+        if not live:
+            return untouched
+        # Every manifest entry has a folder: a batch only lists values it wrote rows for.
+        return untouched.unionByName(self._batches([self._folder(b, v) for b, v in live]).select(*cols))
 
     def write(self, df: DataFrame, batch_id: int, touched: DataFrame | None = None) -> None:
-        """Write one batch's output, then its manifest (the commit point)."""
+        """Write one batch's output, then its manifest (the commit point).
+
+        For a partitioned table, ``df`` holds the new content of every value in
+        ``touched``, and each touched value keeps at least one row (merges
+        here only add or replace rows).
+        """
         out = f"{self.data_path}/batch_id={batch_id}"
         if self.partition:
             # One writer per partition value: without this, every task writes a file into every value's folder.
