@@ -17,6 +17,7 @@ CASES = [
     (O.overtime_weekday_detail, O.OVERTIME_WEEKDAY_DETAIL_SQL),
     (O.division_exceptions, O.DIVISION_EXCEPTIONS_SQL),
     (P.machine_idle, P.MACHINE_IDLE_SQL),
+    (SY.export_machine_idle_report, P.MACHINE_IDLE_SQL),
     (P.daily_machine_utilization, P.DAILY_MACHINE_UTILIZATION_SQL),
     (P.overtime_with_jobs, P.OVERTIME_WITH_JOBS_SQL),
     (G.read_attendance_pages, G.READ_ATTENDANCE_PAGES_SQL),
