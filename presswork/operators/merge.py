@@ -32,11 +32,12 @@ def assign_dense_ids(df: DataFrame, start: DataFrame, order_by: list[str], parti
     """
     ranged = df.repartitionByRange(partitions, *order_by).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_by)))
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    counts = counts.join(F.broadcast(start.select("_start").withColumn("_one", F.lit(1))), "_one")
-    offsets = counts.withColumn(
+    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # The start value rides along as a partition numbered -1, so the running sum adds it to every offset.
+    seeded = counts.unionByName(start.select(F.lit(-1).alias("_pid"), F.col("_start").cast("bigint").alias("_n")))
+    offsets = seeded.withColumn(
         "_off", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_pid", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_start")).alias("_off"))
+    ).where(F.col("_pid") >= 0).select("_pid", "_off")
     out = local.join(F.broadcast(offsets), "_pid")
     return out.withColumn("new_id", (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_pid", "_rn", "_off")
 
@@ -342,6 +343,28 @@ def leave_balance_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def leave_sync_counts(table: DataFrame, rows: DataFrame, balance_records: DataFrame) -> DataFrame:
+    """Request rows inserted and updated, balance rows inserted and employees cleared; one row.
+
+    Both feeds' per-key figures go through one union into one global
+    aggregate, so no join of one-row results is needed.
+    """
+    req = _new_and_updated(rows, table, ["id"]).select(
+        F.col("_new").cast("bigint").alias("_new"), F.col("_upd").cast("bigint").alias("_upd"),
+        F.lit(0).cast("bigint").alias("_bal"), F.lit(0).cast("bigint").alias("_clr"),
+    )
+    n = F.coalesce(F.size("leaveBalance"), F.lit(0))
+    bal = latest_balance_records(balance_records).select(
+        F.lit(0).cast("bigint").alias("_new"), F.lit(0).cast("bigint").alias("_upd"),
+        F.greatest(n, F.lit(0)).cast("bigint").alias("_bal"), F.when(n <= 0, 1).otherwise(0).cast("bigint").alias("_clr"),
+    )
+    both = req.unionByName(bal)
+    return both.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name)
+          for c, name in (("_new", "inserted"), ("_upd", "updated"), ("_bal", "balance_rows"), ("_clr", "cleared_employees"))]
+    )
+
+
 def leave_balance_history(table: DataFrame, records: DataFrame) -> DataFrame:
     """Every balance list ever fed, dated by file, after the stored state (dated NULL).
 

@@ -142,9 +142,7 @@ def leave_sync_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = I.explode_leave_requests(PG.leave_request_records(t.leave_request_pages)).where(
         F.col("employee_identifier").isNotNull()
     )
-    req = M.leave_request_counts(t.leave_requests, rows).withColumn("_k", F.lit(1))
-    bal = M.leave_balance_counts(PG.leave_balance_records(t.leave_balance_pages)).withColumn("_k", F.lit(1))
-    return req.join(bal, "_k").select("inserted", "updated", "balance_rows", "cleared_employees")
+    return M.leave_sync_counts(t.leave_requests, rows, PG.leave_balance_records(t.leave_balance_pages))
 
 
 def leave_balance_history(spark: SparkSession, base_dir: str) -> DataFrame:

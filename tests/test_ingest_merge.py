@@ -214,3 +214,32 @@ def test_hr_run_twice_changes_nothing_the_second_time(spark, tmp_path):
     second = {r.table_name: r for r in PS.hr_sync_run(spark, base, out).collect()}
     assert all(r.changed == 0 and r.succeeded for r in second.values())
     assert {k: r.rows for k, r in second.items()} == {k: r.rows for k, r in first.items()}
+
+
+def _land_json_pages(spark, base, folder):
+    """Write each attendance page of the small folder as its own JSON document."""
+    import json
+
+    os.makedirs(folder)
+    pages = Tables(spark, base).attendance_pages.orderBy("file_name").collect()
+    for i, page in enumerate(pages):
+        doc = page.asDict(recursive=True)
+        doc.pop("file_name")
+        with open(os.path.join(folder, f"page-{i:06d}.json"), "w") as fh:
+            json.dump(doc, fh)
+    return len(pages)
+
+
+def test_landed_json_pages_sync_like_the_page_table(spark, tmp_path):
+    base = os.path.join(DATA_ROOT, "sf0.001")
+    t = Tables(spark, base)
+    landing = str(tmp_path / "landing")
+    _land_json_pages(spark, base, landing)
+    # A truncated file, made up for the test: it must not fail the read.
+    with open(os.path.join(landing, "page-999999.json"), "w") as fh:
+        fh.write('{"succeeded": true, "data": [')
+    pages = PG.landed_pages(spark, landing, schemas.ATTENDANCE_PAGES)
+    assert PG.attendance_records(pages).count() == PG.attendance_records(t.attendance_pages).count()
+    from_json, _ = SY.sync_attendance(spark, landing, t.employees, t.attendance, str(tmp_path / "j"), "json")
+    from_table, _ = SY.sync_attendance(spark, t.path("attendance_pages"), t.employees, t.attendance, str(tmp_path / "p"))
+    assert _rows(from_json) == _rows(from_table)
