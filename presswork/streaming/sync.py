@@ -32,15 +32,24 @@ def page_stream(spark: SparkSession, path: str, page_schema: T.StructType, sourc
     return spark.readStream.schema(page_schema).parquet(glob_of(path))
 
 
-def run_available(stream: DataFrame, process, checkpoint: str) -> None:
-    """Process every page landed so far in micro-batches, then stop."""
-    q = (
-        stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+def run_available(stream: DataFrame, process, checkpoint: str, interval: str | None = None):
+    """Run the merge over landed pages.
+
+    Without ``interval`` every page landed so far is processed in micro-batches
+    and the call returns when done. With an interval such as ``"5 minutes"``
+    the query keeps polling the landing area and its handle is returned for
+    the caller to monitor or stop.
+    """
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if interval is not None:
+        return writer.trigger(processingTime=interval).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
+
+
+def _frame(source) -> DataFrame:
+    """A table given as a DataFrame, or as a function that reads its current state."""
+    return source() if callable(source) else source
 
 
 @dataclass
@@ -74,7 +83,7 @@ def merge_attendance_batch(
     dates the batch touches are read back and rewritten.
     """
     records = PG.attendance_records(pages)
-    flagged = I.split_invalid_attendance(I.normalize_attendance(records, employees)).persist()
+    flagged = I.split_invalid_attendance(I.normalize_attendance(records, _frame(employees))).persist()
     try:
         flagged.where(~F.col("valid")).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         valid = flagged.where("valid")
@@ -95,7 +104,7 @@ def merge_attendance_batch(
 def sync_attendance(
     spark: SparkSession,
     pages_path: str,
-    employees: DataFrame,
+    employees,
     attendance: DataFrame,
     out_root: str,
     source_format: str = "parquet",
@@ -105,6 +114,8 @@ def sync_attendance(
     Records of failed pages are skipped, invalid ones quarantined, and the
     rest merged on (employee_id, attendance_date) with the last arrival
     winning. Re-running on the same landing area changes nothing.
+    ``employees`` is a DataFrame, or a function returning the current one
+    (read again for every micro-batch).
     """
     store = attendance_store(spark, out_root)
     report = SyncReport()
@@ -119,6 +130,29 @@ def sync_attendance(
     return store.current(attendance), report
 
 
+def start_attendance_sync(
+    spark: SparkSession,
+    pages_path: str,
+    employees,
+    attendance: DataFrame,
+    out_root: str,
+    interval: str = "5 minutes",
+    source_format: str = "json",
+):
+    """Keep merging newly landed attendance pages every ``interval``; returns the running query.
+
+    The merged table is ``attendance_store(spark, out_root).current(attendance)``
+    at any time; stopping and restarting resumes from the checkpoint.
+    """
+    store = attendance_store(spark, out_root)
+
+    def process(pages: DataFrame, batch_id: int) -> None:
+        merge_attendance_batch(store, attendance, employees, pages, batch_id, f"{out_root}/rejected")
+
+    stream = page_stream(spark, pages_path, schemas.ATTENDANCE_PAGES, source_format)
+    return run_available(stream, process, f"{out_root}/_checkpoints/attendance", interval)
+
+
 def rejected_attendance(spark: SparkSession, out_root: str) -> DataFrame:
     """The quarantined attendance records of every batch so far."""
     return spark.read.parquet(f"{out_root}/rejected")

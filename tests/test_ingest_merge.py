@@ -243,3 +243,17 @@ def test_landed_json_pages_sync_like_the_page_table(spark, tmp_path):
     from_json, _ = SY.sync_attendance(spark, landing, t.employees, t.attendance, str(tmp_path / "j"), "json")
     from_table, _ = SY.sync_attendance(spark, t.path("attendance_pages"), t.employees, t.attendance, str(tmp_path / "p"))
     assert _rows(from_json) == _rows(from_table)
+
+
+def test_polling_sync_resumes_from_its_checkpoint(spark, tmp_path):
+    base = os.path.join(DATA_ROOT, "sf0.001")
+    t = Tables(spark, base)
+    landing = str(tmp_path / "landing")
+    _land_json_pages(spark, base, landing)
+    out = str(tmp_path / "poll")
+    q = SY.start_attendance_sync(spark, landing, lambda: t.employees, t.attendance, out, interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    polled = _rows(SY.attendance_store(spark, out).current(t.attendance))
+    once, _ = SY.sync_attendance(spark, t.path("attendance_pages"), t.employees, t.attendance, str(tmp_path / "o"))
+    assert polled == _rows(once)
