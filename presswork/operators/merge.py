@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswork import config, schemas
-from presswork.functions import columns as C
 
 
 def _seq(*cols: str) -> Column:
