@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from presswork import config
 from presswork.functions import columns as C
-from presswork.functions.periods import starts_in_dates
+from presswork.functions.periods import in_dates, starts_in_dates
 
 SECONDS_PER_HOUR = 3600.0
 
@@ -32,8 +32,15 @@ def _presses_frame(df: DataFrame, presses: Sequence[str]) -> DataFrame:
 
 
 def passes_in_period(passes: DataFrame, lo: dt.date | str, hi: dt.date | str) -> DataFrame:
-    """Passes starting on or after ``lo`` 00:00 and before ``hi`` + 1 day 00:00."""
-    return passes.where(starts_in_dates("pass_start", lo, hi)).withColumn("start_date", F.to_date("pass_start"))
+    """Passes starting on or after ``lo`` 00:00 and before ``hi`` + 1 day 00:00.
+
+    On passes laid out by start date (a ``pass_date`` partition column), the
+    same range on ``pass_date`` prunes partitions before any file is opened.
+    """
+    cond = starts_in_dates("pass_start", lo, hi)
+    if "pass_date" in passes.columns:
+        cond = cond & in_dates("pass_date", lo, hi)
+    return passes.where(cond).withColumn("start_date", F.to_date("pass_start"))
 
 
 def machine_keys(passes: DataFrame, employees: DataFrame) -> DataFrame:

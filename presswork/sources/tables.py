@@ -17,8 +17,16 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan one stored table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
+    """Scan one stored table with its declared schema.
+
+    Works on a single file or on a folder partitioned by one of the table's
+    columns (or by a derived column such as ``pass_date``, which is kept at
+    the end); columns come back in the declared order.
+    """
+    schema = schemas.TABLES[name]
+    df = spark.read.schema(schema).parquet(table_path(base_dir, name))
+    extra = [c for c in df.columns if c not in schema.fieldNames()]
+    return df.select(*schema.fieldNames(), *extra)
 
 
 class Tables:

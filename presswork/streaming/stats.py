@@ -11,7 +11,7 @@ from presswork.functions import columns as C
 from presswork.operators import ingest as I
 from presswork.operators import merge as M
 from presswork.sources import pages as PG
-from presswork.streaming.store import VersionedTable, glob_of
+from presswork.streaming.store import VersionedTable, stream_source
 from presswork.streaming.sync import page_stream, run_available
 
 ATTENDANCE_STATS = T.StructType(
@@ -102,7 +102,7 @@ def machine_daily_runtime(spark: SparkSession, passes_path: str, out_root: str)
     """
     store = VersionedTable(spark, f"{out_root}/runtime", RUNTIME, "day")
     empty = spark.createDataFrame([], RUNTIME)
-    passes = spark.readStream.schema(schemas.PASSES).parquet(glob_of(passes_path))
+    passes = spark.readStream.schema(schemas.PASSES).parquet(stream_source(spark, passes_path, schemas.PASSES))
     agg = (
         passes.where(F.col("machine_used").isNotNull())
         .groupBy(C.machine_key("machine_used").alias("machine"), F.to_date("pass_start").alias("day"))

@@ -27,6 +27,18 @@ def glob_of(path: str) -> str:
     return f"{p[:-1]}[{p[-1]}]"
 
 
+def stream_source(spark: SparkSession, path: str, schema: T.StructType) -> str:
+    """The path to give a Parquet file stream: the folder itself, or a glob for a single file.
+
+    A file stream needs a folder (partitioned folders keep their partition
+    columns); a dataset that is one file is matched through a glob instead.
+    """
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    single = len(files) == 1 and files[0].rstrip("/").endswith("/" + name)
+    return glob_of(path) if single else path
+
+
 class VersionedTable:
     """Batch-versioned output of one streaming merge.
 

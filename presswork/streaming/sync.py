@@ -22,14 +22,14 @@ from presswork import schemas
 from presswork.operators import ingest as I
 from presswork.operators import merge as M
 from presswork.sources import pages as PG
-from presswork.streaming.store import VersionedTable, glob_of
+from presswork.streaming.store import VersionedTable, stream_source
 
 
 def page_stream(spark: SparkSession, path: str, page_schema: T.StructType, source_format: str = "parquet") -> DataFrame:
     """A stream of landed pages, one row per page, with ``file_name``."""
     if source_format == "json":
         return PG.landed_pages_stream(spark, path, page_schema)
-    return spark.readStream.schema(page_schema).parquet(glob_of(path))
+    return spark.readStream.schema(page_schema).parquet(stream_source(spark, path, page_schema))
 
 
 def run_available(stream: DataFrame, process, checkpoint: str, interval: str | None = None):
