@@ -398,3 +398,25 @@ def leave_usage_by_type(leave_requests: DataFrame) -> DataFrame:
     return months.groupBy("month", "leave_type_name").agg(
         F.count_distinct("id").alias("requests"), F.sum(overlap).cast("bigint").alias("calendar_days")
     )
+
+
+def shift_pattern_changes(days: DataFrame) -> DataFrame:
+    """Worked days whose shift start time of day differs from the employee's previous worked day.
+
+    Worked days are present days; the previous one is found with ``lag`` in a
+    window partitioned by employee, so each partition holds one person's
+    history.
+    """
+    worked = days.where("present").groupBy("employee_id", "attendance_date").agg(
+        F.min("name").alias("name"), F.min(F.date_format("shift_start", "HH:mm:ss")).alias("start_time")
+    )
+    w = Window.partitionBy("employee_id").orderBy("attendance_date")
+    seq = worked.select(
+        "employee_id", "name", "attendance_date", "start_time",
+        F.lag("attendance_date").over(w).alias("previous_date"),
+        F.lag("start_time").over(w).alias("previous_start_time"),
+    )
+    return seq.where(F.col("previous_start_time").isNotNull() & (F.col("start_time") != F.col("previous_start_time"))).select(
+        "employee_id", "name", "previous_date", "previous_start_time",
+        F.col("attendance_date").alias("changed_on"), F.col("start_time").alias("new_start_time"),
+    )

@@ -462,3 +462,21 @@ def machine_idle_by_day(
         F.count_if(F.col("employee_id").isNotNull() & ((C.hours_double("e") - productive) > 0)).alias("idle_count"),
     )
     return g
+
+
+def job_turnaround(jobs: DataFrame, passes: DataFrame) -> DataFrame:
+    """Per job number: first pass start, last pass stop, passes and the presses used.
+
+    Passes of unknown jobs drop out; reprints sharing a number are one job.
+    ``presses`` is the sorted distinct machine keys joined by ``", "``.
+    """
+    j = passes.select("cid", "job_id", "pass_start", "pass_stop", C.machine_key("machine_used").alias("machine")).join(
+        jobs.select("job_id", "job_no"), "job_id"
+    )
+    g = j.groupBy("job_no").agg(
+        F.min("pass_start").alias("first_start"),
+        F.max("pass_stop").alias("last_stop"),
+        F.count_distinct("cid").alias("passes"),
+        F.array_join(F.array_sort(F.collect_set("machine")), ", ").alias("presses"),
+    )
+    return g.withColumn("turnaround_hours", F.timestamp_diff("SECOND", "first_start", "last_stop") / F.lit(3600.0))

@@ -323,3 +323,19 @@ SELECT month, leave_type_name, count(DISTINCT id) AS requests,
          AS calendar_days
 FROM m GROUP BY 1, 2
 """
+
+
+def shift_pattern_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees whose shift start time changes between consecutive worked days."""
+    return A.shift_pattern_changes(_days(spark, base_dir, None, None)[1])
+
+
+SHIFT_PATTERN_CHANGES_SQL = f"""
+WITH days AS ({EMPLOYEE_DAYS_SQL}),
+w AS (SELECT employee_id, attendance_date, min(name) AS name, min(strftime(shift_start, '%H:%M:%S')) AS start_time
+      FROM days WHERE present GROUP BY 1, 2),
+s AS (SELECT *, lag(attendance_date) OVER (PARTITION BY employee_id ORDER BY attendance_date) AS previous_date,
+             lag(start_time) OVER (PARTITION BY employee_id ORDER BY attendance_date) AS previous_start_time FROM w)
+SELECT employee_id, name, previous_date, previous_start_time, attendance_date AS changed_on, start_time AS new_start_time
+FROM s WHERE previous_start_time IS NOT NULL AND start_time <> previous_start_time
+"""

@@ -341,3 +341,18 @@ SELECT k.machine, k.day, coalesce(t.run_hours, 0.0) AS run_hours, coalesce(t.dow
 FROM keys k LEFT JOIN t USING (machine, day) LEFT JOIN crew c USING (machine, day)
 GROUP BY k.machine, k.day, t.run_hours, t.down_hours
 """
+
+
+def job_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per job number: first start, last stop, passes, presses used and hours from first start to last stop."""
+    t = Tables(spark, base_dir)
+    return P.job_turnaround(t.jobs, t.passes)
+
+
+JOB_TURNAROUND_SQL = f"""
+SELECT j.job_no, min(p.pass_start) AS first_start, max(p.pass_stop) AS last_stop, count(DISTINCT p.cid) AS passes,
+       array_to_string(list_sort(list(DISTINCT {machine_key_sql('p.machine_used')})), ', ') AS presses,
+       date_diff('second', min(p.pass_start), max(p.pass_stop)) / 3600.0 AS turnaround_hours
+FROM passes p JOIN jobs j ON j.job_id = p.job_id
+GROUP BY j.job_no
+"""

@@ -54,6 +54,8 @@ CASES = [
     (D.punctuality_trend, D.PUNCTUALITY_TREND_SQL),
     (D.leave_usage_by_type, D.LEAVE_USAGE_BY_TYPE_SQL),
     (P.machine_idle_by_day, P.MACHINE_IDLE_BY_DAY_SQL),
+    (D.shift_pattern_changes, D.SHIFT_PATTERN_CHANGES_SQL),
+    (P.job_turnaround, P.JOB_TURNAROUND_SQL),
 ]
 
 

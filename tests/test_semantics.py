@@ -252,3 +252,18 @@ def test_append_patch_delete_employees(spark):
         M.max_id(emps))
     got = sorted((r.id, r.employee_id, r.name, r.floor) for r in added.collect())
     assert got == [(7, "a", None, "2nd Floor"), (9, None, "New", None)]
+
+
+def test_shift_pattern_changes_compare_consecutive_worked_days(spark):
+    rows = [
+        day("a", "2024-01-01", first_in="09:00:00"),
+        day("a", "2024-01-02", first_in="20:05:00", start="20:00:00"),
+        day("a", "2024-01-03", start="09:00:00"),
+        day("a", "2024-01-04", first_in="09:01:00"),
+        day("a", "2024-01-05", first_in="09:02:00"),
+    ]
+    got = A.shift_pattern_changes(_days(spark, [employee(1, "a")], rows)).orderBy("changed_on").collect()
+    assert [(r.previous_date.day, r.previous_start_time, r.changed_on.day, r.new_start_time) for r in got] == [
+        (1, "09:00:00", 2, "20:00:00"),
+        (2, "20:00:00", 4, "09:00:00"),
+    ]
