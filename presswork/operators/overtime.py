@@ -270,13 +270,17 @@ def overtime_monthly_by_division(days: DataFrame) -> DataFrame:
 
 
 def employee_overtime_history(days: DataFrame) -> DataFrame:
-    """Per employee and ISO week: worked days, late days, hours, overtime and night shifts."""
+    """Per employee and ISO week: worked days, late days, hours, overtime and night shifts.
+
+    Overtime sums the non-zero values (negatives included), so a week without
+    any shows NULL.
+    """
     g = days.groupBy("employee_id", C.week_monday("attendance_date").alias("week")).agg(
         F.min("name").alias("name"),
         F.count_if("present").alias("present_days"),
         F.count_if("late").alias("late_days"),
         F.sum("effective_hours").alias("effective"),
-        F.sum("overtime_hours").alias("overtime"),
+        F.sum(F.when(F.col("overtime_hours") != 0, F.col("overtime_hours"))).alias("overtime"),
         F.count_if(F.col("present") & C.is_night_clock_in("first_in")).alias("night_days"),
     )
     return g.select(

@@ -189,7 +189,7 @@ EMPLOYEE_OVERTIME_HISTORY_SQL = f"""
 WITH days AS ({EMPLOYEE_DAYS_SQL})
 SELECT employee_id, date_trunc('week', attendance_date)::DATE AS week, min(name) AS name,
        count(*) FILTER (WHERE present) AS present_days, count(*) FILTER (WHERE late) AS late_days,
-       CAST(sum(effective_hours) AS DOUBLE) AS effective_hours, CAST(sum(overtime_hours) AS DOUBLE) AS overtime_hours,
+       CAST(sum(effective_hours) AS DOUBLE) AS effective_hours, CAST(sum(overtime_hours) FILTER (WHERE overtime_hours <> 0) AS DOUBLE) AS overtime_hours,
        count(*) FILTER (WHERE present AND (hour(first_in) >= 20 OR hour(first_in) < 2)) AS night_days
 FROM days GROUP BY 1, 2
 """
