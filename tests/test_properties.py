@@ -89,3 +89,21 @@ def test_results_do_not_depend_on_the_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.dates(min_value=dt.date(2000, 1, 1), max_value=dt.date(2100, 12, 31)),
+       st.sampled_from(["sun_sat", "mon_sun", "mon_today"]))
+def test_week_periods_are_contiguous_and_hold_today(as_of, rule):
+    from presswork.functions.periods import period_bounds
+
+    this_lo, this_hi = period_bounds("this week", as_of, rule)
+    last_lo, last_hi = period_bounds("last week", as_of, rule)
+    two_lo, two_hi = period_bounds("two weeks ago", as_of, rule)
+    assert this_lo <= as_of <= this_hi
+    assert this_lo.weekday() == (6 if rule == "sun_sat" else 0)
+    assert (this_hi - this_lo).days == ((as_of - this_lo).days if rule == "mon_today" else 6)
+    assert (last_hi - last_lo).days == 6 and last_hi + dt.timedelta(days=1) == this_lo
+    assert two_hi + dt.timedelta(days=1) == last_lo and (two_hi - two_lo).days == 6
+    month_lo, month_hi = period_bounds("last month", as_of, rule)
+    assert month_lo.day == 1 and month_hi + dt.timedelta(days=1) == as_of.replace(day=1)
