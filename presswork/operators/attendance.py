@@ -300,12 +300,13 @@ def orphan_attendance(employees: DataFrame, attendance: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_headcount(days: DataFrame, lg_config_k: int = 16) -> DataFrame:
+def approx_daily_headcount(days: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct employees present per day and canonical division.
 
     Uses mergeable HyperLogLog sketches: each task builds one small sketch per
     group and only sketches are shuffled, never the employee ids. With
-    ``lg_config_k=16`` the relative standard error is about 0.4 %, and small
+    ``lg_config_k=14`` (8 KB per sketch) the relative standard error is about
+    0.8 %, six standard errors inside a 5 % bound, and small
     groups are counted from the sketch's exact coupon list.
     """
     present = days.where("present").select(
@@ -316,7 +317,7 @@ def approx_daily_headcount(days: DataFrame, lg_config_k: int = 16) -> DataFrame:
     )
 
 
-def late_minutes_quantiles(days: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def late_minutes_quantiles(days: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 90th percentile of stored minutes late per division and month.
 
     ``percentile_approx`` keeps a bounded quantile summary per group (rank error

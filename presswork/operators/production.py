@@ -383,7 +383,7 @@ def pass_data_quality(passes: DataFrame, pauses: DataFrame, jobs: DataFrame, lim
     return g.unionByName(orphan_row)
 
 
-def pass_duration_quantiles(passes: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def pass_duration_quantiles(passes: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate quartiles of pass length per machine key and week.
 
     Quantile summaries are built per task and merged, with rank error about
