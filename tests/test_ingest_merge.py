@@ -275,3 +275,16 @@ def test_dashboard_snapshot_writes_each_report_exactly(spark, tmp_path):
     for name, df in direct.items():
         back = spark.read.parquet(written[name].path)
         assert _rows(back) == _rows(df) and written[name].rows == back.count()
+
+
+def test_json_export_keeps_null_fields_and_replaces_on_rerun(spark, tmp_path):
+    import glob
+    import json
+
+    from presswork.sources.export import export_report
+
+    out = str(tmp_path / "report")
+    export_report(spark.createDataFrame([("komori", None)], "machine string, crew_hours double"), out, "json")
+    export_report(spark.createDataFrame([("ryobi 2", None)], "machine string, crew_hours double"), out, "json")
+    docs = [json.loads(line) for f in glob.glob(f"{out}/*.json") for line in open(f) if line.strip()]
+    assert docs == [{"machine": "ryobi 2", "crew_hours": None}]
