@@ -81,20 +81,36 @@ def hr_sync_run(spark: SparkSession, base_dir: str, out_root: str | None = None,
     a stopped run resumes with the steps' unprocessed files, and a second run
     on the same landed files processes nothing and changes nothing. Employees
     go first because attendance off-days read them; attendance and the two
-    leave feeds then run as concurrent streaming queries. A failing step
+    leave feeds then run as concurrent streaming queries. Changed attendance
+    rows are counted only within the dates the run rewrote. A failing step
     leaves its table at its last committed batch and is reported with
     ``succeeded`` false; the other steps go on.
     """
     t = Tables(spark, base_dir)
     out = out_root or new_run_dir(spark, "hr_sync_run")
 
-    def step(name: str, before: DataFrame, run) -> tuple[tuple, DataFrame | None]:
+    def step(name: str, before: DataFrame, run, scope=None) -> tuple[tuple, DataFrame | None]:
         try:
             after = run()
-            return (name, after.count(), _changed(after, before), True), after
+            changed = _changed(*scope(after, before)) if scope is not None else _changed(after, before)
+            return (name, after.count(), changed, True), after
         except Exception:
             return (name, before.count(), 0, False), None
 
+    att_store = SY.attendance_store(spark, out)
+    att_last = att_store.last_batch_id()
+
+    def touched_dates_only(after: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+        # Rows can only change in dates this run rewrote; compare just those, not the whole table.
+        touched = att_store.touched_since(att_last)
+        if touched is None:
+            return after.limit(0), before.limit(0)
+        keep = F.col("attendance_date").eqNullSafe(F.col("part"))
+        return (
+            after.join(F.broadcast(touched), keep, "left_semi"),
+            before.join(F.broadcast(touched), keep, "left_semi"),
+        )
+
     emp_before = SY.employees_store(spark, out).current(t.employees)
     emp_row, employees = step(
         "employees", emp_before, lambda: SY.sync_employees(spark, t.path("employee_pages"), t.employees, out)[0]
@@ -103,8 +119,9 @@ def hr_sync_run(spark: SparkSession, base_dir: str, out_root: str | None = None,
     later = [
         (
             "attendance",
-            SY.attendance_store(spark, out).current(t.attendance),
+            att_store.current(t.attendance),
             lambda: SY.sync_attendance(spark, t.path("attendance_pages"), employees, t.attendance, out)[0],
+            touched_dates_only,
         ),
         (
             "leave_requests",

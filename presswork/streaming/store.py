@@ -138,3 +138,16 @@ class VersionedTable:
 
     def read_manifest_ids(self) -> DataFrame | None:
         return self._manifests(None)
+
+    def last_batch_id(self) -> int:
+        """The newest committed batch id, or -1 before the first batch."""
+        m = self._manifests(None)
+        newest = m.agg(F.max("batch_id")).first()[0] if m is not None else None
+        return -1 if newest is None else int(newest)
+
+    def touched_since(self, batch_id: int) -> DataFrame | None:
+        """Partition values rewritten by batches newer than ``batch_id`` (None if nothing was written)."""
+        m = self._manifests(None)
+        if m is None:
+            return None
+        return m.where(F.col("batch_id") > F.lit(batch_id)).select("part").distinct()

@@ -211,6 +211,9 @@ def test_hr_run_twice_changes_nothing_the_second_time(spark, tmp_path):
     first = {r.table_name: r for r in PS.hr_sync_run(spark, base, out).collect()}
     assert set(first) == {"employees", "attendance", "leave_requests", "leave_balances"}
     assert all(r.succeeded for r in first.values()) and first["attendance"].changed > 0
+    t = Tables(spark, base)
+    merged = SY.attendance_store(spark, out).current(t.attendance)
+    assert first["attendance"].changed == merged.exceptAll(t.attendance).count()
     second = {r.table_name: r for r in PS.hr_sync_run(spark, base, out).collect()}
     assert all(r.changed == 0 and r.succeeded for r in second.values())
     assert {k: r.rows for k, r in second.items()} == {k: r.rows for k, r in first.items()}
