@@ -26,7 +26,7 @@ from presswork.sources.export import export_report
 from presswork.sources.tables import Tables
 from presswork.streaming import stats as ST
 from presswork.streaming import sync as SY
-from presswork.streaming.store import VersionedTable
+from presswork.streaming.store import VersionedTable, in_values
 
 
 def sync_attendance(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
@@ -158,11 +158,7 @@ def apply_late_corrections(spark: SparkSession, base_dir: str, as_of="2024-03-31
     store = VersionedTable(spark, f"{out}/attendance", schemas.ATTENDANCE, "attendance_date")
     applied = records.where("applied")
     touched = applied.select("attendance_date").distinct()
-    rows = t.attendance.join(
-        F.broadcast(touched.withColumnRenamed("attendance_date", "_d")),
-        F.col("attendance_date").eqNullSafe(F.col("_d")),
-        "left_semi",
-    )
+    rows = t.attendance.where(in_values("attendance_date", [r["attendance_date"] for r in touched.collect()]))
     store.write(M.upsert_attendance(rows, applied), 0, touched)
     records.where(~F.col("applied")).write.mode("overwrite").parquet(f"{out}/out_of_range")
     return records.select("id", "employee_id", "attendance_date", "file_name", "applied")

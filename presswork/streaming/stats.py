@@ -63,15 +63,10 @@ def attendance_stream_stats(
         valid = flagged.where("valid").persist()
         try:
             touched = valid.select("attendance_date").distinct()
-            cond = F.col("attendance_date").eqNullSafe(F.col("_d"))
-            current = latest_store.current(empty, before=batch_id).join(
-                F.broadcast(touched.withColumnRenamed("attendance_date", "_d")), cond, "left_semi"
-            )
-            merged = M.upsert_attendance(current, valid)
-            latest_store.write(merged, batch_id, touched)
-            fresh = latest_store.current(empty, before=batch_id + 1).join(
-                F.broadcast(touched.withColumnRenamed("attendance_date", "_d")), cond, "left_semi"
-            )
+            dates = [r["attendance_date"] for r in touched.collect()]
+            current = latest_store.current(empty, before=batch_id, only=dates)
+            latest_store.write(M.upsert_attendance(current, valid), batch_id, touched)
+            fresh = latest_store.current(empty, before=batch_id + 1, only=dates)
             stats_store.write(day_stats(fresh), batch_id, touched)
         finally:
             valid.unpersist()
@@ -117,7 +112,7 @@ def machine_daily_runtime(spark: SparkSession, passes_path: str, out_root: str)
         updated = updated.persist()
         try:
             touched = updated.select("day").distinct()
-            current = store.current(empty, before=batch_id).join(F.broadcast(touched), "day", "left_semi")
+            current = store.current(empty, before=batch_id, only=[r["day"] for r in touched.collect()])
             keep = current.join(updated.select("machine", "day"), ["machine", "day"], "left_anti")
             store.write(keep.unionByName(updated.select(*RUNTIME.fieldNames())), batch_id, touched)
         finally:

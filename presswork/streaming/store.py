@@ -15,7 +15,7 @@ full snapshot per batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -39,6 +39,14 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType) -> str:
     return glob_of(path) if single else path
 
 
+def in_values(column: str, values: list) -> Column:
+    """``column`` is one of ``values`` (None matching NULL), as literals, so partitions are pruned."""
+    col = F.col(column)
+    known = [v for v in values if v is not None]
+    cond = col.isin(known) if known else F.lit(False)
+    return (cond | col.isNull()) if any(v is None for v in values) else cond
+
+
 class VersionedTable:
     """Batch-versioned output of one streaming merge.
 
@@ -91,15 +99,20 @@ class VersionedTable:
         shown = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
         return f"{self.data_path}/batch_id={batch_id}/{self.partition}={shown}"
 
-    def current(self, base: DataFrame, before: int | None = None) -> DataFrame:
+
+    def current(self, base: DataFrame, before: int | None = None, only: list | None = None) -> DataFrame:
         """The table as of the committed batches (those below ``before`` if given).
 
         Only the folders that hold live data are read: the newest batch per
         partition value is looked up in the manifests (one row per value, so
         the list is bounded by the number of values, not of batches), and
-        exactly those folders are scanned.
+        exactly those folders are scanned. ``only`` restricts the result to
+        some partition values with a literal filter, so the base table's scan
+        is pruned to them too.
         """
         cols = self.schema.fieldNames()
+        if only is not None and self.partition:
+            base = base.where(in_values(self.partition, only))
         m = self._manifests(before)
         if m is None:
             return base.select(*cols)
@@ -108,6 +121,8 @@ class VersionedTable:
             if newest is None:
                 return base.select(*cols)
             return self._batches([f"{self.data_path}/batch_id={newest}"]).select(*cols)
+        if only is not None:
+            m = m.where(in_values("part", only))
         newest = m.groupBy("part").agg(F.max("batch_id").alias("batch_id"))
         live = [(r["batch_id"], r["part"]) for r in newest.collect()]
         part = F.col(self.partition)

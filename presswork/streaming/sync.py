@@ -88,12 +88,9 @@ def merge_attendance_batch(
         flagged.where(~F.col("valid")).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         valid = flagged.where("valid")
         touched = valid.select("attendance_date").distinct()
-        current = store.current(base, before=batch_id)
-        touched_rows = current.join(
-            F.broadcast(touched.withColumnRenamed("attendance_date", "_d")),
-            F.col("attendance_date").eqNullSafe(F.col("_d")),
-            "left_semi",
-        )
+        # A batch touches a handful of dates; as literals they prune the stored table's partitions.
+        dates = [r["attendance_date"] for r in touched.collect()]
+        touched_rows = store.current(base, before=batch_id, only=dates)
         store.write(M.upsert_attendance(touched_rows, valid), batch_id, touched)
         counts = flagged.agg(F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("rejected")).first()
         return {"valid": counts["valid"], "rejected": counts["rejected"]}

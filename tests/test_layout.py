@@ -50,3 +50,19 @@ def test_pass_stream_reads_the_partitioned_layout(spark, laid_out_dir):
     assert rows_of_spark(SY.machine_daily_runtime(spark, laid_out_dir)) == rows_of_spark(
         SY.machine_daily_runtime(spark, base)
     )
+
+
+def test_batch_merge_reads_only_the_touched_dates(spark, laid_out_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from presswork.sources.tables import Tables
+    from presswork.streaming import sync as SY
+
+    t = Tables(spark, laid_out_dir)
+    store = SY.attendance_store(spark, str(tmp_path / "s"))
+    early = t.attendance_pages.where(F.col("file_name") < "attendance/20240320")
+    SY.merge_attendance_batch(store, t.attendance, t.employees, early, 0, str(tmp_path / "q"))
+    dates = [r[0] for r in t.attendance.select("attendance_date").distinct().limit(3).collect()]
+    text = _plan(store.current(t.attendance, before=1, only=dates))
+    base_scan = [line for line in text.split("\n") if "PartitionFilters: [attendance_date" in line]
+    assert base_scan and all(" IN (" in line or "INSET" in line for line in base_scan)
