@@ -12,13 +12,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork import schemas
+from presswork import config, schemas
+from presswork.functions import columns as C
 from presswork.functions.periods import period_bounds
+from presswork.operators import attendance as A
 from presswork.operators import ingest as I
+from presswork.operators import overtime as OV
 from presswork.operators import merge as M
-from presswork.plans import dashboard as D
 from presswork.plans import ingest as G
-from presswork.plans import overtime as O
 from presswork.plans import production as P
 from presswork.session import new_run_dir
 from presswork.sources import pages as PG
@@ -176,18 +177,6 @@ def export_machine_idle_report(
     ).json(out)
 
 
-SNAPSHOT_REPORTS = {
-    "attendance_stats": D.attendance_stats,
-    "present_days": D.present_days,
-    "absent_days": D.absent_days,
-    "on_time_days": D.on_time_days,
-    "late_days": D.late_days,
-    "no_clock_out_days": D.no_clock_out_days,
-    "most_on_time": D.most_on_time,
-    "most_missing_clock_out": D.most_missing_clock_out,
-    "most_late_details": D.most_late_details,
-}
-
 SNAPSHOT_SCHEMA = "report string, path string, rows bigint"
 
 
@@ -201,21 +190,38 @@ def dashboard_snapshot(
 ) -> DataFrame:
     """Materialise the dashboard bundle for one day and floor as Parquet folders.
 
-    Day reports cover that day; rankings and exception lists cover the 30
-    days up to it; the production reports cover its Monday-to-Sunday week.
-    Returns one row per written report with its folder and row count.
+    Day reports cover that day (on the chosen floor); rankings and exception
+    lists cover the 30 days up to it; the production reports cover its
+    Monday-to-Sunday week. Attendance is scanned once: the 30 days of
+    employee-day rows are written to the run folder first, and every
+    attendance report of the bundle reads that table. Returns one row per
+    written report with its folder and row count.
     """
     out = out_root or new_run_dir(spark, "dashboard_snapshot")
+    t = Tables(spark, base_dir)
     lo30, hi30 = period_bounds("last 30 days", day)
     wlo, whi = period_bounds("this week", day, "mon_sun")
-    frames = {name: job(spark, base_dir, floor, day, day) for name, job in SNAPSHOT_REPORTS.items()}
-    frames["most_late"] = D.most_late(spark, base_dir, floor, lo30, hi30)
-    frames["weekday_absentees"] = O.weekday_absentees(spark, base_dir, day)
-    frames["division_exceptions"] = O.division_exceptions(spark, base_dir, day)
-    frames["overtime_by_weekday"] = O.overtime_by_weekday(spark, base_dir, day)
-    frames["top_attendance_low_hours"] = O.top_attendance_low_hours(spark, base_dir, day)
-    frames["machine_idle"] = P.machine_idle(spark, base_dir, wlo, whi)
-    frames["production_time"] = P.production_time(spark, base_dir, wlo, whi)
+    A.employee_days(t.employees, t.attendance, lo30, hi30).write.mode("overwrite").parquet(f"{out}/_employee_days")
+    month = spark.read.parquet(f"{out}/_employee_days")
+    today = month.where((F.col("attendance_date") == F.lit(hi30)) & C.matches_any("floor", floor))
+    frames = {
+        "attendance_stats": A.attendance_stats(t.employees, today, floor),
+        "present_days": A.present_days(today),
+        "absent_days": A.absent_days(today),
+        "on_time_days": A.on_time_days(today),
+        "late_days": A.late_days(today),
+        "no_clock_out_days": A.no_clock_out_days(today),
+        "most_on_time": A.most_on_time(today),
+        "most_missing_clock_out": A.most_missing_clock_out(today),
+        "most_late_details": A.most_late_details(today),
+        "most_late": A.most_late(month.where(C.matches_any("floor", floor))),
+        "weekday_absentees": OV.weekday_absentees(month),
+        "division_exceptions": OV.division_exceptions(month, hi30),
+        "overtime_by_weekday": OV.overtime_by_weekday(month.where(C.matches_any("floor", config.NIGHT_FLOORS))),
+        "top_attendance_low_hours": OV.top_attendance_low_hours(month),
+        "machine_idle": P.machine_idle(spark, base_dir, wlo, whi),
+        "production_time": P.production_time(spark, base_dir, wlo, whi),
+    }
 
     def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
         name, df = item
