@@ -267,3 +267,28 @@ def test_shift_pattern_changes_compare_consecutive_worked_days(spark):
         (1, "09:00:00", 2, "20:00:00"),
         (2, "20:00:00", 4, "09:00:00"),
     ]
+
+
+def test_documented_examples_for_roster_jobs_and_weekday_totals(spark):
+    emps = [employee(1, "a", division="CTP", machine="Komori", floor="Ground Floor")]
+    rows = [
+        day("a", "2024-03-11", first_in="09:00:00", overtime="1", id="101", effective="3.5"),
+        day("a", "2024-03-12", first_in="09:00:00", overtime="1", id="102", effective="3.5"),
+        day("a", "2024-03-13", first_in="09:00:00", overtime="0.5", id="103", effective="3.5"),
+    ]
+    days = _days(spark, emps, rows)
+    roster = O.overtime_roster(days).first()
+    assert (roster.attendance_ids, roster.overtime_days) == (["101", "102", "103"], 3)
+
+    passes = passes_df(spark, [pass_row(str(i), "KOMORI", "2024-03-11 10:00:00", "2024-03-11 10:30:00", job_id=7)
+                               for i in range(12)])
+    jobs = spark.createDataFrame([(7, "JOB-7", "Brochure")], "job_id bigint, job_no string, job_name string")
+    counts = P.job_pass_counts(jobs, passes, "2024-03-11", "2024-03-17", "KOMORI")
+    r = P.overtime_with_jobs(P.overtime_by_machine(days, "KOMORI"), counts).first()
+    assert (r.effective_hours, r.overtime_hours) == (10.5, 2.5)
+    assert [tuple(j) for j in r.jobs] == [("JOB-7", "Brochure", 12)]
+
+    weekly = [day("a", d, first_in="09:00:00", overtime=o) for d, o in
+              (("2024-03-04", "20.5"), ("2024-03-11", "25"), ("2024-03-05", "38.2"), ("2024-03-13", "42.8"))]
+    totals = {r.weekday: r.total_overtime for r in O.overtime_by_weekday(_days(spark, emps, weekly)).collect()}
+    assert (totals["Monday"], totals["Tuesday"], totals["Wednesday"], totals["Sunday"]) == (45.5, 38.2, 42.8, 0.0)
