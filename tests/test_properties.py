@@ -107,3 +107,21 @@ def test_week_periods_are_contiguous_and_hold_today(as_of, rule):
     assert two_hi + dt.timedelta(days=1) == last_lo and (two_hi - two_lo).days == 6
     month_lo, month_hi = period_bounds("last month", as_of, rule)
     assert month_lo.day == 1 and month_hi + dt.timedelta(days=1) == as_of.replace(day=1)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from presswork.plans import ingest as G
+
+    base = os.path.join(DATA_ROOT, "sf0.01")
+    jobs = [G.normalize_attendance, P.passes_in_period, O.employee_overtime_history, P.pass_duration_quantiles,
+            D.late_minutes_quantiles, O.overtime_weekday_detail, P.daily_machine_utilization]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [rows_of_spark(j(spark, base)) for j in jobs]
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        west = [rows_of_spark(j(spark, base)) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for job, a, b in zip(jobs, utc, west):
+        assert a == b, job.__name__
