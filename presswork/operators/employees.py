@@ -1,4 +1,4 @@
-"""Employee lookups, sync inputs and name matching."""
+"""Employee lookups, sync inputs, name matching and data-quality checks."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from presswork import config
 from presswork.functions import columns as C
 
 LIST_COLUMNS = ("id", "employee_id", "name", "floor", "division", "machine", "jobtitle", "offdays")
@@ -111,3 +112,39 @@ def match_name_variants(
         "feed_name",
     ).select("feed_employee_id", "feed_name", "match_key")
     return left.join(right, "match_key").select("id", "name", "feed_employee_id", "feed_name")
+
+
+def employee_data_quality(employees: DataFrame, divisions=None) -> DataFrame:
+    """Counts of suspect employee rows, one row per check.
+
+    missing_employee_id and empty_employee_id: no HR id; shared_employee_id:
+    rows whose non-empty HR id is on more than one row; unknown_division: a
+    non-blank division that matches no canonical name; unmatched_offday: an
+    off-day list with an entry that is not a full English weekday name;
+    new_hire_shift: both shift bounds ``00:00:00``; blank_job_title: NULL or
+    blank job title. Two aggregates feed one union, with no join.
+    """
+    names = [d.lower() for d in (divisions or config.CANONICAL_DIVISIONS)]
+    weekdays = [w.lower() for w in config.WEEKDAY_NAMES]
+    entries = F.transform(F.split("offdays", ","), lambda x: F.lower(F.trim(x)))
+    unmatched = F.exists(entries, lambda x: (x != F.lit("")) & ~x.isin(weekdays))
+    checks = {
+        "missing_employee_id": F.col("employee_id").isNull(),
+        "empty_employee_id": F.col("employee_id") == F.lit(""),
+        "unknown_division": (F.trim("division") != F.lit("")) & ~C.norm("division").isin(names),
+        "unmatched_offday": F.coalesce(unmatched, F.lit(False)),
+        "new_hire_shift": (F.col("regular_shift_start") == F.lit("00:00:00"))
+        & (F.col("regular_shift_end") == F.lit("00:00:00")),
+        "blank_job_title": F.col("jobtitle").isNull() | (F.trim("jobtitle") == F.lit("")),
+    }
+    one_row = employees.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(k) for k, c in checks.items()])
+    pairs = ", ".join(f"'{k}', {k}" for k in checks)
+    per_check = one_row.selectExpr(f"stack({len(checks)}, {pairs}) AS (check, rows)")
+    shared = (
+        employees.where(F.col("employee_id").isNotNull() & (F.col("employee_id") != ""))
+        .groupBy("employee_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("rows"))
+        .select(F.lit("shared_employee_id").alias("check"), "rows")
+    )
+    return per_check.select("check", F.col("rows").cast("bigint").alias("rows")).unionByName(shared)

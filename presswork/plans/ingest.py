@@ -427,3 +427,34 @@ SELECT e.id, e.name, f.fid AS feed_employee_id, f.dn AS feed_name
 FROM employees e JOIN f ON {fold_name_sql('e.name')} = {fold_name_sql('f.dn')}
 WHERE {fold_name_sql('e.name')} <> ''
 """
+
+
+def employee_data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of suspect employee rows per check, to monitor the HR table."""
+    return E.employee_data_quality(Tables(spark, base_dir).employees)
+
+
+EMPLOYEE_DATA_QUALITY_SQL = """
+WITH e AS (SELECT *, list_transform(string_split(offdays, ','), lambda x: lower(trim(x))) AS entries FROM employees),
+c AS (SELECT
+  count(*) FILTER (WHERE employee_id IS NULL) AS missing_employee_id,
+  count(*) FILTER (WHERE employee_id = '') AS empty_employee_id,
+  count(*) FILTER (WHERE trim(division) <> '' AND lower(trim(division)) NOT IN ('accounts', 'admin', 'admin accounts',
+    'ctp', 'data entry', 'fabricator', 'hr admin', 'personal accounts', 'post press', 'pre press', 'press, post press',
+    'proof dept', 'silk screen')) AS unknown_division,
+  count(*) FILTER (WHERE len(list_filter(entries, lambda x: x <> '' AND x NOT IN ('monday', 'tuesday', 'wednesday',
+    'thursday', 'friday', 'saturday', 'sunday'))) > 0) AS unmatched_offday,
+  count(*) FILTER (WHERE regular_shift_start = '00:00:00' AND regular_shift_end = '00:00:00') AS new_hire_shift,
+  count(*) FILTER (WHERE jobtitle IS NULL OR trim(jobtitle) = '') AS blank_job_title
+  FROM e),
+s AS (SELECT coalesce(sum(n) FILTER (WHERE n > 1), 0) AS rows FROM (
+        SELECT employee_id, count(*) AS n FROM employees WHERE employee_id IS NOT NULL AND employee_id <> ''
+        GROUP BY employee_id))
+SELECT 'missing_employee_id' AS "check", missing_employee_id AS rows FROM c
+UNION ALL SELECT 'empty_employee_id', empty_employee_id FROM c
+UNION ALL SELECT 'unknown_division', unknown_division FROM c
+UNION ALL SELECT 'unmatched_offday', unmatched_offday FROM c
+UNION ALL SELECT 'new_hire_shift', new_hire_shift FROM c
+UNION ALL SELECT 'blank_job_title', blank_job_title FROM c
+UNION ALL SELECT 'shared_employee_id', CAST(rows AS BIGINT) FROM s
+"""

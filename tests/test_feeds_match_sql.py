@@ -56,6 +56,7 @@ CASES = [
     (P.machine_idle_by_day, P.MACHINE_IDLE_BY_DAY_SQL),
     (D.shift_pattern_changes, D.SHIFT_PATTERN_CHANGES_SQL),
     (P.job_turnaround, P.JOB_TURNAROUND_SQL),
+    (G.employee_data_quality, G.EMPLOYEE_DATA_QUALITY_SQL),
 ]
 
 
