@@ -17,20 +17,22 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "presswork", **conf: str
+    master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "presswork", **conf: str
 ) -> SparkSession:
     """Create or reuse a session with the settings the reports assume.
 
     AQE re-plans joins at run time (a side that turns out small is broadcast,
     skewed shuffle partitions are split), the session clock is UTC, and the web
-    UI stays off.
+    UI stays off. Pass ``master=None`` under ``spark-submit`` so the cluster's
+    master is kept.
     """
     builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return (
-        builder.master(master)
-        .appName(app)
+        builder.appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
