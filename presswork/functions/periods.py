@@ -9,6 +9,8 @@ becomes partition pruning.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import inspect
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,3 +120,30 @@ def starts_in_dates(col: str | Column, lo: dt.date | str, hi: dt.date | str) ->
 
 def filter_period(df: DataFrame, date_col: str, lo: dt.date | str, hi: dt.date | str) -> DataFrame:
     return df.where(in_dates(date_col, lo, hi))
+
+
+def named_period(week_rule: str):
+    """Let a job of ``(spark, base_dir, ..., lo, hi)`` also take ``period`` and ``as_of``.
+
+    With ``period`` given, ``lo`` and ``hi`` are resolved by ``period_bounds``
+    under the job's own week rule (custom periods still read ``lo``/``hi``).
+    The wrapped job's signature lists both extra parameters.
+    """
+
+    def decorate(job):
+        sig = inspect.signature(job)
+        extra = [
+            inspect.Parameter("period", inspect.Parameter.KEYWORD_ONLY, default=None),
+            inspect.Parameter("as_of", inspect.Parameter.KEYWORD_ONLY, default=None),
+        ]
+
+        @functools.wraps(job)
+        def run(spark, base_dir, *args, period=None, as_of=None, **kwargs):
+            if period is not None:
+                kwargs["lo"], kwargs["hi"] = period_bounds(period, as_of, week_rule, kwargs.get("lo"), kwargs.get("hi"))
+            return job(spark, base_dir, *args, **kwargs)
+
+        run.__signature__ = sig.replace(parameters=list(sig.parameters.values()) + extra)
+        return run
+
+    return decorate

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork.functions.periods import period_bounds
+from presswork.functions.periods import named_period, period_bounds
 from presswork.operators import attendance as A
 from presswork.sources.tables import Tables
 
@@ -26,6 +26,7 @@ def _days(spark: SparkSession, base_dir: str, lo, hi, floor="all", division="all
     return t, A.employee_days(t.employees, t.attendance, lo, hi, floor, division)
 
 
+@named_period("sun_sat")
 def employee_days(
     spark: SparkSession, base_dir: str, lo="2024-03-03", hi="2024-03-16", floor="all", division="all"
 ) -> DataFrame:
@@ -33,44 +34,54 @@ def employee_days(
     return _days(spark, base_dir, lo, hi, floor, division)[1].select(*A.EMPLOYEE_DAY_COLUMNS)
 
 
+@named_period("sun_sat")
 def attendance_stats(spark: SparkSession, base_dir: str, floor="all", lo=DAY_LO, hi=DAY_HI) -> DataFrame:
     """Headline attendance figures for a floor and date range; always one row."""
     t, days = _days(spark, base_dir, lo, hi, floor)
     return A.attendance_stats(t.employees, days, floor)
 
 
+@named_period("sun_sat")
 def present_days(spark: SparkSession, base_dir: str, floor="all", lo=DAY_LO, hi=DAY_HI) -> DataFrame:
     return A.present_days(_days(spark, base_dir, lo, hi, floor)[1])
 
 
+@named_period("sun_sat")
 def absent_days(spark: SparkSession, base_dir: str, floor="all", lo=DAY_LO, hi=DAY_HI) -> DataFrame:
     return A.absent_days(_days(spark, base_dir, lo, hi, floor)[1])
 
 
+@named_period("sun_sat")
 def on_time_days(spark: SparkSession, base_dir: str, floor="all", lo=DAY_LO, hi=DAY_HI) -> DataFrame:
     return A.on_time_days(_days(spark, base_dir, lo, hi, floor)[1])
 
 
+@named_period("sun_sat")
 def late_days(spark: SparkSession, base_dir: str, floor="all", lo=DAY_LO, hi=DAY_HI) -> DataFrame:
     return A.late_days(_days(spark, base_dir, lo, hi, floor)[1])
 
 
+@named_period("sun_sat")
 def no_clock_out_days(spark: SparkSession, base_dir: str, floor="all", lo=DAY_LO, hi=DAY_HI) -> DataFrame:
     return A.no_clock_out_days(_days(spark, base_dir, lo, hi, floor)[1])
 
 
+@named_period("sun_sat")
 def most_on_time(spark: SparkSession, base_dir: str, floor="all", lo=RANK_LO, hi=RANK_HI) -> DataFrame:
     return A.most_on_time(_days(spark, base_dir, lo, hi, floor)[1])
 
 
+@named_period("sun_sat")
 def most_missing_clock_out(spark: SparkSession, base_dir: str, floor="all", lo=RANK_LO, hi=RANK_HI) -> DataFrame:
     return A.most_missing_clock_out(_days(spark, base_dir, lo, hi, floor)[1])
 
 
+@named_period("sun_sat")
 def most_late(spark: SparkSession, base_dir: str, floor="all", lo=RANK_LO, hi=RANK_HI) -> DataFrame:
     return A.most_late(_days(spark, base_dir, lo, hi, floor)[1])
 
 
+@named_period("sun_sat")
 def most_late_details(spark: SparkSession, base_dir: str, floor="all", lo=RANK_LO, hi=RANK_HI) -> DataFrame:
     return A.most_late_details(_days(spark, base_dir, lo, hi, floor)[1])
 
@@ -84,6 +95,7 @@ def absence_streaks(spark: SparkSession, base_dir: str, min_len: int = 3) -> Dat
     return A.absence_streaks(_days(spark, base_dir, None, None)[1], min_len)
 
 
+@named_period("sun_sat")
 def unexplained_absences(spark: SparkSession, base_dir: str, lo=RANK_LO, hi=RANK_HI) -> DataFrame:
     t, days = _days(spark, base_dir, lo, hi)
     return A.unexplained_absences(days, t.leave_requests)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from presswork import config
-from presswork.functions.periods import period_bounds
+from presswork.functions.periods import named_period, period_bounds
 from presswork.operators import attendance as A
 from presswork.operators import overtime as O
 from presswork.plans.dashboard import EMPLOYEE_DAYS_SQL
@@ -24,10 +24,12 @@ def _last_30(as_of) -> tuple[dt.date, dt.date]:
     return period_bounds("last 30 days", as_of)
 
 
+@named_period("mon_today")
 def overtime_roster(spark: SparkSession, base_dir: str, division="all", lo="2024-03-01", hi="2024-03-20") -> DataFrame:
     return O.overtime_roster(_days(spark, base_dir, lo, hi, division=division))
 
 
+@named_period("mon_today")
 def night_shifts(
     spark: SparkSession, base_dir: str, floors: Sequence[str] = config.NIGHT_FLOORS, lo="2024-03-11", hi="2024-03-20"
 ) -> DataFrame:
@@ -48,6 +50,7 @@ def overtime_by_weekday(
     return O.overtime_by_weekday(_days(spark, base_dir, lo, hi, floor=floors))
 
 
+@named_period("mon_today")
 def max_overtime_per_floor(
     spark: SparkSession, base_dir: str, floors: Sequence[str] = config.NIGHT_FLOORS, lo="2024-03-18", hi="2024-03-20"
 ) -> DataFrame:

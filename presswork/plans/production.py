@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from presswork import config
-from presswork.functions.periods import period_bounds
+from presswork.functions.periods import named_period, period_bounds
 from presswork.operators import attendance as A
 from presswork.operators import production as P
 from presswork.plans.dashboard import EMPLOYEE_DAYS_SQL
@@ -36,6 +36,7 @@ def machine_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.machine_keys(t.passes, t.employees)
 
 
+@named_period("mon_sun")
 def passes_with_pauses(spark: SparkSession, base_dir: str, lo=LO, hi=HI) -> DataFrame:
     t = Tables(spark, base_dir)
     return P.passes_with_pauses(t.passes, t.pauses, lo, hi).select(
@@ -47,27 +48,33 @@ def _pass_times(t: Tables, lo, hi, count_pass_once: bool = False) -> DataFrame:
     return P.pass_times(t.passes, t.pauses, lo, hi, count_pass_once)
 
 
+@named_period("mon_sun")
 def pass_times(spark: SparkSession, base_dir: str, lo=LO, hi=HI, count_pass_once: bool = False) -> DataFrame:
     return _pass_times(Tables(spark, base_dir), lo, hi, count_pass_once)
 
 
+@named_period("mon_sun")
 def machine_times(spark: SparkSession, base_dir: str, lo=LO, hi=HI, count_pass_once: bool = False) -> DataFrame:
     return P.machine_times(_pass_times(Tables(spark, base_dir), lo, hi, count_pass_once))
 
 
+@named_period("mon_sun")
 def machine_pause_reasons(spark: SparkSession, base_dir: str, lo=LO, hi=HI) -> DataFrame:
     return P.machine_pause_reasons(_pass_times(Tables(spark, base_dir), lo, hi))
 
 
+@named_period("mon_sun")
 def production_time(spark: SparkSession, base_dir: str, lo=LO, hi=HI) -> DataFrame:
     return P.production_time(Tables(spark, base_dir).passes, lo, hi)
 
 
+@named_period("mon_sun")
 def job_pass_counts(spark: SparkSession, base_dir: str, lo=LO, hi=HI, machine: str = "all") -> DataFrame:
     t = Tables(spark, base_dir)
     return P.job_pass_counts(t.jobs, t.passes, lo, hi, machine)
 
 
+@named_period("mon_sun")
 def gross_hours_by_machine(spark: SparkSession, base_dir: str, machine="KOMORI", lo=LO, hi=HI) -> DataFrame:
     t = Tables(spark, base_dir)
     return P.gross_hours_by_machine(_days(t, lo, hi), machine).select(
@@ -75,11 +82,13 @@ def gross_hours_by_machine(spark: SparkSession, base_dir: str, machine="KOMORI",
     )
 
 
+@named_period("mon_sun")
 def overtime_by_machine(spark: SparkSession, base_dir: str, machine="KOMORI", lo=LO, hi=HI) -> DataFrame:
     t = Tables(spark, base_dir)
     return P.overtime_by_machine(_days(t, lo, hi), machine).drop("machine_key")
 
 
+@named_period("mon_today")
 def effective_hours_by_machine(
     spark: SparkSession, base_dir: str, lo=LO, hi=HI, presses: Sequence[str] = config.PRESS_KEYS
 ) -> DataFrame:
@@ -87,12 +96,14 @@ def effective_hours_by_machine(
     return P.effective_hours_by_machine(_days(t, lo, hi), presses).drop("e")
 
 
+@named_period("mon_sun")
 def employee_utilization(spark: SparkSession, base_dir: str, machine="KOMORI", lo=LO, hi=HI) -> DataFrame:
     t = Tables(spark, base_dir)
     gross = P.gross_hours_by_machine(_days(t, lo, hi), machine)
     return P.employee_utilization(gross, P.production_time(t.passes, lo, hi), machine)
 
 
+@named_period("mon_sun")
 def overtime_with_jobs(spark: SparkSession, base_dir: str, machine="KOMORI", lo=LO, hi=HI) -> DataFrame:
     t = Tables(spark, base_dir)
     overtime = P.overtime_by_machine(_days(t, lo, hi), machine)
@@ -100,6 +111,7 @@ def overtime_with_jobs(spark: SparkSession, base_dir: str, machine="KOMORI", lo=
     return P.overtime_with_jobs(overtime, jobs)
 
 
+@named_period("mon_sun")
 def machine_idle(
     spark: SparkSession, base_dir: str, lo=LO, hi=HI, presses: Sequence[str] = config.PRESS_KEYS
 ) -> DataFrame:
