@@ -25,10 +25,15 @@ from presswork.sources import pages as PG
 from presswork.streaming.store import VersionedTable, stream_source
 
 
-def page_stream(spark: SparkSession, path: str, page_schema: T.StructType, source_format: str = "parquet") -> DataFrame:
-    """A stream of landed pages, one row per page, with ``file_name``."""
+def page_stream(
+    spark: SparkSession, path: str, page_schema: T.StructType, source_format: str = "parquet", max_files: int = 1000
+) -> DataFrame:
+    """A stream of landed pages, one row per page, with ``file_name``.
+
+    JSON landing areas are read at most ``max_files`` new files per micro-batch.
+    """
     if source_format == "json":
-        return PG.landed_pages_stream(spark, path, page_schema)
+        return PG.landed_pages_stream(spark, path, page_schema, max_files)
     return spark.readStream.schema(page_schema).parquet(stream_source(spark, path, page_schema))
 
 
@@ -105,6 +110,7 @@ def sync_attendance(
     attendance: DataFrame,
     out_root: str,
     source_format: str = "parquet",
+    max_files: int = 1000,
 ) -> tuple[DataFrame, SyncReport]:
     """Merge every landed attendance page into attendance; returns the table and counts.
 
@@ -122,7 +128,7 @@ def sync_attendance(
             merge_attendance_batch(store, attendance, employees, pages, batch_id, f"{out_root}/rejected")
         )
 
-    stream = page_stream(spark, pages_path, schemas.ATTENDANCE_PAGES, source_format)
+    stream = page_stream(spark, pages_path, schemas.ATTENDANCE_PAGES, source_format, max_files)
     run_available(stream, process, f"{out_root}/_checkpoints/attendance")
     return store.current(attendance), report
 

@@ -291,3 +291,16 @@ def test_json_export_keeps_null_fields_and_replaces_on_rerun(spark, tmp_path):
     export_report(spark.createDataFrame([("ryobi 2", None)], "machine string, crew_hours double"), out, "json")
     docs = [json.loads(line) for f in glob.glob(f"{out}/*.json") for line in open(f) if line.strip()]
     assert docs == [{"machine": "ryobi 2", "crew_hours": None}]
+
+
+def test_many_small_batches_equal_one_merge(spark, tmp_path):
+    base = os.path.join(DATA_ROOT, "sf0.001")
+    t = Tables(spark, base)
+    landing = str(tmp_path / "landing")
+    pages = _land_json_pages(spark, base, landing)
+    streamed, report = SY.sync_attendance(
+        spark, landing, t.employees, t.attendance, str(tmp_path / "s"), "json", max_files=max(1, pages // 4)
+    )
+    assert len(report.batches) >= 4
+    conv = I.split_invalid_attendance(I.normalize_attendance(PG.attendance_records(t.attendance_pages), t.employees))
+    assert _rows(streamed) == _rows(M.upsert_attendance(t.attendance, conv.where("valid")))
