@@ -304,3 +304,15 @@ def test_many_small_batches_equal_one_merge(spark, tmp_path):
     assert len(report.batches) >= 4
     conv = I.split_invalid_attendance(I.normalize_attendance(PG.attendance_records(t.attendance_pages), t.employees))
     assert _rows(streamed) == _rows(M.upsert_attendance(t.attendance, conv.where("valid")))
+
+
+def test_stream_stats_take_later_corrections_across_batches(spark, tmp_path):
+    from presswork.streaming import stats as STS
+
+    base = os.path.join(DATA_ROOT, "sf0.001")
+    t = Tables(spark, base)
+    landing = str(tmp_path / "landing")
+    pages = _land_json_pages(spark, base, landing)
+    split = STS.attendance_stream_stats(spark, landing, t.employees, str(tmp_path / "a"), "json", max(1, pages // 5))
+    whole = STS.attendance_stream_stats(spark, t.path("attendance_pages"), t.employees, str(tmp_path / "b"))
+    assert _rows(split) == _rows(whole)
