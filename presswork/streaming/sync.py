@@ -174,6 +174,7 @@ def sync_employees(
     employees: DataFrame,
     out_root: str,
     source_format: str = "parquet",
+    max_files: int = 1000,
 ) -> tuple[DataFrame, SyncReport]:
     """Apply every new sweep of employee pages to the employees table.
 
@@ -190,7 +191,7 @@ def sync_employees(
         store.write(M.upsert_employees(current, flat), batch_id)
         report.batches.append({"records": flat.count()})
 
-    stream = page_stream(spark, pages_path, schemas.EMPLOYEE_PAGES, source_format)
+    stream = page_stream(spark, pages_path, schemas.EMPLOYEE_PAGES, source_format, max_files)
     run_available(stream, process, f"{out_root}/_checkpoints/employees")
     return store.current(employees), report
 
@@ -212,6 +213,7 @@ def sync_leave_requests(
     table: DataFrame,
     out_root: str,
     source_format: str = "parquet",
+    max_files: int = 1000,
 ) -> tuple[DataFrame, SyncReport]:
     """Upsert every landed leave request (one row per leave type) by its stable key.
 
@@ -233,7 +235,7 @@ def sync_leave_requests(
         failed = records.where(F.col("employeeIdentifier").isNull()).count()
         report.batches.append({"rows_written": c["written"], "failed_records": failed})
 
-    stream = page_stream(spark, pages_path, schemas.LEAVE_REQUEST_PAGES, source_format)
+    stream = page_stream(spark, pages_path, schemas.LEAVE_REQUEST_PAGES, source_format, max_files)
     run_available(stream, process, f"{out_root}/_checkpoints/leave_requests")
     return store.current(table), report
 
@@ -244,6 +246,7 @@ def sync_leave_balances(
     table: DataFrame,
     out_root: str,
     source_format: str = "parquet",
+    max_files: int = 1000,
 ) -> tuple[DataFrame, SyncReport]:
     """Replace each fed employee's balances with the list of their latest record."""
     store = leave_balances_store(spark, out_root)
@@ -257,7 +260,7 @@ def sync_leave_balances(
         failed = records.where(F.col("employeeIdentifier").isNull()).count()
         report.batches.append({"rows_written": c["balance_rows"], "failed_records": failed})
 
-    stream = page_stream(spark, pages_path, schemas.LEAVE_BALANCE_PAGES, source_format)
+    stream = page_stream(spark, pages_path, schemas.LEAVE_BALANCE_PAGES, source_format, max_files)
     run_available(stream, process, f"{out_root}/_checkpoints/leave_balances")
     return store.current(table), report
 

@@ -219,12 +219,12 @@ def test_hr_run_twice_changes_nothing_the_second_time(spark, tmp_path):
     assert {k: r.rows for k, r in second.items()} == {k: r.rows for k, r in first.items()}
 
 
-def _land_json_pages(spark, base, folder):
-    """Write each attendance page of the small folder as its own JSON document."""
+def _land_json_pages(spark, base, folder, table="attendance_pages"):
+    """Write each page of a page table of the small folder as its own JSON document."""
     import json
 
     os.makedirs(folder)
-    pages = Tables(spark, base).attendance_pages.orderBy("file_name").collect()
+    pages = getattr(Tables(spark, base), table).orderBy("file_name").collect()
     for i, page in enumerate(pages):
         doc = page.asDict(recursive=True)
         doc.pop("file_name")
@@ -316,3 +316,23 @@ def test_stream_stats_take_later_corrections_across_batches(spark, tmp_path):
     split = STS.attendance_stream_stats(spark, landing, t.employees, str(tmp_path / "a"), "json", max(1, pages // 5))
     whole = STS.attendance_stream_stats(spark, t.path("attendance_pages"), t.employees, str(tmp_path / "b"))
     assert _rows(split) == _rows(whole)
+
+
+def test_employee_and_leave_syncs_split_into_batches_equal_one_merge(spark, tmp_path):
+    import inspect
+
+    base = os.path.join(DATA_ROOT, "sf0.01")
+    t = Tables(spark, base)
+    cases = [
+        (SY.sync_employees, "employee_pages", t.employees),
+        (SY.sync_leave_requests, "leave_request_pages", t.leave_requests),
+        (SY.sync_leave_balances, "leave_balance_pages", t.leave_balances),
+    ]
+    for job, table, stored in cases:
+        landing = str(tmp_path / table)
+        pages = _land_json_pages(spark, base, landing, table)
+        assert "source_format" in inspect.signature(job).parameters
+        split, report = job(spark, landing, stored, str(tmp_path / f"{table}-split"), "json", max(1, pages // 3))
+        whole, _ = job(spark, t.path(table), stored, str(tmp_path / f"{table}-whole"))
+        assert len(report.batches) >= 3, table
+        assert _rows(split) == _rows(whole), table
