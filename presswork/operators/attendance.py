@@ -270,22 +270,43 @@ def absence_streaks(days: DataFrame, min_len: int = 3) -> DataFrame:
     return streaks.where(F.col("days") >= min_len).select("employee_id", "name", "streak_start", "streak_end", "days")
 
 
-def unexplained_absences(days: DataFrame, leave_requests: DataFrame) -> DataFrame:
+def approved_leave_days(
+    leave_requests: DataFrame, lo: dt.date | str | None = None, hi: dt.date | str | None = None
+) -> DataFrame:
+    """Distinct (employee, day) pairs covered by an approved leave request, optionally within lo..hi.
+
+    Each request is expanded to its days (clipped to the range), so covering a
+    day becomes an equality on (employee, day) instead of a range test
+    against every request of the employee. NULL or reversed bounds cover
+    nothing.
+    """
+    ok = leave_requests.where(
+        (C.norm("status") == F.lit("approved")) & F.col("from_date").isNotNull() & F.col("to_date").isNotNull()
+    )
+    start, stop = F.col("from_date"), F.col("to_date")
+    if lo is not None:
+        start = F.greatest(start, F.lit(date_range(lo, hi)[0]))
+    if hi is not None:
+        stop = F.least(stop, F.lit(date_range(lo, hi)[1]))
+    clipped = ok.select(F.col("employee_identifier").alias("employee_id"), start.alias("s"), stop.alias("e")).where(
+        F.col("s") <= F.col("e")
+    )
+    return clipped.select("employee_id", F.explode(F.sequence("s", "e")).alias("attendance_date")).distinct()
+
+
+def unexplained_absences(
+    days: DataFrame, leave_requests: DataFrame, lo: dt.date | str | None = None, hi: dt.date | str | None = None
+) -> DataFrame:
     """Absent days not covered by an approved leave request of that employee.
 
-    An anti-join on the employee id with the date-range test as its residual
-    condition; NULL bounds never cover.
+    An anti-join on (employee, day) against the approved leave days; ``lo``
+    and ``hi`` (the range of ``days``) bound how far requests are expanded.
     """
-    approved = leave_requests.where(C.norm("status") == F.lit("approved")).select(
-        F.col("employee_identifier").alias("lr_employee"), "from_date", "to_date"
-    ).where(F.col("from_date").isNotNull() & F.col("to_date").isNotNull())
     absent = days.where("absent").select("employee_id", "name", "division", "attendance_date")
-    cond = (
-        (F.col("employee_id") == F.col("lr_employee"))
-        & (F.col("from_date") <= F.col("attendance_date"))
-        & (F.col("attendance_date") <= F.col("to_date"))
+    covered = approved_leave_days(leave_requests, lo, hi)
+    return absent.join(covered, ["employee_id", "attendance_date"], "left_anti").select(
+        "employee_id", "name", "division", "attendance_date"
     )
-    return absent.join(approved, cond, "left_anti")
 
 
 def orphan_attendance(employees: DataFrame, attendance: DataFrame) -> DataFrame:

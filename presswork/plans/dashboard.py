@@ -98,7 +98,7 @@ def absence_streaks(spark: SparkSession, base_dir: str, min_len: int = 3) -> Dat
 @named_period("sun_sat")
 def unexplained_absences(spark: SparkSession, base_dir: str, lo=RANK_LO, hi=RANK_HI) -> DataFrame:
     t, days = _days(spark, base_dir, lo, hi)
-    return A.unexplained_absences(days, t.leave_requests)
+    return A.unexplained_absences(days, t.leave_requests, lo, hi)
 
 
 def orphan_attendance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -292,3 +292,20 @@ def test_documented_examples_for_roster_jobs_and_weekday_totals(spark):
               (("2024-03-04", "20.5"), ("2024-03-11", "25"), ("2024-03-05", "38.2"), ("2024-03-13", "42.8"))]
     totals = {r.weekday: r.total_overtime for r in O.overtime_by_weekday(_days(spark, emps, weekly)).collect()}
     assert (totals["Monday"], totals["Tuesday"], totals["Wednesday"], totals["Sunday"]) == (45.5, 38.2, 42.8, 0.0)
+
+
+def test_leave_covers_absences_inclusively_and_only_when_approved(spark):
+    emps = [employee(1, "a")]
+    rows = [day("a", f"2024-01-0{i}") for i in range(1, 7)]
+    leave = spark.createDataFrame(
+        [
+            ("k1", "a", "n", d("2024-01-02"), d("2024-01-03"), "Sick", 2.0, None, " approved "),
+            ("k2", "a", "n", d("2024-01-05"), d("2024-01-05"), "Sick", 1.0, None, "Pending"),
+            ("k3", "a", "n", d("2024-01-06"), None, "Sick", 1.0, None, "Approved"),
+            ("k4", "a", "n", d("2024-01-04"), d("2024-01-01"), "Sick", 1.0, None, "Approved"),
+        ],
+        "id string, employee_identifier string, employee_number string, from_date date, to_date date, "
+        "leave_type_name string, leave_days double, reason string, status string",
+    )
+    got = A.unexplained_absences(_days(spark, emps, rows), leave, "2024-01-01", "2024-01-06").collect()
+    assert sorted(r.attendance_date.day for r in got) == [1, 4, 5, 6]
