@@ -12,10 +12,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswork import schemas
 from presswork.operators import employees as E
 from presswork.operators import ingest as I
 from presswork.operators import merge as M
 from presswork.sources import pages as PG
+from presswork.session import new_run_dir
 from presswork.sources.tables import Tables
 
 
@@ -123,9 +125,16 @@ def match_name_variants(spark: SparkSession, base_dir: str, variants: Iterable[I
     return E.match_name_variants(t.employees, PG.employee_records(t.employee_pages), variants)
 
 
-def apply_employee_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+def apply_employee_requests(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Apply the admin request log to the employees table and write the new table.
+
+    The result goes to ``<out_root>/employees`` (a fresh run folder by
+    default) and is returned read back; attendance is not touched.
+    """
     t = Tables(spark, base_dir)
-    return M.apply_employee_requests(t.employees, t.employee_requests)
+    out = f"{out_root or new_run_dir(spark, 'apply_employee_requests')}/employees"
+    M.apply_employee_requests(t.employees, t.employee_requests).write.mode("overwrite").parquet(out)
+    return spark.read.schema(schemas.EMPLOYEES).parquet(out)
 
 
 # --- merge previews ------------------------------------------------------------------------

@@ -336,3 +336,21 @@ def test_employee_and_leave_syncs_split_into_batches_equal_one_merge(spark, tmp_
         whole, _ = job(spark, t.path(table), stored, str(tmp_path / f"{table}-whole"))
         assert len(report.batches) >= 3, table
         assert _rows(split) == _rows(whole), table
+
+
+def test_pass_runtime_stream_resumes_without_double_counting(spark, tmp_path):
+    from presswork.plans import sync as PS
+
+    base = os.path.join(DATA_ROOT, "sf0.001")
+    out = str(tmp_path / "runtime")
+    first = _rows(PS.machine_daily_runtime(spark, base, out))
+    assert _rows(PS.machine_daily_runtime(spark, base, out)) == first
+
+
+def test_admin_requests_write_the_employees_table(spark, tmp_path):
+    from presswork.plans import ingest as PI
+
+    base = os.path.join(DATA_ROOT, "sf0.01")
+    out = str(tmp_path / "admin")
+    got = PI.apply_employee_requests(spark, base, out)
+    assert _rows(spark.read.parquet(f"{out}/employees")) == _rows(got)
