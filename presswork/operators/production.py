@@ -113,7 +113,9 @@ def pass_times(
         _term("pass_start", "pass_stop").alias("pass_one"),
         (_term("wash_start", "wash_end") + _term("post_wash_start", "post_wash_end")).alias("wash_one"),
     )
-    j = sel.join(pause_totals(pauses), "cid", "left")
+    # Only pauses of the selected passes are totalled and shuffled.
+    relevant = pauses.join(sel.select("cid"), "cid", "left_semi")
+    j = sel.join(pause_totals(relevant), "cid", "left")
     times = F.lit(1) if count_pass_once else F.coalesce(F.col("pauses"), F.lit(1))
     empty = F.array().cast("array<string>")
     return j.select(
