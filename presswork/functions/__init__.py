@@ -1,0 +1 @@
+"""Reporting periods, shared column expressions and ``DataFrame.transform`` steps."""

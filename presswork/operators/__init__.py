@@ -1,0 +1 @@
+"""``DataFrame -> DataFrame`` operators, independent of where the tables are stored."""
