@@ -18,6 +18,7 @@ from presswork.operators import ingest as I
 from presswork.operators import merge as M
 from presswork.sources import pages as PG
 from presswork.session import new_run_dir
+from presswork.sources.export import write_replacing
 from presswork.sources.tables import Tables
 
 
@@ -133,7 +134,7 @@ def apply_employee_requests(spark: SparkSession, base_dir: str, out_root: str |
     """
     t = Tables(spark, base_dir)
     out = f"{out_root or new_run_dir(spark, 'apply_employee_requests')}/employees"
-    M.apply_employee_requests(t.employees, t.employee_requests).write.mode("overwrite").parquet(out)
+    write_replacing(M.apply_employee_requests(t.employees, t.employee_requests), out)
     return spark.read.schema(schemas.EMPLOYEES).parquet(out)
 
 

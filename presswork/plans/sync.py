@@ -23,7 +23,7 @@ from presswork.plans import ingest as G
 from presswork.plans import production as P
 from presswork.session import new_run_dir
 from presswork.sources import pages as PG
-from presswork.sources.export import export_report
+from presswork.sources.export import export_report, write_replacing
 from presswork.sources.tables import Tables
 from presswork.streaming import stats as ST
 from presswork.streaming import sync as SY
@@ -154,14 +154,14 @@ def apply_late_corrections(spark: SparkSession, base_dir: str, as_of="2024-03-31
         I.normalize_attendance(PG.attendance_records(t.attendance_pages), t.employees)
     )
     plan = G.late_correction_plan(t.attendance, t.employees, converted, as_of)
-    plan.drop("window_start", "window_end", "reason", "valid").write.mode("overwrite").parquet(f"{out}/records")
+    write_replacing(plan.drop("window_start", "window_end", "reason", "valid"), f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
     store = VersionedTable(spark, f"{out}/attendance", schemas.ATTENDANCE, "attendance_date")
     applied = records.where("applied")
     touched = applied.select("attendance_date").distinct()
     rows = t.attendance.where(in_values("attendance_date", [r["attendance_date"] for r in touched.collect()]))
     store.write(M.upsert_attendance(rows, applied), 0, touched)
-    records.where(~F.col("applied")).write.mode("overwrite").parquet(f"{out}/out_of_range")
+    write_replacing(records.where(~F.col("applied")), f"{out}/out_of_range")
     return records.select("id", "employee_id", "attendance_date", "file_name", "applied")
 
 
@@ -201,7 +201,7 @@ def dashboard_snapshot(
     t = Tables(spark, base_dir)
     lo30, hi30 = period_bounds("last 30 days", day)
     wlo, whi = period_bounds("this week", day, "mon_sun")
-    A.employee_days(t.employees, t.attendance, lo30, hi30).write.mode("overwrite").parquet(f"{out}/_employee_days")
+    write_replacing(A.employee_days(t.employees, t.attendance, lo30, hi30), f"{out}/_employee_days")
     month = spark.read.parquet(f"{out}/_employee_days")
     today = month.where((F.col("attendance_date") == F.lit(hi30)) & C.matches_any("floor", floor))
     frames = {
@@ -226,7 +226,7 @@ def dashboard_snapshot(
     def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
         name, df = item
         path = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        write_replacing(df, path)
         return name, path, spark.read.parquet(path).count()
 
     # Reports are independent jobs; submitting them together lets the scheduler fill the cluster.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork import schemas
+from presswork.sources.export import write_replacing
 from presswork.sources.tables import read_table, table_path
 
 PARTITIONED = {"attendance": "attendance_date", "passes": "pass_date"}
@@ -34,9 +35,6 @@ def write_layout(spark: SparkSession, src_dir: str, dst_dir: str, tables=tuple(s
     written = []
     for name in tables:
         df, col = laid_out(name, read_table(spark, src_dir, name))
-        writer = df.write.mode("overwrite")
-        if col is not None:
-            writer = writer.partitionBy(col)
-        writer.parquet(table_path(dst_dir, name))
+        write_replacing(df, table_path(dst_dir, name), partition_by=col)
         written.append(name)
     return written

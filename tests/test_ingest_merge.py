@@ -354,3 +354,16 @@ def test_admin_requests_write_the_employees_table(spark, tmp_path):
     out = str(tmp_path / "admin")
     got = PI.apply_employee_requests(spark, base, out)
     assert _rows(spark.read.parquet(f"{out}/employees")) == _rows(got)
+
+
+def test_exports_never_replace_a_folder_they_did_not_write(spark, tmp_path):
+    import pytest
+
+    from presswork.sources.export import export_report
+
+    foreign = tmp_path / "someone-elses"
+    foreign.mkdir()
+    (foreign / "notes.txt").write_text("kept")  # made up for the test: a file the library did not write
+    with pytest.raises(FileExistsError):
+        export_report(spark.createDataFrame([("komori",)], "machine string"), str(foreign), "json")
+    assert (foreign / "notes.txt").read_text() == "kept"
