@@ -442,3 +442,14 @@ def shift_pattern_changes(days: DataFrame) -> DataFrame:
         "employee_id", "name", "previous_date", "previous_start_time",
         F.col("attendance_date").alias("changed_on"), F.col("start_time").alias("new_start_time"),
     )
+
+
+def leave_liability(leave_balances: DataFrame) -> DataFrame:
+    """Per leave type: total available balance, employees holding it and employees below zero."""
+    return leave_balances.groupBy("leave_type_name").agg(
+        F.sum("available_balance").alias("total_balance"),
+        F.count_distinct("employee_identifier").alias("employees"),
+        F.count_distinct(F.when(F.col("available_balance") < 0, F.col("employee_identifier"))).alias(
+            "negative_employees"
+        ),
+    )

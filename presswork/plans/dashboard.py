@@ -351,3 +351,15 @@ s AS (SELECT *, lag(attendance_date) OVER (PARTITION BY employee_id ORDER BY att
 SELECT employee_id, name, previous_date, previous_start_time, attendance_date AS changed_on, start_time AS new_start_time
 FROM s WHERE previous_start_time IS NOT NULL AND start_time <> previous_start_time
 """
+
+
+def leave_liability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leave balances per leave type: total, holders and holders below zero."""
+    return A.leave_liability(Tables(spark, base_dir).leave_balances)
+
+
+LEAVE_LIABILITY_SQL = """
+SELECT leave_type_name, sum(available_balance) AS total_balance, count(DISTINCT employee_identifier) AS employees,
+       count(DISTINCT employee_identifier) FILTER (WHERE available_balance < 0) AS negative_employees
+FROM leave_balances GROUP BY leave_type_name
+"""

@@ -57,6 +57,7 @@ CASES = [
     (D.shift_pattern_changes, D.SHIFT_PATTERN_CHANGES_SQL),
     (P.job_turnaround, P.JOB_TURNAROUND_SQL),
     (G.employee_data_quality, G.EMPLOYEE_DATA_QUALITY_SQL),
+    (D.leave_liability, D.LEAVE_LIABILITY_SQL),
 ]
 
 
