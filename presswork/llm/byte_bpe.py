@@ -146,11 +146,11 @@ def encode_texts(
     content of a rank file. NULL and empty texts have no tokens; repeated rows
     stay, and other columns are passed through. Texts over ``chunk_chars``
     characters are encoded once each, whatever the number of rows that hold them.
+    If another column is called ``out``, the new one gets an underscore in front.
     """
     if not 0 < overlap < chunk_chars:
         raise ValueError("overlap must be above 0 and below chunk_chars")
-    if out.lower() in {c.lower() for c in docs.columns if c != text}:
-        raise ValueError(f"the table already has a column {out}")
+    out = fresh(out, docs.drop(text))
     is_long = F.coalesce(F.char_length(col(text)) > chunk_chars, F.lit(False))
     digest, length = fresh("_digest", docs), fresh("_long", docs)
     short = _encode(docs.filter(~is_long), text, ranks, out)

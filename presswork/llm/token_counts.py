@@ -106,10 +106,10 @@ def count_tokens(docs: DataFrame, model: bytes, cache_path: str, text: str = "te
     of stored counts that grows with every run. Content is compared as it
     stands, except that a NULL text counts as an empty one: any other
     normalisation could change a count. Repeated rows stay, and other columns
-    are passed through. Two runs that store the same count do no harm.
+    are passed through; if one is called ``out``, the new one gets an underscore
+    in front. Two runs that store the same count do no harm.
     """
-    if out.lower() in {c.lower() for c in docs.columns if c != text}:
-        raise ValueError(f"the table already has a column {out}")
+    out = fresh(out, docs.drop(text))
     spark = docs.sparkSession
     tokenizer = hashlib.sha256(model).hexdigest()
     digest = fresh("_digest", docs)
