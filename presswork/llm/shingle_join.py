@@ -6,8 +6,8 @@ joined. Sizes, places and how the rest of each set is spread rule out more
 pairs before whole sets are compared, once per pair.
 
 Only classes of linked documents are asked for. So equal sets are joined as
-one, each set is first compared with a single partner, and the remaining pairs
-are compared only if their documents are not in one class by then. A group of
+one, each set is first compared with a few partners, and the remaining pairs are
+compared only if their documents are not in one class by then. A group of
 thousands of near copies costs a few comparisons per document, and no link
 between classes is lost.
 """
@@ -34,6 +34,9 @@ FREQUENCY_BITS = 20
 #: A set's shingles are counted in this many ranges of the hash, for the filter on the rest of the sets.
 RANGES = 16
 
+#: How often every entry of a shingle is compared with a single other one before all remaining pairs are.
+STAR_ROUNDS = 3
+
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each text the sorted distinct hashes of its ``width``-word shingles; all words as one if there are fewer."""
@@ -191,6 +194,33 @@ def _possible(x: str, y: str, percent: int) -> Column:
     )
 
 
+def _star_pairs(placed: DataFrame, step: int, percent: int) -> DataFrame:
+    """Pair every entry with one entry of the same shingle that is in another class, picked anew in each step."""
+    entry = F.struct("digest", "n", "place", "spread", "component")
+    centre = placed.groupBy("shingle").agg(F.min_by(entry, F.xxhash64("digest", F.lit(step))).alias("y"))
+    return _as_pairs(placed.select("shingle", entry.alias("x")).join(centre, "shingle").filter("x.component <> y.component"), percent)
+
+
+def _open_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """All pairs of entries of one shingle that are still in different classes.
+
+    Classes are paired first, so entries of one class never meet.
+    """
+    groups = placed.select("shingle", "component").distinct()
+    apart = (
+        groups.alias("g")
+        .join(groups.alias("h"), (F.col("g.shingle") == F.col("h.shingle")) & (F.col("g.component") < F.col("h.component")))
+        .select("g.shingle", F.col("g.component").alias("of_x"), F.col("h.component").alias("of_y"))
+    )
+    entry = lambda name: placed.select("shingle", F.col("component").alias(f"of_{name}"), F.struct("digest", "n", "place", "spread").alias(name))
+    return _as_pairs(apart.join(entry("x"), ["shingle", "of_x"]).join(entry("y"), ["shingle", "of_y"]), percent)
+
+
+def _as_pairs(met: DataFrame, percent: int) -> DataFrame:
+    pair = F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b")
+    return met.filter(_possible("x", "y", percent)).select(*pair).distinct()
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Put documents whose shingle sets have a Jaccard similarity of at least ``percent`` in one class.
 
@@ -208,38 +238,20 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         F.any_value("n_shingles").alias("n"), F.any_value("prefix").alias("prefix"), F.any_value("spread").alias("spread")
     )
     entries = nodes.select("digest", "n", "spread", F.posexplode("prefix").alias("place", "shingle"))
-    shared = (
-        entries.groupBy("shingle").agg(F.min("digest").alias("first"), F.max("digest").alias("last")).filter("first < last").select("shingle", "first")
-    )
-    entries.select("digest", "n", "place", "shingle").join(shared, "shingle").write.parquet(f"{run}/shared")
+    shared = entries.groupBy("shingle").agg(F.min("digest").alias("x"), F.max("digest").alias("y")).filter("x < y").select("shingle")
+    entries.join(shared, "shingle").write.parquet(f"{run}/shared")
     shared = spark.read.parquet(f"{run}/shared")
-    wanted = shared.select("digest").distinct()
-    read_sets(docs, wanted, width).write.parquet(f"{run}/sets")
+    read_sets(docs, shared.select("digest").distinct(), width).write.parquet(f"{run}/sets")
     sets = spark.read.parquet(f"{run}/sets")
 
-    star = shared.filter("digest <> first").groupBy(F.col("digest").alias("a")).agg(F.min("first").alias("b"))
-    verify(star, sets, percent).write.parquet(f"{run}/links/step=1")
-    links = spark.read.parquet(f"{run}/links/step=1")
-    classes = connected_components(links)
-    placed = shared.join(classes.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
-        "component", F.coalesce("component", "digest")
-    )
-    groups = placed.select("shingle", "component").distinct()
-    open_groups = (
-        groups.alias("x")
-        .join(groups.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")))
-        .select("x.shingle", F.col("x.component").alias("of_x"), F.col("y.component").alias("of_y"))
-    )
-    placed = placed.join(nodes.select("digest", "spread"), "digest").drop("first")
-    rest = (
-        open_groups.join(placed.select(F.struct("*").alias("x")), (F.col("shingle") == F.col("x.shingle")) & (F.col("of_x") == F.col("x.component")))
-        .join(placed.select(F.struct("*").alias("y")), (F.col("shingle") == F.col("y.shingle")) & (F.col("of_y") == F.col("y.component")))
-        .filter(_possible("x", "y", percent))
-        .select(F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b"))
-        .distinct()
-    )
-    verify(rest, sets, percent).write.parquet(f"{run}/links/step=2")
-    classes = connected_components(links.union(spark.read.parquet(f"{run}/links/step=2")))
+    classes = spark.createDataFrame([], "node long, component long")
+    for step in range(STAR_ROUNDS + 1):
+        placed = shared.join(classes.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
+            "component", F.coalesce("component", "digest")
+        )
+        pairs = _star_pairs(placed, step, percent) if step < STAR_ROUNDS else _open_pairs(placed, percent)
+        verify(pairs, sets, percent).write.parquet(f"{run}/links/step={step}")
+        classes = connected_components(spark.read.parquet(f"{run}/links").select("a", "b"))
     members = found.join(classes.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
         "component", F.coalesce("component", "digest")
     )
