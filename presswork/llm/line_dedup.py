@@ -9,7 +9,7 @@ last half with another line can be near to one, so only those emit variants.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswork.llm.frames import col, fresh
@@ -20,8 +20,8 @@ BROADCAST_ROWS = 1_000_000
 
 
 def _plain(line: Column) -> Column:
-    """The line with single spaces between its words."""
-    return F.trim(F.regexp_replace(line, r"[\x09-\x0D ]+", " "))
+    """The line with single spaces between its words. Most lines have that form already."""
+    return F.trim(F.when(line.rlike(r"[\x09-\x0D]|  "), F.regexp_replace(line, r"[\x09-\x0D ]+", " ")).otherwise(line))
 
 
 def _half_keys(plain: Column, words: Column) -> Column:
@@ -47,9 +47,8 @@ def _lines(docs: DataFrame, text: str, min_words: int) -> DataFrame:
     return (
         docs.select(
             F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(col(text)).alias("tie")).alias("doc"),
-            F.posexplode(F.split(col(text), "\n")).alias("no", "line"),
+            F.posexplode(F.transform(F.split(col(text), "\n"), _plain)).alias("no", "plain"),
         )
-        .select("doc", "no", _plain(F.col("line")).alias("plain"))
         .withColumn("words", F.char_length(plain) - F.char_length(F.replace(plain, F.lit(" "), F.lit(""))) + 1)
         .filter((F.col("words") >= min_words) & (plain != ""))
         .select("doc", "no", F.unhex(F.md5(plain)).alias("line"), "plain", "words")
@@ -57,12 +56,19 @@ def _lines(docs: DataFrame, text: str, min_words: int) -> DataFrame:
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
-    """Lines (``line``, ``first`` place, ``plain``) with an earlier one a word away: ``line`` and ``earlier``."""
-    lines = lines.withColumn("words", F.split("plain", " "))
-    cut = lines.select(
-        "line", "first", F.posexplode(F.transform(F.sequence(F.lit(0), F.size("words") - 1), lambda p: F.xxhash64(_without(F.col("words"), p)))).alias("place", "variant")
-    )
-    whole = lines.select(F.xxhash64("plain").alias("variant"), F.col("line").alias("other"), F.col("first").alias("other_first"))
+    """The lines (of ``line``, ``first`` place, ``plain``) that have an earlier one a word away.
+
+    A line's hash combines the hashes of its words and their places by XOR. To
+    leave a word out, those after it move back by one place, so the hashes of
+    all variants of a line come from running combinations over its words.
+    """
+    words = lines.select("line", "first", F.posexplode(F.split("plain", " ")).alias("place", "word"))
+    line = Window.partitionBy("line").orderBy("place")
+    here, back = F.xxhash64("place", "word"), F.xxhash64(F.col("place") - 1, "word")
+    earlier = F.coalesce(F.bit_xor(here).over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    later = F.bit_xor(back).over(Window.partitionBy("line")).bitwiseXOR(F.bit_xor(back).over(line.rowsBetween(Window.unboundedPreceding, 0)))
+    cut = words.select("line", "first", "place", earlier.bitwiseXOR(later).alias("variant"))
+    whole = words.groupBy(F.col("line").alias("other")).agg(F.bit_xor(here).alias("variant"), F.any_value("first").alias("other_first"))
     start = F.struct("first", "line")
     replaced = (
         cut.join(cut.groupBy("variant", "place").agg(F.min(start).alias("o"), F.count("*").alias("n")).filter("n > 1").drop("n"), ["variant", "place"])
@@ -77,7 +83,7 @@ def near_lines(lines: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("first", F.col("line").alias("earlier"), "place")).alias("o"))
         .select("line", "o.place", "o.earlier", F.lit("earlier").alias("cut"))
     )
-    words = lines.select("line", "words")
+    words = lines.select("line", F.split("plain", " ").alias("words"))
     a, b = F.col("a.words"), F.col("b.words")
     place = F.col("place")
     same = (
@@ -110,7 +116,8 @@ def find_repeats(docs: DataFrame, text: str = "text", min_words: int = 8) -> Dat
     places = spark.read.parquet(f"{run}/places")
     first = places.groupBy("line").agg(F.min(F.struct("doc", "no")).alias("first"), F.count("*").alias("n"))
     halves = places.select("line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("x"), F.max("line").alias("y")).filter("x < y").select("half")
+    tag = F.xxhash64("line")
+    shared = halves.groupBy("half").agg(F.min(tag).alias("x"), F.max(tag).alias("y")).filter("x < y").select("half")
     halves.join(shared, "half").select("line").distinct().join(first.drop("n"), "line").write.parquet(f"{run}/candidates")
     candidates = spark.read.parquet(f"{run}/candidates")
     chosen = candidates.select("line", F.col("first.doc").alias("doc"), F.col("first.no").alias("no"))
