@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from presswork.llm.frames import col, fresh
 from presswork.session import new_run_dir
 
-#: A set of line digests (16 bytes each) is broadcast up to this many rows and joined by shuffling beyond.
+#: A set of line hashes (8 bytes each) is broadcast up to this many rows and joined by shuffling beyond.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -62,20 +62,24 @@ def near_lines(lines: DataFrame) -> DataFrame:
     leave a word out, those after it move back by one place, so the hashes of
     all variants of a line come from running combinations over its words.
     """
-    words = lines.select("line", "first", F.posexplode(F.split("plain", " ")).alias("place", "word"))
+    words = lines.repartition("line").select("line", F.posexplode(F.split("plain", " ")).alias("place", "word"))
     line = Window.partitionBy("line").orderBy("place")
     here, back = F.xxhash64("place", "word"), F.xxhash64(F.col("place") - 1, "word")
     earlier = F.coalesce(F.bit_xor(here).over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     later = F.bit_xor(back).over(Window.partitionBy("line")).bitwiseXOR(F.bit_xor(back).over(line.rowsBetween(Window.unboundedPreceding, 0)))
-    cut = words.select("line", "first", "place", earlier.bitwiseXOR(later).alias("variant"))
-    whole = words.groupBy(F.col("line").alias("other")).agg(F.bit_xor(here).alias("variant"), F.any_value("first").alias("other_first"))
-    start = F.struct("first", "line")
+    cut = words.select("line", "place", earlier.bitwiseXOR(later).alias("variant"))
+    whole = words.groupBy(F.col("line").alias("other")).agg(F.bit_xor(here).alias("variant"))
+    first = lines.select("line", "first")
+    other_first = first.toDF("other", "other_first")
+    shared = cut.groupBy("variant", "place").agg(F.min("line").alias("x"), F.max("line").alias("y")).filter("x < y")
+    met = cut.join(shared.drop("x", "y"), ["variant", "place"]).join(first, "line")
+    start = F.min(F.struct("first", "line")).alias("o")
     replaced = (
-        cut.join(cut.groupBy("variant", "place").agg(F.min(start).alias("o"), F.count("*").alias("n")).filter("n > 1").drop("n"), ["variant", "place"])
+        met.join(met.groupBy("variant", "place").agg(start), ["variant", "place"])
         .filter("o.first < first")
         .select("line", "place", F.col("o.line").alias("earlier"), F.lit("both").alias("cut"))
     )
-    longer = cut.join(whole, "variant").filter("line <> other")
+    longer = cut.join(whole, "variant").filter("line <> other").join(first, "line").join(other_first, "other")
     inserted = longer.filter("other_first < first").select("line", "place", F.col("other").alias("earlier"), F.lit("line").alias("cut"))
     deleted = (
         longer.filter("first < other_first")
@@ -115,19 +119,23 @@ def find_repeats(docs: DataFrame, text: str = "text", min_words: int = 8) -> Dat
     )
     places = spark.read.parquet(f"{run}/places")
     first = places.groupBy("line").agg(F.min(F.struct("doc", "no")).alias("first"), F.count("*").alias("n"))
-    halves = places.select("line", F.explode("halves").alias("half"))
     tag = F.xxhash64("line")
-    shared = halves.groupBy("half").agg(F.min(tag).alias("x"), F.max(tag).alias("y")).filter("x < y").select("half")
-    halves.join(shared, "half").select("line").distinct().join(first.drop("n"), "line").write.parquet(f"{run}/candidates")
+    halves = places.select(tag.alias("tag"), F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.min("tag").alias("x"), F.max("tag").alias("y")).filter("x < y").select("half")
+    halves.join(shared, "half").select("tag").distinct().write.parquet(f"{run}/candidates")
     candidates = spark.read.parquet(f"{run}/candidates")
-    chosen = candidates.select("line", F.col("first.doc").alias("doc"), F.col("first.no").alias("no"))
     if candidates.count() <= BROADCAST_ROWS:
-        chosen = F.broadcast(chosen)
-    _lines(docs, text, min_words).join(chosen.select("line", "no", "doc"), ["line", "no", "doc"], "left_semi").select("line", "plain").dropDuplicates(
-        ["line"]
-    ).join(candidates, "line").write.parquet(f"{run}/compared")
-    near = near_lines(spark.read.parquet(f"{run}/compared")).withColumn("near", F.lit(True))
-    gone = first.join(near, "line", "left").filter("n > 1 OR near").select("line", "first", "near")
+        candidates = F.broadcast(candidates)
+    (
+        _lines(docs, text, min_words)
+        .select(tag.alias("tag"), F.struct("doc", "no").alias("first"), "plain")
+        .join(candidates, "tag", "left_semi")
+        .groupBy(F.col("tag").alias("line"))
+        .agg(F.min("first").alias("first"), F.any_value("plain").alias("plain"))
+        .write.parquet(f"{run}/compared")
+    )
+    near = near_lines(spark.read.parquet(f"{run}/compared")).select(F.col("line").alias("tag"), F.lit(True).alias("near"))
+    gone = first.withColumn("tag", tag).join(near, "tag", "left").filter("n > 1 OR near").select("line", "first", "near")
     return (
         places.join(gone, "line")
         .filter(F.col("near").isNotNull() | (F.struct("doc", "no") != F.col("first")))
