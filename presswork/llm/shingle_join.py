@@ -35,7 +35,7 @@ FREQUENCY_BITS = 20
 RANGES = 16
 
 #: How often every entry of a shingle is compared with a single other one before all remaining pairs are.
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -183,20 +183,25 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _possible(x: str, y: str, percent: int) -> Column:
-    """Whether two entries of one shingle can belong to similar sets: by size, place and spread."""
+    """Whether two entries of one shingle can belong to similar sets, by the sets' sizes and the shingle's places."""
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
     need = F.ceil((n + m) * percent / (100 + percent))
-    apart = F.aggregate(F.zip_with(f"{x}.spread", f"{y}.spread", lambda a, b: F.abs(a - b)), F.lit(0), lambda s, d: s + d)
-    return (
-        (F.least(n, m) >= _least_overlap(F.greatest(n, m), percent))
-        & (F.least(n - F.col(f"{x}.place"), m - F.col(f"{y}.place")) >= need)
-        & (apart <= n + m - 2 * need)
+    return (F.least(n, m) >= _least_overlap(F.greatest(n, m), percent)) & (
+        F.least(n - F.col(f"{x}.place"), m - F.col(f"{y}.place")) >= need
     )
 
 
+def _alike_in_spread(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose shingles are spread too differently over the ranges of the hash."""
+    side = lambda name: nodes.select(F.col("digest").alias(name), F.struct("n", "spread").alias(f"of_{name}"))
+    apart = F.aggregate(F.zip_with("of_a.spread", "of_b.spread", lambda a, b: F.abs(a - b)), F.lit(0), lambda s, d: s + d)
+    both = F.col("of_a.n") + F.col("of_b.n")
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(apart <= both - 2 * F.ceil(both * percent / (100 + percent))).select("a", "b")
+
+
 def _star_pairs(placed: DataFrame, step: int, percent: int) -> DataFrame:
     """Pair every entry with one entry of the same shingle that is in another class, picked anew in each step."""
-    entry = F.struct("digest", "n", "place", "spread", "component")
+    entry = F.struct("digest", "n", "place", "component")
     centre = placed.groupBy("shingle").agg(F.min_by(entry, F.xxhash64("digest", F.lit(step))).alias("y"))
     return _as_pairs(placed.select("shingle", entry.alias("x")).join(centre, "shingle").filter("x.component <> y.component"), percent)
 
@@ -212,7 +217,7 @@ def _open_pairs(placed: DataFrame, percent: int) -> DataFrame:
         .join(groups.alias("h"), (F.col("g.shingle") == F.col("h.shingle")) & (F.col("g.component") < F.col("h.component")))
         .select("g.shingle", F.col("g.component").alias("of_x"), F.col("h.component").alias("of_y"))
     )
-    entry = lambda name: placed.select("shingle", F.col("component").alias(f"of_{name}"), F.struct("digest", "n", "place", "spread").alias(name))
+    entry = lambda name: placed.select("shingle", F.col("component").alias(f"of_{name}"), F.struct("digest", "n", "place").alias(name))
     return _as_pairs(apart.join(entry("x"), ["shingle", "of_x"]).join(entry("y"), ["shingle", "of_y"]), percent)
 
 
@@ -237,12 +242,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     nodes = found.filter("digest IS NOT NULL").groupBy("digest").agg(
         F.any_value("n_shingles").alias("n"), F.any_value("prefix").alias("prefix"), F.any_value("spread").alias("spread")
     )
-    entries = nodes.select("digest", "n", "spread", F.posexplode("prefix").alias("place", "shingle"))
+    entries = nodes.select("digest", "n", F.posexplode("prefix").alias("place", "shingle"))
     shared = entries.groupBy("shingle").agg(F.min("digest").alias("x"), F.max("digest").alias("y")).filter("x < y").select("shingle")
     entries.join(shared, "shingle").write.parquet(f"{run}/shared")
     shared = spark.read.parquet(f"{run}/shared")
-    read_sets(docs, shared.select("digest").distinct(), width).write.parquet(f"{run}/sets")
-    sets = spark.read.parquet(f"{run}/sets")
 
     classes = spark.createDataFrame([], "node long, component long")
     for step in range(STAR_ROUNDS + 1):
@@ -250,7 +253,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
             "component", F.coalesce("component", "digest")
         )
         pairs = _star_pairs(placed, step, percent) if step < STAR_ROUNDS else _open_pairs(placed, percent)
-        verify(pairs, sets, percent).write.parquet(f"{run}/links/step={step}")
+        _alike_in_spread(pairs, nodes, percent).write.parquet(f"{run}/pairs/step={step}")
+        pairs = spark.read.parquet(f"{run}/pairs/step={step}")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+        read_sets(docs, wanted, width).write.parquet(f"{run}/sets/step={step}")
+        verify(pairs, spark.read.parquet(f"{run}/sets/step={step}"), percent).write.parquet(f"{run}/links/step={step}")
         classes = connected_components(spark.read.parquet(f"{run}/links").select("a", "b"))
     members = found.join(classes.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
         "component", F.coalesce("component", "digest")
