@@ -115,7 +115,7 @@ def mix_sources(
     told = fresh("_placed", docs)
     placed = placed.select(F.struct("*").alias(told))
     p = lambda name: F.col(f"{told}.{name}")
-    running = p("offset") + col(pos) * p("step")
+    running = p("offset") + (p("before") + col(pos)) * p("step")
     crossed = F.shiftright(running, UNIT_BITS) - F.shiftright(running - p("step"), UNIT_BITS)
     mixed = (
         keyed.withColumn(pos, F.row_number().over(within))
