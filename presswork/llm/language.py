@@ -131,8 +131,7 @@ def identify_languages(
             found = [(UNKNOWN, 0.0, [])] * batch.num_rows
             logs, rows = [np.empty((0, len(names)), np.float32)], [np.empty(0, np.int64)]
             if names:
-                lettered = pc.if_else(batch.column(letters), batch.column(text), None)
-                for words in find_words(pc.utf8_lower(lettered), LETTERS):
+                for words in find_words(pc.utf8_lower(batch.column(text)), LETTERS):
                     bucket, first = _grams(words)
                     if len(first):
                         logs.append(np.add.reduceat(table[bucket], first))
@@ -141,7 +140,10 @@ def identify_languages(
             if len(word_rows):
                 docs_with_words, first = np.unique(word_rows, return_index=True)
                 best, free = choose_languages(np.concatenate(logs), first, max_languages, penalty)
+                lettered = batch.column(letters).to_pylist()
                 for row, share, loose in zip(docs_with_words.tolist(), best, free):
+                    if not lettered[row]:
+                        continue
                     order = [k for k in np.argsort(-share, kind="stable") if share[k] > 0]
                     found[row] = (names[order[0]], float(min(1.0, loose[order[0]])), [names[k] for k in order])
             column = pa.StructArray.from_arrays(
