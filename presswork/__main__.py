@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import os
 import sys
 
 from presswork.plans import dashboard, ingest, overtime, production, sync
@@ -68,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--param", action="append", default=[], help="name=value, repeatable")
     ap.add_argument("--out", help="folder to write the result to")
     ap.add_argument("--format", default="parquet", choices=("parquet", "json"))
-    ap.add_argument("--master", default=None, help="e.g. local[*]; omit under spark-submit")
+    ap.add_argument("--master", default=None, help="e.g. local[*]; by default the one Spark is set up with")
     ap.add_argument("--list", action="store_true", help="list the reports")
     args = ap.parse_args(argv)
     if args.list or not args.report:
@@ -77,7 +76,7 @@ def main(argv: list[str] | None = None) -> int:
     if not args.folder:
         ap.error("a data folder is required")
     job = find_job(args.report)
-    spark = build_session(master=args.master or ("local[*]" if "SPARK_ENV_LOADED" not in os.environ else None))
+    spark = build_session(master=args.master)
     df = job(spark, args.folder, **parse_params(args.param, job))
     if args.out:
         export_report(df, args.out, args.format)

@@ -16,33 +16,36 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(
-    master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "presswork", **conf: str
-) -> SparkSession:
+#: For sessions on one machine: few shuffle partitions, no web page, and memory for all of its tasks.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def session_settings(master: str | None, **conf: str) -> dict[str, str]:
+    """The settings of a session; the caller's (``spark__sql__...`` for ``spark.sql...``) replace all others."""
+    settings = {"spark.sql.session.timeZone": "UTC"}
+    if master and master.startswith("local"):
+        settings |= LOCAL_SETTINGS
+    return settings | {key.replace("__", "."): str(value) for key, value in conf.items()}
+
+
+def build_session(master: str | None = "local[*]", app: str = "presswork", **conf: str) -> SparkSession:
     """Create or reuse a session with the settings the reports assume.
 
-    AQE re-plans joins at run time (a side that turns out small is broadcast,
-    skewed shuffle partitions are split), the session clock is UTC, and the web
-    UI stays off. Pass ``master=None`` under ``spark-submit`` so the cluster's
-    master is kept.
+    Pass ``master=None`` under ``spark-submit``: the cluster's master, shuffle
+    partitions and memory are then left as they are, and only the session
+    clock is set (UTC).
     """
-    builder = SparkSession.builder
+    builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
-    return (
-        builder.appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "8g")
-        .getOrCreate()
-    )
+    for key, value in session_settings(master, **conf).items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def work_dir(spark: SparkSession) -> str:
