@@ -181,11 +181,15 @@ def iso_date(text: str | Column) -> Column:
 def instant_micros(text: str | Column) -> Column:
     """Epoch microseconds of an ISO instant; NULL if empty or unparsable.
 
-    Text without a zone designator is read as UTC, so the result does not
-    depend on the session time zone.
+    Text without a zone designator is read as UTC, and a date alone as its
+    midnight in UTC, so the result does not depend on the session time zone.
     """
     t = F.trim(col(text))
-    zoned = F.when(t.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$"), t).otherwise(F.concat(t, F.lit("Z")))
+    zoned = (
+        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(t, F.lit("T00:00:00Z")))
+        .when(t.rlike(r"[T ].*(Z|[+-]\d{2}(:?\d{2})?)$"), t)
+        .otherwise(F.concat(t, F.lit("Z")))
+    )
     ts = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}"), zoned.try_cast("timestamp"))
     return F.unix_micros(ts)
 
@@ -204,5 +208,5 @@ def late_minutes_from_text(clock_in: str | Column, shift_start: str | Column) ->
 
 
 def hours_decimal(c: str | Column) -> Column:
-    """A feed hour figure as ``decimal(12,6)`` (half up); NULL becomes 0."""
-    return F.coalesce(col(c).cast("decimal(12,6)"), F.lit(0).cast("decimal(12,6)"))
+    """A feed hour figure as ``decimal(12,6)`` (half up); NULL and figures too large for the type become 0."""
+    return F.coalesce(col(c).try_cast("decimal(12,6)"), F.lit(0).cast("decimal(12,6)"))

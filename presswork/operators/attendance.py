@@ -321,21 +321,31 @@ def orphan_attendance(employees: DataFrame, attendance: DataFrame) -> DataFrame:
     )
 
 
+#: Headcounts estimated below this are counted exactly; well above the 100 under which no error is allowed.
+EXACT_HEADCOUNT = 120
+
+
 def approx_daily_headcount(days: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct employees present per day and canonical division.
 
     Uses mergeable HyperLogLog sketches: each task builds one small sketch per
     group and only sketches are shuffled, never the employee ids. With
     ``lg_config_k=14`` (8 KB per sketch) the relative standard error is about
-    0.8 %, six standard errors inside a 5 % bound, and small
-    groups are counted from the sketch's exact coupon list.
+    0.8 %, six standard errors inside a 5 % bound. Groups with an estimate
+    below ``EXACT_HEADCOUNT`` are counted exactly: their ids are few, so only
+    a small part of the rows takes that second path.
     """
     present = days.where("present").select(
         "attendance_date", C.division_group("division").alias("division"), "employee_id"
     )
-    return present.groupBy("attendance_date", "division").agg(
+    keys = ["attendance_date", "division"]
+    estimated = present.groupBy(*keys).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", lg_config_k)).cast("bigint").alias("present_employees")
     )
+    small = estimated.where(F.col("present_employees") < EXACT_HEADCOUNT).select(*(F.col(k).alias(f"_{k}") for k in keys))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    exact = present.join(small, same, "left_semi").groupBy(*keys).agg(F.count_distinct("employee_id").alias("present_employees"))
+    return estimated.where(F.col("present_employees") >= EXACT_HEADCOUNT).unionByName(exact)
 
 
 def late_minutes_quantiles(days: DataFrame, accuracy: int = 1_000) -> DataFrame:

@@ -53,6 +53,34 @@ def refresh_windows(employees: DataFrame, attendance: DataFrame, as_of: dt.date
     )
 
 
+def attendance_backfill_ranges(employees: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Runs of days without any attendance row, per syncable employee, and how far the regular sync misses them.
+
+    Days count from the employee's first row (the table's first day without
+    one) to the table's last day. ``days_out_of_reach`` are those before the
+    employee's refresh window as of that last day. An employee's distinct days
+    are at most the calendar's, so they are compared as one array.
+    """
+    bounds = attendance.agg(F.min("attendance_date").alias("first"), F.max("attendance_date").alias("last")).first()
+    if bounds["last"] is None:
+        return employees.sparkSession.createDataFrame(
+            [], "employee_id string, gap_start date, gap_end date, days bigint, days_out_of_reach bigint"
+        )
+    first, last = F.lit(bounds["first"]), F.lit(bounds["last"])
+    seen = attendance.groupBy("employee_id").agg(F.array_sort(F.collect_set("attendance_date")).alias("seen"))
+    known = refresh_windows(employees, attendance, bounds["last"]).join(seen, "employee_id", "left")
+    starts = F.coalesce(F.col("seen"), F.array(F.date_sub(first, 1)))
+    ends = F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.date_add(last, 1)))
+    gaps = F.zip_with(starts, ends, lambda a, b: F.struct(F.date_add(a, 1).alias("gap_start"), F.date_sub(b, 1).alias("gap_end")))
+    missed = known.select("employee_id", "window_start", F.inline(gaps)).where(F.col("gap_start") <= F.col("gap_end"))
+    reach = F.least(F.date_add("gap_end", 1), F.col("window_start"))
+    return missed.select(
+        "employee_id", "gap_start", "gap_end",
+        (F.date_diff("gap_end", "gap_start") + 1).cast("bigint").alias("days"),
+        F.greatest(F.lit(0), F.date_diff(reach, F.col("gap_start"))).cast("bigint").alias("days_out_of_reach"),
+    )
+
+
 def canonical_divisions(employees: DataFrame) -> DataFrame:
     """Every division spelling with its canonical name and row count."""
     g = employees.groupBy("division").agg(F.count(F.lit(1)).alias("rows"))
@@ -93,9 +121,15 @@ def match_name_variants(
 
     A name in a variant group is keyed by its group; others by the folded name.
     The variant table is a literal built from the parameter, so it is
-    broadcast; the match itself is an equi-join on the key.
+    broadcast; the match itself is an equi-join on the key. A spelling listed
+    in several groups can meet the same partner in each; that pair is returned
+    once.
     """
-    pairs = [(v.strip().lower(), f"\u0000{i}") for i, group in enumerate(variants) for v in group]
+    groups: dict[str, list[str]] = {}
+    for i, group in enumerate(variants):
+        for spelling in {v.strip().lower() for v in group}:
+            groups.setdefault(spelling, []).append(f"\u0000{i}")
+    pairs = [(spelling, key) for spelling, keys in groups.items() for key in keys]
     spark = employees.sparkSession
     table = spark.createDataFrame(pairs, "spelling string, grp string") if pairs else None
 
@@ -111,7 +145,9 @@ def match_name_variants(
         first_feed_names(records).select(F.col("id").alias("feed_employee_id"), F.col("display_name").alias("feed_name")),
         "feed_name",
     ).select("feed_employee_id", "feed_name", "match_key")
-    return left.join(right, "match_key").select("id", "name", "feed_employee_id", "feed_name")
+    matched = left.join(right, "match_key").select("id", "name", "feed_employee_id", "feed_name")
+    overlapping = any(len(keys) > 1 for keys in groups.values())
+    return matched.distinct() if overlapping else matched
 
 
 def employee_data_quality(employees: DataFrame, divisions=None) -> DataFrame:

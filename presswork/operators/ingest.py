@@ -197,9 +197,9 @@ def attendance_feed_quality(pages: DataFrame, employees: DataFrame) -> DataFrame
     per_page = pages.select(
         "file_name",
         "succeeded",
-        F.coalesce(F.size(data), F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce(F.array_size(data), F.lit(0)).cast("bigint").alias("records"),
         F.coalesce(
-            F.size(
+            F.array_size(
                 F.filter(
                     data,
                     lambda r: C.instant_micros(r["shiftStartTime"]).isNull() | C.instant_micros(r["shiftEndTime"]).isNull(),
@@ -208,10 +208,10 @@ def attendance_feed_quality(pages: DataFrame, employees: DataFrame) -> DataFrame
             F.lit(0),
         ).cast("bigint").alias("rejected"),
         F.coalesce(
-            F.size(data) - F.size(F.array_distinct(F.transform(data, lambda r: r["id"]))), F.lit(0)
+            F.array_size(data) - F.array_size(F.array_distinct(F.transform(data, lambda r: r["id"]))), F.lit(0)
         ).cast("bigint").alias("repeated"),
         F.coalesce(
-            F.size(
+            F.array_size(
                 F.filter(
                     data,
                     lambda r: unparsable(r["firstInOfTheDay"]["timestamp"]) | unparsable(r["lastOutOfTheDay"]["timestamp"]),

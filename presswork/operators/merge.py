@@ -14,22 +14,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswork import config, schemas
+from presswork.session import work_dir
 
 
 def _seq(*cols: str) -> Column:
     return F.struct(*(F.col(c) for c in cols))
 
 
-def assign_dense_ids(df: DataFrame, start: DataFrame, order_by: list[str], partitions: int = 64) -> DataFrame:
+def assign_dense_ids(df: DataFrame, start: DataFrame, order_by: list[str]) -> DataFrame:
     """Add ``new_id`` = s + 1, s + 2, ... over ``df`` ordered by ``order_by``.
 
     ``start`` is a one-row frame whose ``_start`` column holds s. This is a
     distributed zip-with-index: rows are range-partitioned on the order, each
     partition numbers its own rows, and partition offsets come from a table of
     per-partition counts (one row per partition, so broadcasting it is safe).
-    No step puts all rows in one task, and the numbering is deterministic.
+    Range bounds come from a sample that may differ each time they are drawn,
+    so the partitioned rows are written once, and both the numbers and the
+    counts are read from there. No step puts all rows in one task.
     """
-    ranged = df.repartitionByRange(partitions, *order_by).withColumn("_pid", F.spark_partition_id())
+    work_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order_by).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_by)))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # The start value rides along as a partition numbered -1, so the running sum adds it to every offset.

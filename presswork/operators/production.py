@@ -466,6 +466,45 @@ def machine_idle_by_day(
     return g
 
 
+def pause_reason_trend(passes: DataFrame, pauses: DataFrame) -> DataFrame:
+    """Pauses and their seconds per press, week and reason, over the whole history.
+
+    A pause that names several reasons (split at ``", "``) counts in full under
+    each, and once under one it names twice. Blank reasons, and pauses of
+    passes that are unknown or lack a machine, drop out. The join is on the
+    pass, so a press with many pauses is spread over all tasks.
+    """
+    known = passes.where(F.col("machine_used").isNotNull()).select(
+        "cid", C.machine_key("machine_used").alias("machine"), C.week_monday(F.to_date("pass_start")).alias("week")
+    )
+    named = pauses.select(
+        "cid",
+        F.coalesce("duration_seconds", F.lit(0)).alias("seconds"),
+        F.explode(F.array_distinct(F.split("reason", ", "))).alias("reason"),
+    ).where(F.col("reason").rlike(r"\S"))
+    return named.join(known, "cid").groupBy("machine", "week", "reason").agg(
+        F.count(F.lit(1)).alias("pauses"), F.sum("seconds").alias("pause_seconds")
+    )
+
+
+def crew_rotation(log: DataFrame) -> DataFrame:
+    """Per press and week, the people logged on it and how many were on another press that week too.
+
+    Spellings of one press are one press; repeated entries change nothing, and
+    entries without a machine drop out.
+    """
+    worked = log.where(F.col("machine").isNotNull()).select(
+        "employee_id", C.machine_key("machine").alias("machine"), C.week_monday("work_date").alias("week")
+    )
+    people = worked.groupBy("week", "employee_id").agg(F.collect_set("machine").alias("presses"))
+    placed = people.select("week", "employee_id", (F.size("presses") > 1).alias("rotating"), F.explode("presses").alias("machine"))
+    return placed.groupBy("machine", "week").agg(
+        F.array_sort(F.collect_list("employee_id")).alias("employees"),
+        F.count("employee_id").alias("crew_count"),
+        F.count_if(F.col("rotating") & F.col("employee_id").isNotNull()).alias("rotating_count"),
+    )
+
+
 def job_turnaround(jobs: DataFrame, passes: DataFrame) -> DataFrame:
     """Per job number: first pass start, last pass stop, passes and the presses used.
 

@@ -112,6 +112,12 @@ def refresh_windows(spark: SparkSession, base_dir: str, as_of="2024-03-24") -> D
     return E.refresh_windows(t.employees, t.attendance, as_of)
 
 
+def attendance_backfill_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date ranges that were never synced for an employee, and the days of them that the regular sync won't reach."""
+    t = Tables(spark, base_dir)
+    return E.attendance_backfill_ranges(t.employees, t.attendance)
+
+
 def canonical_divisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.canonical_divisions(Tables(spark, base_dir).employees)
 
@@ -149,9 +155,7 @@ def attendance_sync_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def leave_sync_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inserted and updated request rows, and balance rows and cleared employees, of the landed pages."""
     t = Tables(spark, base_dir)
-    rows = I.explode_leave_requests(PG.leave_request_records(t.leave_request_pages)).where(
-        F.col("employee_identifier").isNotNull()
-    )
+    rows = I.explode_leave_requests(PG.leave_request_records(t.leave_request_pages))
     return M.leave_sync_counts(t.leave_requests, rows, PG.leave_balance_records(t.leave_balance_pages))
 
 
@@ -203,7 +207,7 @@ def local_sql(c: str) -> str:
 
 
 def hours_sql(c: str) -> str:
-    return f"coalesce(CAST({c} AS DECIMAL(12,6)), CAST(0 AS DECIMAL(12,6)))"
+    return f"coalesce(try_cast({c} AS DECIMAL(12,6)), CAST(0 AS DECIMAL(12,6)))"
 
 
 READ_ATTENDANCE_PAGES_SQL = f"""
@@ -377,8 +381,7 @@ SELECT (SELECT count(*) FROM k WHERE is_new) AS new_count, (SELECT count(*) FROM
 
 LEAVE_SYNC_COUNTS_SQL = f"""
 WITH x AS ({EXPLODE_LEAVE_REQUESTS_SQL}),
-v AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_name, position, entry) AS rn FROM x
-      WHERE employee_identifier IS NOT NULL),
+v AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_name, position, entry) AS rn FROM x),
 k AS (SELECT rn = 1 AND id NOT IN (SELECT id FROM leave_requests) AS is_new FROM v),
 r AS ({records_sql('leave_balance_pages')}),
 l AS (SELECT * FROM (SELECT rec, row_number() OVER (PARTITION BY rec.employeeIdentifier ORDER BY file_name DESC, position DESC) AS rn
@@ -468,3 +471,16 @@ UNION ALL SELECT 'new_hire_shift', new_hire_shift FROM c
 UNION ALL SELECT 'blank_job_title', blank_job_title FROM c
 UNION ALL SELECT 'shared_employee_id', CAST(rows AS BIGINT) FROM s
 """
+
+ATTENDANCE_BACKFILL_RANGES_SQL = f"""
+WITH b AS (SELECT min(attendance_date) AS f, max(attendance_date) AS l FROM attendance),
+e AS (SELECT s.employee_id, coalesce(min(a.attendance_date), (SELECT f FROM b)) AS f,
+             CASE WHEN max(a.attendance_date) = (SELECT l FROM b) THEN 1 ELSE 14 END AS back
+      FROM ({SYNCABLE_EMPLOYEES_SQL}) s LEFT JOIN attendance a ON a.employee_id = s.employee_id GROUP BY s.employee_id),
+d AS (SELECT employee_id, back, CAST(unnest(generate_series(f, (SELECT l FROM b), INTERVAL 1 DAY)) AS DATE) AS day FROM e),
+m AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY employee_id ORDER BY day) AS INTEGER) AS island FROM d
+      WHERE NOT EXISTS (SELECT 1 FROM attendance a WHERE a.employee_id = d.employee_id AND a.attendance_date = d.day))
+SELECT employee_id, min(day) AS gap_start, max(day) AS gap_end, count(*) AS days,
+       count(*) FILTER (WHERE day < (SELECT l FROM b) - CAST(back AS INTEGER)) AS days_out_of_reach
+FROM m GROUP BY employee_id, island
+"""

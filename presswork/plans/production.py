@@ -355,6 +355,37 @@ GROUP BY k.machine, k.day, t.run_hours, t.down_hours
 """
 
 
+def pause_reason_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pauses and their seconds per press, week and reason, to see which stoppages grow."""
+    t = Tables(spark, base_dir)
+    return P.pause_reason_trend(t.passes, t.pauses)
+
+
+PAUSE_REASON_TREND_SQL = f"""
+WITH z AS (SELECT cid, coalesce(duration_seconds, 0) AS s, unnest(list_distinct(string_split(reason, ', '))) AS reason
+           FROM pauses WHERE reason IS NOT NULL)
+SELECT {machine_key_sql('p.machine_used')} AS machine, CAST(date_trunc('week', p.pass_start) AS DATE) AS week, z.reason,
+       count(*) AS pauses, CAST(sum(z.s) AS BIGINT) AS pause_seconds
+FROM z JOIN passes p ON p.cid = z.cid
+WHERE p.machine_used IS NOT NULL AND regexp_matches(z.reason, '\\S') GROUP BY 1, 2, 3
+"""
+
+
+def crew_rotation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per press and week, who worked on it and how many of them also worked on another press."""
+    return P.crew_rotation(Tables(spark, base_dir).crew_days)
+
+
+CREW_ROTATION_SQL = f"""
+WITH w AS (SELECT DISTINCT {machine_key_sql('machine')} AS machine, CAST(date_trunc('week', work_date) AS DATE) AS week, employee_id
+           FROM crew_days WHERE machine IS NOT NULL),
+n AS (SELECT *, count(*) OVER (PARTITION BY week, employee_id) AS presses FROM w)
+SELECT machine, week, coalesce(list(employee_id ORDER BY employee_id) FILTER (WHERE employee_id IS NOT NULL), []) AS employees,
+       count(employee_id) AS crew_count, count(employee_id) FILTER (WHERE presses > 1) AS rotating_count
+FROM n GROUP BY machine, week
+"""
+
+
 def job_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per job number: first start, last stop, passes, presses used and hours from first start to last stop."""
     t = Tables(spark, base_dir)

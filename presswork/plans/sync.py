@@ -7,6 +7,7 @@ caller sees exactly what other readers will see.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from presswork.streaming import stats as ST
 from presswork.streaming import sync as SY
 from presswork.streaming.store import VersionedTable, in_values
 
+log = logging.getLogger(__name__)
+
 
 def sync_attendance(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Merge the landed attendance pages into attendance; the resulting table."""
@@ -96,6 +99,7 @@ def hr_sync_run(spark: SparkSession, base_dir: str, out_root: str | None = None,
             changed = _changed(*scope(after, before)) if scope is not None else _changed(after, before)
             return (name, after.count(), changed, True), after
         except Exception:
+            log.exception("the sync of %s failed", name)
             return (name, before.count(), 0, False), None
 
     att_store = SY.attendance_store(spark, out)
@@ -295,7 +299,7 @@ u AS (SELECT 0 AS p, CAST(NULL AS VARCHAR) AS f, CAST(NULL AS INTEGER) AS q, CAS
       UNION ALL
       SELECT 1, file_name, position, entry, id, employee_identifier, employee_number, from_date, to_date,
              leave_type_name, leave_days, reason, status
-      FROM x WHERE employee_identifier IS NOT NULL)
+      FROM x)
 SELECT id, first(employee_identifier ORDER BY p, f, q, e) AS employee_identifier,
        first(employee_number ORDER BY p, f, q, e) AS employee_number, first(from_date ORDER BY p, f, q, e) AS from_date,
        first(to_date ORDER BY p, f, q, e) AS to_date, first(leave_type_name ORDER BY p, f, q, e) AS leave_type_name,
@@ -318,13 +322,11 @@ FROM (SELECT rec, unnest(rec.leaveBalance) AS b FROM l WHERE len(rec.leaveBalanc
 
 SYNC_LEAVE_SQL = f"""
 WITH x AS ({G.EXPLODE_LEAVE_REQUESTS_SQL}),
-rr AS ({G.records_sql('leave_request_pages')}),
 rb AS ({G.records_sql('leave_balance_pages')}),
 l AS (SELECT rec FROM (
         SELECT rec, row_number() OVER (PARTITION BY rec.employeeIdentifier ORDER BY file_name DESC, position DESC) AS rn
         FROM rb WHERE rec.employeeIdentifier IS NOT NULL) WHERE rn = 1)
-SELECT 'requests' AS feed, (SELECT count(*) FROM x WHERE employee_identifier IS NOT NULL) AS rows_written,
-       (SELECT count(*) FROM rr WHERE rec.employeeIdentifier IS NULL) AS failed_records, true AS succeeded
+SELECT 'requests' AS feed, (SELECT count(*) FROM x) AS rows_written, 0 AS failed_records, true AS succeeded
 UNION ALL
 SELECT 'balances', (SELECT CAST(coalesce(sum(coalesce(len(rec.leaveBalance), 0)), 0) AS BIGINT) FROM l),
        (SELECT count(*) FROM rb WHERE rec.employeeIdentifier IS NULL), true

@@ -67,6 +67,8 @@ PASSES = _struct(
 
 PAUSES = _struct(("cid", S), ("duration_seconds", L), ("reason", S))
 
+CREW_DAYS = _struct(("log_id", L), ("employee_id", S), ("work_date", D), ("machine", S))
+
 EMPLOYEE_REQUESTS = _struct(
     ("request_id", L), ("requested_at", NTZ), ("action", S), ("employee_id", S),
     ("fields", T.ArrayType(_struct(("name", S), ("value", S)))),
@@ -127,6 +129,7 @@ TABLES: dict[str, T.StructType] = {
     "jobs": JOBS,
     "passes": PASSES,
     "pauses": PAUSES,
+    "crew_days": CREW_DAYS,
     "employee_requests": EMPLOYEE_REQUESTS,
     "attendance_pages": ATTENDANCE_PAGES,
     "employee_pages": EMPLOYEE_PAGES,

@@ -12,6 +12,7 @@ Parquet copies of page tables with a ``file_name`` column
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from presswork.operators import merge as M
 from presswork.sources import pages as PG
 from presswork.streaming.store import VersionedTable, stream_source
 
+log = logging.getLogger(__name__)
+
 
 def page_stream(
     spark: SparkSession, path: str, page_schema: T.StructType, source_format: str = "parquet", max_files: int = 1000
@@ -96,8 +99,9 @@ def merge_attendance_batch(
         # A batch touches a handful of dates; as literals they prune the stored table's partitions.
         dates = [r["attendance_date"] for r in touched.collect()]
         touched_rows = store.current(base, before=batch_id, only=dates)
-        store.write(M.upsert_attendance(touched_rows, valid), batch_id, touched)
+        # Counted before the write, which is the commit: a failed count must not leave a changed table behind.
         counts = flagged.agg(F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("rejected")).first()
+        store.write(M.upsert_attendance(touched_rows, valid), batch_id, touched)
         return {"valid": counts["valid"], "rejected": counts["rejected"]}
     finally:
         flagged.unpersist()
@@ -188,8 +192,9 @@ def sync_employees(
         records = I.active_employee_records(PG.employee_records(pages))
         flat = I.flatten_employees(records)
         current = store.current(employees, before=batch_id)
+        counts = {"records": flat.count()}
         store.write(M.upsert_employees(current, flat), batch_id)
-        report.batches.append({"records": flat.count()})
+        report.batches.append(counts)
 
     stream = page_stream(spark, pages_path, schemas.EMPLOYEE_PAGES, source_format, max_files)
     run_available(stream, process, f"{out_root}/_checkpoints/employees")
@@ -217,23 +222,18 @@ def sync_leave_requests(
 ) -> tuple[DataFrame, SyncReport]:
     """Upsert every landed leave request (one row per leave type) by its stable key.
 
-    Rows without an employee identifier cannot be keyed to a person; they are
-    not written and count as failed records.
+    The key takes a missing employee identifier, date or leave type as the
+    text ``null``, so every row can be written and no record fails.
     """
     store = leave_requests_store(spark, out_root)
     report = SyncReport()
 
     def process(pages: DataFrame, batch_id: int) -> None:
-        records = PG.leave_request_records(pages)
-        rows = I.explode_leave_requests(records)
-        good = rows.where(F.col("employee_identifier").isNotNull())
+        rows = I.explode_leave_requests(PG.leave_request_records(pages))
         current = store.current(table, before=batch_id)
-        store.write(M.upsert_leave_requests(current, good), batch_id)
-        c = rows.agg(
-            F.count_if(F.col("employee_identifier").isNotNull()).alias("written"),
-        ).first()
-        failed = records.where(F.col("employeeIdentifier").isNull()).count()
-        report.batches.append({"rows_written": c["written"], "failed_records": failed})
+        counts = {"rows_written": rows.count(), "failed_records": 0}
+        store.write(M.upsert_leave_requests(current, rows), batch_id)
+        report.batches.append(counts)
 
     stream = page_stream(spark, pages_path, schemas.LEAVE_REQUEST_PAGES, source_format, max_files)
     run_available(stream, process, f"{out_root}/_checkpoints/leave_requests")
@@ -255,9 +255,9 @@ def sync_leave_balances(
     def process(pages: DataFrame, batch_id: int) -> None:
         records = PG.leave_balance_records(pages)
         current = store.current(table, before=batch_id)
-        store.write(M.replace_leave_balances(current, records), batch_id)
         c = M.leave_balance_counts(records).first()
         failed = records.where(F.col("employeeIdentifier").isNull()).count()
+        store.write(M.replace_leave_balances(current, records), batch_id)
         report.batches.append({"rows_written": c["balance_rows"], "failed_records": failed})
 
     stream = page_stream(spark, pages_path, schemas.LEAVE_BALANCE_PAGES, source_format, max_files)
@@ -291,5 +291,6 @@ def sync_leave(
             _, report = job(spark, path, table, out_root, source_format)
             rows.append((feed, report.total("rows_written"), report.total("failed_records"), True))
         except Exception:
+            log.exception("the sync of leave %s failed", feed)
             rows.append((feed, 0, 0, False))
     return spark.createDataFrame(rows, LEAVE_RESULT_SCHEMA)

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same
 from presswork.plans import dashboard as D
+from presswork.plans import ingest as G
 from presswork.plans import overtime as O
 from presswork.plans import production as P
 
@@ -49,6 +50,9 @@ CASES = [
     (P.effective_hours_by_machine, P.EFFECTIVE_HOURS_BY_MACHINE_SQL),
     (P.employee_utilization, P.EMPLOYEE_UTILIZATION_SQL),
     (P.pass_data_quality, P.PASS_DATA_QUALITY_SQL),
+    (P.pause_reason_trend, P.PAUSE_REASON_TREND_SQL),
+    (P.crew_rotation, P.CREW_ROTATION_SQL),
+    (G.attendance_backfill_ranges, G.ATTENDANCE_BACKFILL_RANGES_SQL),
 ]
 
 
