@@ -70,13 +70,35 @@ def upsert_attendance(attendance: DataFrame, records: DataFrame) -> DataFrame:
     For each key the last record by arrival replaces every column of the
     stored row, ``id`` included; keys without records keep their row; new keys
     are added. Merging the same records twice gives the same table.
+
+    If ``attendance`` has the columns ``file_name`` and ``position``, they say
+    when a stored row arrived (NULL for rows that no feed brought). Such a row
+    gives way only to later records, and the result has both columns too.
     """
     cols = list(schemas.ATTENDANCE_COLUMNS)
-    stored = attendance.select(*cols, F.lit(0).alias("_pri"), F.lit(None).cast("string").alias("file_name"),
-                               F.lit(None).cast("int").alias("position"))
-    fresh = records.select(*cols, F.lit(1).alias("_pri"), "file_name", "position")
+    if "file_name" in attendance.columns:
+        cols += ["file_name", "position"]
+        stored = attendance.select(*cols, F.col("file_name").isNotNull().alias("_fed"))
+    else:
+        stored = attendance.select(*cols, F.lit(None).cast("string").alias("file_name"),
+                                   F.lit(None).cast("int").alias("position"), F.lit(False).alias("_fed"))
+    fresh = records.select(*schemas.ATTENDANCE_COLUMNS, "file_name", "position", F.lit(True).alias("_fed"))
     return latest_per_key(stored.unionByName(fresh), ["employee_id", "attendance_date"],
-                          ["_pri", "file_name", "position"], cols)
+                          ["_fed", "file_name", "position"], cols)
+
+
+def deciding_records(rows: DataFrame, key: str, order: list[str], last_with: str | None = None) -> DataFrame:
+    """The records per key that later merges can depend on: the first, the last, and the last with a ``last_with``.
+
+    Merging these gives the same table as merging all ``rows``, so they can
+    stand for every record read so far. Rows without a key are left out.
+    """
+    row, seq = F.struct(*rows.columns), _seq(*order)
+    picks = [F.min_by(row, seq), F.max_by(row, seq)]
+    if last_with:
+        picks.append(F.max_by(row, F.when(F.col(last_with).isNotNull(), seq)))
+    picked = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.array_distinct(F.array_compact(F.array(*picks))).alias("_rows"))
+    return picked.select(F.explode("_rows").alias("_row")).select("_row.*")
 
 
 def _new_and_updated(rows: DataFrame, stored_keys: DataFrame, keys: list[str]) -> DataFrame:

@@ -121,6 +121,9 @@ EMPLOYEE_PAGES = page_schema(EMPLOYEE_RECORD, ("totalRecords", I))
 LEAVE_REQUEST_PAGES = page_schema(LEAVE_REQUEST_RECORD)
 LEAVE_BALANCE_PAGES = page_schema(LEAVE_BALANCE_RECORD)
 
+#: When a feed record arrived: its page file (names sort in arrival order) and its place there.
+ARRIVAL = _struct(("file_name", S), ("position", I))
+
 TABLES: dict[str, T.StructType] = {
     "employees": EMPLOYEES,
     "attendance": ATTENDANCE,

@@ -54,7 +54,7 @@ def attendance_stream_stats(
     correction replaces the earlier read in the counts. Replays and restarts
     leave the result unchanged.
     """
-    latest_store = VersionedTable(spark, f"{out_root}/latest", schemas.ATTENDANCE, "attendance_date")
+    latest_store = VersionedTable(spark, f"{out_root}/latest", schemas.ATTENDANCE, "attendance_date", schemas.ARRIVAL)
     stats_store = VersionedTable(spark, f"{out_root}/stats", ATTENDANCE_STATS, "attendance_date")
     empty = spark.createDataFrame([], schemas.ATTENDANCE)
     empty_stats = spark.createDataFrame([], ATTENDANCE_STATS)
@@ -65,7 +65,7 @@ def attendance_stream_stats(
         try:
             touched = valid.select("attendance_date").distinct()
             dates = [r["attendance_date"] for r in touched.collect()]
-            current = latest_store.current(empty, before=batch_id, only=dates)
+            current = latest_store.current(empty, before=batch_id, only=dates, beside=True)
             latest_store.write(M.upsert_attendance(current, valid), batch_id, touched)
             fresh = latest_store.current(empty, before=batch_id + 1, only=dates)
             stats_store.write(day_stats(fresh), batch_id, touched)

@@ -51,14 +51,19 @@ class VersionedTable:
     """Batch-versioned output of one streaming merge.
 
     ``schema`` is the table's schema; ``partition`` names the column whose
-    values a batch rewrites, or is None for whole-table snapshots.
+    values a batch rewrites, or is None for whole-table snapshots. ``beside``
+    names further columns that are stored with each row but are not part of the
+    table, such as when the row arrived; rows of the base table have NULL there.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: T.StructType, partition: str | None = None, beside: T.StructType | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition = partition
+        self.beside = beside or T.StructType([])
 
     @property
     def data_path(self) -> str:
@@ -86,7 +91,7 @@ class VersionedTable:
         return m
 
     def _batches(self, paths: list[str] | None = None) -> DataFrame:
-        fields = [f for f in self.schema.fields if f.name != self.partition]
+        fields = [f for f in [*self.schema.fields, *self.beside.fields] if f.name != self.partition]
         fields.append(T.StructField("batch_id", T.LongType()))
         if self.partition:
             fields.append(self.schema[self.partition])
@@ -99,8 +104,7 @@ class VersionedTable:
         shown = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
         return f"{self.data_path}/batch_id={batch_id}/{self.partition}={shown}"
 
-
-    def current(self, base: DataFrame, before: int | None = None, only: list | None = None) -> DataFrame:
+    def current(self, base: DataFrame, before: int | None = None, only: list | None = None, beside: bool = False) -> DataFrame:
         """The table as of the committed batches (those below ``before`` if given).
 
         Only the folders that hold live data are read: the newest batch per
@@ -108,9 +112,13 @@ class VersionedTable:
         the list is bounded by the number of values, not of batches), and
         exactly those folders are scanned. ``only`` restricts the result to
         some partition values with a literal filter, so the base table's scan
-        is pruned to them too.
+        is pruned to them too. ``beside`` adds the columns stored beside the
+        table.
         """
         cols = self.schema.fieldNames()
+        if beside:
+            base = base.select(*cols, *(F.lit(None).cast(f.dataType).alias(f.name) for f in self.beside.fields))
+            cols = cols + self.beside.fieldNames()
         if only is not None and self.partition:
             base = base.where(in_values(self.partition, only))
         m = self._manifests(before)
@@ -140,20 +148,18 @@ class VersionedTable:
         here only add or replace rows).
         """
         out = f"{self.data_path}/batch_id={batch_id}"
+        df = df.select(*self.schema.fieldNames(), *self.beside.fieldNames())
         if self.partition:
             # One writer per partition value: without this, every task writes a file into every value's folder.
-            data = df.select(*self.schema.fieldNames()).repartition(F.col(self.partition))
+            data = df.repartition(F.col(self.partition))
             data.write.mode("overwrite").partitionBy(self.partition).parquet(out)
             parts = touched.select(F.col(self.partition).alias("part")).distinct()
         else:
-            df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(out)
+            df.write.mode("overwrite").parquet(out)
             parts = self.spark.range(1).select()
         manifest = parts.select(F.lit(batch_id).cast("long").alias("batch_id"), *parts.columns)
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.manifest_path}/b{batch_id:012d}")
 
-    def read_manifest_ids(self) -> DataFrame | None:
-        return self._manifests(None)
-
     def last_batch_id(self) -> int:
         """The newest committed batch id, or -1 before the first batch."""
         m = self._manifests(None)

@@ -5,6 +5,11 @@ every new page file is processed exactly once and a restarted job resumes
 from its checkpoint. ``foreachBatch`` turns each micro-batch into a merge
 whose result goes to a ``VersionedTable`` (replay-safe, see ``store``).
 
+Records are ordered by file name and place in the file, but a file stream
+hands files over by the time they were written. So every job also stores when
+its records arrived, and a file that is read late never undoes a later one:
+the table is the same however the files are split into micro-batches.
+
 Landing areas are folders of JSON page files (``source_format="json"``) or
 Parquet copies of page tables with a ``file_name`` column
 (``source_format="parquet"``).
@@ -60,6 +65,17 @@ def _frame(source) -> DataFrame:
     return source() if callable(source) else source
 
 
+def remember_records(
+    spark: SparkSession, root: str, rows: DataFrame, batch_id: int, key: str, order: list[str], last_with: str | None = None
+) -> DataFrame:
+    """Add a micro-batch to the stored records that decide a merge, and return all of them (see ``deciding_records``)."""
+    store = VersionedTable(spark, root, rows.schema)
+    none = spark.createDataFrame([], rows.schema)
+    known = store.current(none, before=batch_id)
+    store.write(M.deciding_records(known.unionByName(rows), key, order, last_with), batch_id)
+    return store.current(none, before=batch_id + 1)
+
+
 @dataclass
 class SyncReport:
     """Counts gathered while a sync job ran (one entry per micro-batch)."""
@@ -74,7 +90,7 @@ class SyncReport:
 
 
 def attendance_store(spark: SparkSession, out_root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_root}/attendance", schemas.ATTENDANCE, "attendance_date")
+    return VersionedTable(spark, f"{out_root}/attendance", schemas.ATTENDANCE, "attendance_date", schemas.ARRIVAL)
 
 
 def merge_attendance_batch(
@@ -98,7 +114,7 @@ def merge_attendance_batch(
         touched = valid.select("attendance_date").distinct()
         # A batch touches a handful of dates; as literals they prune the stored table's partitions.
         dates = [r["attendance_date"] for r in touched.collect()]
-        touched_rows = store.current(base, before=batch_id, only=dates)
+        touched_rows = store.current(base, before=batch_id, only=dates, beside=True)
         # Counted before the write, which is the commit: a failed count must not leave a changed table behind.
         counts = flagged.agg(F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("rejected")).first()
         store.write(M.upsert_attendance(touched_rows, valid), batch_id, touched)
@@ -193,7 +209,10 @@ def sync_employees(
         flat = I.flatten_employees(records)
         current = store.current(employees, before=batch_id)
         counts = {"records": flat.count()}
-        store.write(M.upsert_employees(current, flat), batch_id)
+        known = remember_records(
+            spark, f"{out_root}/employee_records", flat, batch_id, "employee_id", ["file_name", "position"], last_with="machine"
+        )
+        store.write(M.upsert_employees(current, known), batch_id)
         report.batches.append(counts)
 
     stream = page_stream(spark, pages_path, schemas.EMPLOYEE_PAGES, source_format, max_files)
@@ -230,9 +249,11 @@ def sync_leave_requests(
 
     def process(pages: DataFrame, batch_id: int) -> None:
         rows = I.explode_leave_requests(PG.leave_request_records(pages))
-        current = store.current(table, before=batch_id)
         counts = {"rows_written": rows.count(), "failed_records": 0}
-        store.write(M.upsert_leave_requests(current, rows), batch_id)
+        known = remember_records(
+            spark, f"{out_root}/leave_request_records", rows, batch_id, "id", ["file_name", "position", "entry"]
+        )
+        store.write(M.upsert_leave_requests(table, known), batch_id)
         report.batches.append(counts)
 
     stream = page_stream(spark, pages_path, schemas.LEAVE_REQUEST_PAGES, source_format, max_files)
@@ -254,10 +275,12 @@ def sync_leave_balances(
 
     def process(pages: DataFrame, batch_id: int) -> None:
         records = PG.leave_balance_records(pages)
-        current = store.current(table, before=batch_id)
         c = M.leave_balance_counts(records).first()
         failed = records.where(F.col("employeeIdentifier").isNull()).count()
-        store.write(M.replace_leave_balances(current, records), batch_id)
+        known = remember_records(
+            spark, f"{out_root}/leave_balance_records", records, batch_id, "employeeIdentifier", ["file_name", "position"]
+        )
+        store.write(M.replace_leave_balances(table, known), batch_id)
         report.batches.append({"rows_written": c["balance_rows"], "failed_records": failed})
 
     stream = page_stream(spark, pages_path, schemas.LEAVE_BALANCE_PAGES, source_format, max_files)
