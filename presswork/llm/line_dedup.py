@@ -41,8 +41,8 @@ def _without(words: Column, place: Column) -> Column:
     return F.array_join(F.concat(F.slice(words, 1, place), F.slice(words, place + 2, F.size(words))), " ")
 
 
-def _lines(docs: DataFrame, text: str, min_words: int) -> DataFrame:
-    """Every line with enough words: where it stands (``at``), its digest and its plain form."""
+def _lines(docs: DataFrame, text: str) -> DataFrame:
+    """Every line that is not blank: where it stands (``doc`` and ``no``), its digest, its plain form and its number of words."""
     plain = F.col("plain")
     return (
         docs.select(
@@ -50,7 +50,7 @@ def _lines(docs: DataFrame, text: str, min_words: int) -> DataFrame:
             F.posexplode(F.transform(F.split(col(text), "\n"), _plain)).alias("no", "plain"),
         )
         .withColumn("words", F.char_length(plain) - F.char_length(F.replace(plain, F.lit(" "), F.lit(""))) + 1)
-        .filter((F.col("words") >= min_words) & (plain != ""))
+        .filter(plain != "")
         .select("doc", "no", F.unhex(F.md5(plain)).alias("line"), "plain", "words")
     )
 
@@ -110,13 +110,13 @@ def find_repeats(docs: DataFrame, text: str = "text", min_words: int = 8) -> Dat
 
     The earliest line by id, then text hash, then place in the text stays;
     documents without an id come last. A line goes if it equals an earlier one
-    up to white space, or if an earlier one is a word away from it.
+    up to white space, or if both have at least ``min_words`` words and the
+    earlier one is a word away from it.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "line-dedup")
-    _lines(docs, text, min_words).select("doc", "no", "line", _half_keys(F.col("plain"), F.col("words")).alias("halves")).write.parquet(
-        f"{run}/places"
-    )
+    halves = F.when(F.col("words") >= min_words, _half_keys(F.col("plain"), F.col("words")))
+    _lines(docs, text).select("doc", "no", "line", halves.alias("halves")).write.parquet(f"{run}/places")
     places = spark.read.parquet(f"{run}/places")
     first = places.groupBy("line").agg(F.min(F.struct("doc", "no")).alias("first"), F.count("*").alias("n"))
     tag = F.xxhash64("line")
@@ -127,7 +127,8 @@ def find_repeats(docs: DataFrame, text: str = "text", min_words: int = 8) -> Dat
     if candidates.count() <= BROADCAST_ROWS:
         candidates = F.broadcast(candidates)
     (
-        _lines(docs, text, min_words)
+        _lines(docs, text)
+        .filter(F.col("words") >= min_words)
         .select(tag.alias("tag"), F.struct("doc", "no").alias("first"), "plain")
         .join(candidates, "tag", "left_semi")
         .groupBy(F.col("tag").alias("line"))
@@ -147,9 +148,10 @@ def find_repeats(docs: DataFrame, text: str = "text", min_words: int = 8) -> Dat
 def remove_repeats(docs: DataFrame, text: str = "text", min_words: int = 8) -> tuple[DataFrame, str]:
     """Take repeated lines out of every text; return the frame and the name of a column with how many went.
 
-    Lines with fewer than ``min_words`` words stay. NULL and empty texts stay as
-    they are, and other columns are passed through. Rows that agree in id and
-    text are treated as one document and get the same result.
+    Lines with fewer than ``min_words`` words go only if they equal an earlier
+    one; blank lines stay. NULL and empty texts stay as they are, and other
+    columns are passed through. Rows that agree in id and text are treated as
+    one document and get the same result.
     """
     out, doc, at = fresh("n_repeats", docs), fresh("_doc", docs), fresh("_repeats", docs)
     repeats = find_repeats(docs, text, min_words).select(

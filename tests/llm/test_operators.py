@@ -107,7 +107,14 @@ def test_near_lines_go_and_the_earliest_stays(spark):
     rows = [(3, line), (1, f"start\n{line}\nend"), (2, line.replace("five", "5")), (4, line + " ten"), (5, "short\nshort"), (6, None), (7, "")]
     cleaned, removed = line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
     got = {r.doc_id: (r.text, r[removed]) for r in cleaned.collect()}
-    assert got == {1: (f"start\n{line}\nend", 0), 2: ("", 1), 3: ("", 1), 4: ("", 1), 5: ("short\nshort", 0), 6: (None, 0), 7: ("", 0)}
+    assert got == {1: (f"start\n{line}\nend", 0), 2: ("", 1), 3: ("", 1), 4: ("", 1), 5: ("short", 1), 6: (None, 0), 7: ("", 0)}
+
+
+def test_short_lines_go_only_when_equal(spark):
+    rows = [(1, "All rights reserved.\n\nfirst"), (2, "second\n\n All  rights reserved."), (3, "All rights deserved.\n\nfirst\n*")]
+    cleaned, removed = line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: (r.text, r[removed]) for r in cleaned.collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("second\n", 1), 3: ("All rights deserved.\n\n*", 1)}
 
 
 def test_quality_counts(docs, texts):
