@@ -1,10 +1,17 @@
 """Remove lines that repeat, or nearly repeat, an earlier line of the corpus.
 
-Two lines are near when one word inserted, deleted or replaced turns one into
-the other. Such lines agree once the word is left out, so every line emits the
-hash of each of its variants with one word missing, equal variants are joined,
-and the words themselves are compared. Only lines that share their first or
-last half with another line can be near to one, so only those emit variants.
+Two lines are near when few words inserted, deleted or replaced turn one into
+the other: one word for every ``WORDS_PER_EDIT`` of the longer line, and one in
+shorter lines.
+
+Lines one word apart agree once the word is left out, so every short line emits
+the hash of each of its variants with one word missing, equal variants are
+joined, and the words themselves are compared. Only lines that share their first
+or last half with another line can be near to one, so only those emit variants.
+
+Long lines may differ in more words. Their words are dealt by hash into more
+bags than the edits can touch (two each), so near lines have a bag in common,
+wherever the edits are. Lines that share a bag are compared by edit distance.
 """
 
 from __future__ import annotations
@@ -18,6 +25,12 @@ from presswork.session import new_run_dir
 #: A set of line hashes (8 bytes each) is broadcast up to this many rows and joined by shuffling beyond.
 BROADCAST_ROWS = 1_000_000
 
+#: Near lines differ by at most one word in so many.
+WORDS_PER_EDIT = 20
+
+#: Lines from this length on can be near to one that allows two edits; those below ``2 * WORDS_PER_EDIT`` also to shorter ones.
+LONG = 2 * (WORDS_PER_EDIT - 1)
+
 
 def _plain(line: Column) -> Column:
     """The line with single spaces between its words. Most lines have that form already."""
@@ -105,37 +118,125 @@ def near_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _bag_sizes(words: Column) -> Column:
+    """For how many edits a line's words are dealt into bags: for its own length, and for that of the longest near line.
+
+    Numbers of edits are rounded up to 2, 3, 4, 6, 8, 12 and so on, so that a line needs two of them at most.
+    """
+
+    def rounded(edits: Column) -> Column:
+        power = F.pow(F.lit(2), F.char_length(F.bin(edits)) - 1).cast("int")
+        return F.when(edits == power, power).when(2 * edits <= 3 * power, (1.5 * power).cast("int")).otherwise(2 * power)
+
+    own, longest = (rounded(F.floor(words / n)) for n in (WORDS_PER_EDIT, WORDS_PER_EDIT - 1))
+    return F.when((own == longest) | (own < 2), F.array(longest)).otherwise(F.array(own, longest))
+
+
+def _shared(keys: DataFrame, key: str, out: str) -> DataFrame:
+    """The rows (of ``tag`` and a key) whose key several lines have. The keys are written to ``out``, a new folder."""
+    keys.groupBy(key).agg(F.min("tag").alias("x"), F.max("tag").alias("y")).filter("x < y").select(key).write.parquet(out)
+    shared = keys.sparkSession.read.parquet(out)
+    return keys.join(F.broadcast(shared) if shared.count() <= BROADCAST_ROWS else shared, key)
+
+
+def word_bags(lines: DataFrame) -> DataFrame:
+    """The hash (``bag``) of every bag of words of the long lines (of ``tag``, ``plain``, ``words``).
+
+    Each bag also holds its own number, so that empty bags count as equal. Sums
+    are divided by counts, which gives repeated lines the bags of a single one.
+    """
+    dealt = lines.filter(F.col("words") >= LONG).select("tag", F.explode(_bag_sizes(F.col("words"))).alias("edits"), "plain")
+    numbers = F.transform(F.sequence(F.lit(0), 2 * F.col("edits")), lambda no: F.concat(F.lit(" "), no.cast("string")))
+    word = F.col("word")
+    hashed = dealt.select("tag", "edits", F.explode(F.concat(F.split("plain", " "), numbers)).alias("word")).select(
+        "tag", "edits", F.xxhash64("word").alias("hash"), F.when(word.startswith(" "), F.trim(word).cast("int")).alias("own")
+    )
+    part = F.coalesce("own", F.pmod("hash", 2 * F.col("edits") + 1).cast("int"))
+    mean = F.expr("sum(shiftright(hash, 28)) div count(*)")
+    return (
+        hashed.groupBy("tag", "edits", part.alias("part"))
+        .agg(mean.alias("mean"))
+        .select("tag", F.xxhash64("edits", "part", "mean").alias("bag"))
+    )
+
+
+def _letters(plain: Column, seed: int) -> Column:
+    """The line with one character (of 2^20) for each word, so that distances between characters are those between words."""
+    code = lambda word: F.lpad(F.hex(F.xxhash64(F.lit(seed), word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(plain, " "), code), "")), "UTF-32")
+
+
+def near_long_lines(bags: DataFrame, lines: DataFrame, out: str) -> DataFrame:
+    """The long lines (of ``line``, ``first`` place, ``plain``) that have an earlier near one among those with a common bag.
+
+    Most are near to the first line of a bag. Only the others are compared with
+    every earlier line of their bags. ``out`` is a new folder for tables in between.
+    """
+    plain = F.col("plain")
+    lines.select("line", "first", F.size(F.split(plain, " ")).alias("words"), *(_letters(plain, k).alias(f"letters{k}") for k in (0, 1))).filter(
+        F.col("words") >= LONG
+    ).write.parquet(f"{out}/letters")
+    letters = bags.sparkSession.read.parquet(f"{out}/letters")
+    bags.join(letters.select("line", "first", "words"), "line").write.parquet(f"{out}/members")
+    members = bags.sparkSession.read.parquet(f"{out}/members")
+
+    def near(pairs: DataFrame) -> DataFrame:
+        a, b = letters.alias("a"), letters.alias("b")
+        edits = F.greatest(F.lit(1), F.floor(F.greatest("a.words", "b.words") / WORDS_PER_EDIT)).cast("int")
+        close = lambda k: F.call_function("levenshtein", F.col(f"a.letters{k}"), F.col(f"b.letters{k}"), edits) >= 0
+        both = pairs.distinct().alias("p").join(a, F.col("p.line") == F.col("a.line")).join(b, F.col("p.earlier") == F.col("b.line"))
+        return both.filter(close(0) & close(1)).select("p.line").distinct()
+
+    alike = F.abs(F.col("words") - F.col("o.words")) * WORDS_PER_EDIT <= F.greatest("words", "o.words")
+    start = members.groupBy("bag").agg(F.min(F.struct("first", "line", "words")).alias("o"))
+    near(members.join(start, "bag").filter((F.col("o.first") < F.col("first")) & alike).select("line", F.col("o.line").alias("earlier"))).write.parquet(
+        f"{out}/near"
+    )
+    found = bags.sparkSession.read.parquet(f"{out}/near")
+    others = members.select("bag", F.struct("first", "line", "words").alias("o"))
+    rest = members.join(found, "line", "left_anti").join(others, "bag").filter((F.col("o.first") < F.col("first")) & alike)
+    return found.union(near(rest.select("line", F.col("o.line").alias("earlier"))))
+
+
 def find_repeats(docs: DataFrame, text: str = "text", min_words: int = 8) -> DataFrame:
     """Lines to remove: ``doc`` (id and text hash) and ``repeats``, the sorted numbers (from 0) of its lines.
 
     The earliest line by id, then text hash, then place in the text stays;
     documents without an id come last. A line goes if it equals an earlier one
     up to white space, or if both have at least ``min_words`` words and the
-    earlier one is a word away from it.
+    earlier one is near to it.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "line-dedup")
-    halves = F.when(F.col("words") >= min_words, _half_keys(F.col("plain"), F.col("words")))
+    halves = F.when(F.col("words").between(min_words, 2 * WORDS_PER_EDIT - 1), _half_keys(F.col("plain"), F.col("words")))
     _lines(docs, text).select("doc", "no", "line", halves.alias("halves")).write.parquet(f"{run}/places")
     places = spark.read.parquet(f"{run}/places")
     first = places.groupBy("line").agg(F.min(F.struct("doc", "no")).alias("first"), F.count("*").alias("n"))
     tag = F.xxhash64("line")
     halves = places.select(tag.alias("tag"), F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("tag").alias("x"), F.max("tag").alias("y")).filter("x < y").select("half")
-    halves.join(shared, "half").select("tag").distinct().write.parquet(f"{run}/candidates")
-    candidates = spark.read.parquet(f"{run}/candidates")
+    _shared(halves, "half", f"{run}/shared-halves").select("tag").distinct().write.parquet(f"{run}/halves")
+    word_bags(_lines(docs, text).filter(F.col("words") >= min_words).withColumn("tag", tag)).write.parquet(f"{run}/all-bags")
+    _shared(spark.read.parquet(f"{run}/all-bags"), "bag", f"{run}/shared-bags").write.parquet(f"{run}/bags")
+    bags = spark.read.parquet(f"{run}/bags")
+    candidates = spark.read.parquet(f"{run}/halves").union(bags.select("tag")).distinct()
     if candidates.count() <= BROADCAST_ROWS:
         candidates = F.broadcast(candidates)
     (
         _lines(docs, text)
         .filter(F.col("words") >= min_words)
-        .select(tag.alias("tag"), F.struct("doc", "no").alias("first"), "plain")
+        .select(tag.alias("tag"), F.struct("doc", "no").alias("first"), "plain", "words")
         .join(candidates, "tag", "left_semi")
         .groupBy(F.col("tag").alias("line"))
-        .agg(F.min("first").alias("first"), F.any_value("plain").alias("plain"))
+        .agg(F.min("first").alias("first"), F.any_value("plain").alias("plain"), F.any_value("words").alias("words"))
         .write.parquet(f"{run}/compared")
     )
-    near = near_lines(spark.read.parquet(f"{run}/compared")).select(F.col("line").alias("tag"), F.lit(True).alias("near"))
+    compared = spark.read.parquet(f"{run}/compared")
+    near = (
+        near_lines(compared.filter(F.col("words") < 2 * WORDS_PER_EDIT))
+        .union(near_long_lines(bags.withColumnRenamed("tag", "line"), compared, f"{run}/long"))
+        .distinct()
+        .select(F.col("line").alias("tag"), F.lit(True).alias("near"))
+    )
     gone = first.withColumn("tag", tag).join(near, "tag", "left").filter("n > 1 OR near").select("line", "first", "near")
     return (
         places.join(gone, "line")

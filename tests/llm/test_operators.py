@@ -117,6 +117,34 @@ def test_short_lines_go_only_when_equal(spark):
     assert got == {1: (rows[0][1], 0), 2: ("second\n", 1), 3: ("All rights deserved.\n\n*", 1)}
 
 
+def test_near_lines_equal_all_pairs(spark):
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    rnd = random.Random(3)
+    lines = []
+    for n in (8, 19, 20, 38, 39, 40, 57, 60, 99, 174, 230):
+        for vocabulary in (2, 3000):
+            base = [f"w{rnd.randrange(vocabulary)}" for _ in range(n)]
+            for edits in (0, 1, 2, n // 20, n // 20 + 1):
+                words = list(base)
+                for _ in range(edits):
+                    at = rnd.randrange(len(words))
+                    words[at : at + rnd.randint(0, 1)] = rnd.choice(([], ["new"], [f"w{rnd.randrange(3000)}"]))
+                lines.append(words)
+    rnd.shuffle(lines)
+    near = lambda a, b: a == b or min(len(a), len(b)) >= 8 and distance(a, b) <= max(1, max(len(a), len(b)) // 20)
+    want = {i for i, a in enumerate(lines) if any(near(a, b) for b in lines[:i])}
+    rows = [(i, " ".join(words)) for i, words in enumerate(lines)]
+    cleaned, removed = line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in cleaned.filter(f"{removed} > 0").collect()} == want
+
+
 def test_quality_counts(docs, texts):
     for r in quality.judge_quality(docs).filter("doc_id IS NOT NULL").collect():
         words = WORD.findall(texts[r.doc_id] or "")
