@@ -21,7 +21,14 @@ DATE = r"(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3}(?=[ .-]))[ .-]?\d{3,4}[ .-]?\d{3,4}(?![\w-])"
 SSN = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-ANY = "|".join((EMAIL, IPV4, DATE, SSN, CARD, PHONE))
+#: A plus sign and 8 to 15 digits in any grouping; after +1 exactly ten. A card number behind it is not part of it.
+WORLD = (
+    r"(?<![\w+])\+(?:1(?:[ ./()-]{0,3}\d){10}(?!\d)"
+    r"|[1-9](?:(?! \d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}(?!\d))[ ./()-]{0,3}\d){7,14}(?![.-]?\d))"
+)
+#: Ten digits without a separator that the North American numbering plan allows.
+PLAIN = r"(?<![\w+-])(?<!\d\.)[2-9](?!11)[0-8]\d[2-9](?!11)\d{6}(?![\w-]|\.\d)"
+ANY = "|".join((EMAIL, IPV4, DATE, SSN, CARD, WORLD, PHONE, PLAIN))
 
 #: Days are permuted within stretches of this many; the first begins in 1900 and ends in 2079.
 DAYS = 65536
@@ -126,6 +133,26 @@ def _card(value: Column, key: str) -> Column:
     return _refill(value, F.when(valid, card).otherwise(permute_digits(digits, key, "number")))
 
 
+def _plain_phone(value: Column, key: str) -> Column:
+    """Permute area code and the rest within what the numbering plan allows: no code ends in 11, no area code has a 9 in the middle."""
+
+    def index(code: Column, size: int) -> Column:
+        rest = code % 100
+        return (F.floor(code / 100) - 2) * size + rest - F.when(rest > 11, 1).otherwise(0)
+
+    def code(index: Column, size: int) -> Column:
+        rest = index % size
+        return ((F.floor(index / size) + 2) * 100 + rest + F.when(rest >= 11, 1).otherwise(0)).cast("string")
+
+    part = lambda start, length: F.substring(value, start, length).cast("long")
+    right = index(part(4, 3), 99) * 10000 + part(7, 4)
+    moved = permute(index(part(1, 3), 89), right, F.lit(8 * 89), F.lit(8 * 99 * 10000), key, "plain phone")
+    text = lambda p: F.concat(
+        code(p.getField("left"), 89), code(F.floor(p.getField("right") / 10000), 99), F.lpad((p.getField("right") % 10000).cast("string"), 4, "0")
+    )
+    return _with_fields(moved, text)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that ``ANY`` matched."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
@@ -136,6 +163,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(DATE), _date(value, key))
         .when(whole(SSN), number("ssn"))
         .when(whole(CARD), _card(value, key))
+        .when(whole(PLAIN), _plain_phone(value, key))
         .otherwise(number("phone"))
     )
 

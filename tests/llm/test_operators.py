@@ -185,6 +185,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert b.removeprefix("again ") in a and c == rows[2][0] and d is None
 
 
+def test_phone_numbers_in_any_grouping(spark):
+    # Made-up phone numbers.
+    phones = ["+14155552671", "4155552671", "+49 30 1234567", "+33 1 42 68 53 00", "+44 20 7946 0958", "+49 (0)30/123456-78", "+1 415.555.2671"]
+    others = ["1155552671", "4115552671", "4151112671", "4155552671.5", "1700000000", "+1234567", "41555526710"]
+    rows = [(i, f"call {t}, or 10.0.0 now") for i, t in enumerate(phones + others)] + [(99, "+49 30 1234567 2024-02-29 +49 30 1234567 10.20.30.40")]
+    got = dict(pii.replace_personal_data(spark.createDataFrame(rows, "id int, text string").coalesce(1), "key").collect())
+    for i, phone in enumerate(phones):
+        new = got[i].removeprefix("call ").removesuffix(", or 10.0.0 now")
+        assert new != phone and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", phone)
+    assert re.fullmatch(pii.PLAIN, got[1].split(",")[0].removeprefix("call "))
+    assert all(got[i] == text for i, text in rows[len(phones) : -1])
+    first, date, second, address = re.fullmatch(r"(\+.{13}) (\S+) (\+.{13}) (\S+)", got[99]).groups()
+    assert first == second == got[2].removeprefix("call ").split(",")[0] and date != "2024-02-29" and address != "10.20.30.40"
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
