@@ -269,10 +269,23 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """Keep one document of each class of similar ones: that with the smallest id, and every document without an id."""
-    classes = similar_documents(docs, **options)
-    dropped = classes.filter("doc_id <> component_id").select(F.col("doc_id").alias(key := fresh("_dropped", docs))).distinct()
-    return docs.join(dropped, col("doc_id") == col(key), "left_anti")
+    """Keep exactly one row of each class of similar documents, and every row without words.
+
+    The row with the smallest id stays; rows without an id come last. Classes are
+    told by text, so ids may be missing, repeated or shared by different texts.
+    """
+    key = fresh("_row", docs)
+    digest = F.xxhash64("text")
+    row = F.xxhash64(F.col("doc_id").isNull(), F.col("doc_id"), digest)
+    classes = similar_documents(docs.select(digest.alias("doc_id"), "text"), **options).filter("n_shingles > 0")
+    classes = classes.select(F.col("doc_id").alias("digest"), F.col("component_id").alias("component")).distinct()
+    rows = docs.groupBy(row.alias("row"), digest.alias("digest"), "doc_id").agg(F.count("*").alias("n")).join(classes, "digest")
+    first = rows.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    judged = rows.join(first, "component").select(F.col("row").alias(key), (F.col("row") == F.col("first.row")).alias("stays"), "n")
+    keyed = docs.withColumn(key, row)
+    once = keyed.join(judged.filter("NOT stays OR n > 1").select(key), key, "left_anti")
+    repeated = keyed.join(judged.filter("stays AND n > 1").select(key), key, "left_semi").dropDuplicates([key])
+    return once.select(*map(col, docs.columns)).union(repeated.select(*map(col, docs.columns)))
 
 
 def shingle_classes(spark: SparkSession, folder: str) -> DataFrame:

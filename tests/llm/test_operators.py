@@ -52,6 +52,13 @@ def test_similar_documents_equals_all_pairs(docs, texts):
     assert any(r.doc_id != r.component_id for r in got)
 
 
+def test_one_row_of_each_class_stays_whatever_the_ids(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(20)) for name in "abcd")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a), (4, ""), (4, ""), (None, None)]
+    kept = shingle_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(1, a), (2, b), (3, c), (None, d), (4, ""), (4, ""), (None, None)], key=repr)
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((30, 16))
