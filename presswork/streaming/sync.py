@@ -38,11 +38,12 @@ def page_stream(
 ) -> DataFrame:
     """A stream of landed pages, one row per page, with ``file_name``.
 
-    JSON landing areas are read at most ``max_files`` new files per micro-batch.
+    At most ``max_files`` new files are read per micro-batch.
     """
     if source_format == "json":
         return PG.landed_pages_stream(spark, path, page_schema, max_files)
-    return spark.readStream.schema(page_schema).parquet(stream_source(spark, path, page_schema))
+    reader = spark.readStream.schema(page_schema).option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(stream_source(spark, path, page_schema))
 
 
 def run_available(stream: DataFrame, process, checkpoint: str, interval: str | None = None):

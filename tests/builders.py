@@ -6,6 +6,8 @@ All people, ids and values here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 from decimal import Decimal
 
 from presswork import schemas
@@ -69,3 +71,14 @@ def passes_df(spark, rows):
 
 def pauses_df(spark, rows):
     return spark.createDataFrame(rows, schemas.PAUSES)
+
+
+def land_pages(folder, pages):
+    """Write the records of each page as a file; the last name gets the oldest write time."""
+    os.makedirs(folder)
+    for i, records in enumerate(pages):
+        path = os.path.join(folder, f"page-{i}.json")
+        with open(path, "w") as f:
+            json.dump({"succeeded": True, "totalPages": len(pages), "data": records}, f)
+        os.utime(path, (1_700_000_000 - 100 * i,) * 2)
+    return str(folder)

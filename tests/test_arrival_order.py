@@ -2,27 +2,13 @@
 
 from __future__ import annotations
 
-import json
-import os
-
 import pytest
 
-from builders import attendance_df, employee, employees_df
+from builders import attendance_df, employee, employees_df, land_pages
 from presswork import schemas
 from presswork.streaming import stats, sync
 
 
-def _land(folder, pages):
-    """Write the records of each page (made up for these tests) as a file; the last name gets the oldest write time."""
-    os.makedirs(folder)
-    for i, records in enumerate(pages):
-        path = os.path.join(folder, f"page-{i}.json")
-        with open(path, "w") as f:
-            json.dump({"succeeded": True, "totalPages": len(pages), "data": records}, f)
-        os.utime(path, (1_700_000_000 - 100 * i,) * 2)
-    return str(folder)
-
-
 def _day(hours, clock_out):
     return {
         "id": "r", "employeeIdentifier": "a", "attendanceDate": "2024-03-01", "shiftStartTime": "2024-03-01T03:30:00Z",
@@ -33,7 +19,7 @@ def _day(hours, clock_out):
 
 @pytest.mark.parametrize("max_files", [1, 1000])
 def test_attendance_keeps_the_last_named_record(spark, tmp_path, max_files):
-    landing = _land(tmp_path / "in", [[_day(0.0, False)], [_day(4.0, False)], [_day(9.0, True)]])
+    landing = land_pages(tmp_path / "in", [[_day(0.0, False)], [_day(4.0, False)], [_day(9.0, True)]])
     people = employees_df(spark, [employee(1, "a")])
     table, _ = sync.sync_attendance(spark, landing, people, attendance_df(spark, []), str(tmp_path / "t"), "json", max_files)
     assert table.columns == list(schemas.ATTENDANCE_COLUMNS)
@@ -50,7 +36,7 @@ def test_employees_keep_the_last_named_record_and_machine(spark, tmp_path, max_f
 
     pages = [[person("a", "first", "Komori")], [person("a", "second", "Ryobi 2"), person("new", "x")], [person("a", "third"), person("new", "y")]]
     people = employees_df(spark, [employee(5, "a", machine="Ryobi 3")])
-    table, _ = sync.sync_employees(spark, _land(tmp_path / "in", pages), people, str(tmp_path / "t"), "json", max_files)
+    table, _ = sync.sync_employees(spark, land_pages(tmp_path / "in", pages), people, str(tmp_path / "t"), "json", max_files)
     assert sorted((r.id, r.employee_id, r.jobtitle, r.machine) for r in table.collect()) == [
         (5, "a", "third", "Ryobi 2"), (6, "new", "y", None),
     ]
@@ -66,7 +52,7 @@ def test_leave_requests_keep_first_dates_and_last_status(spark, tmp_path, max_fi
 
     pages = [[request("05", "Pending")], [request("06", "Rejected")], [request("07", "Approved")]]
     none = spark.createDataFrame([], schemas.LEAVE_REQUESTS)
-    table, _ = sync.sync_leave_requests(spark, _land(tmp_path / "in", pages), none, str(tmp_path / "t"), "json", max_files)
+    table, _ = sync.sync_leave_requests(spark, land_pages(tmp_path / "in", pages), none, str(tmp_path / "t"), "json", max_files)
     assert [(str(r.to_date), r.status) for r in table.collect()] == [("2024-03-05", "Approved")]
 
 
@@ -77,5 +63,5 @@ def test_leave_balances_keep_the_last_named_list_and_clearing(spark, tmp_path, m
 
     pages = [[balance("a", 1.0), balance("b", 1.0)], [balance("a", 2.0)], [balance("a", 3.0), balance("b")]]
     none = spark.createDataFrame([], schemas.LEAVE_BALANCES)
-    table, _ = sync.sync_leave_balances(spark, _land(tmp_path / "in", pages), none, str(tmp_path / "t"), "json", max_files)
+    table, _ = sync.sync_leave_balances(spark, land_pages(tmp_path / "in", pages), none, str(tmp_path / "t"), "json", max_files)
     assert [(r.employee_identifier, r.available_balance) for r in table.collect()] == [("a", 3.0)]
