@@ -14,11 +14,11 @@ import argparse
 import inspect
 import sys
 
-from presswork.plans import dashboard, history, ingest, overtime, payroll, production, sync
+from presswork.plans import dashboard, history, ingest, overtime, packs, payroll, production, sync
 from presswork.session import build_session
 from presswork.sources.export import export_report
 
-MODULES = (dashboard, overtime, production, payroll, ingest, sync, history)
+MODULES = (dashboard, overtime, production, payroll, packs, ingest, sync, history)
 
 
 def find_job(name: str):

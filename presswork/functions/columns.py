@@ -63,6 +63,11 @@ def machine_key_of(value: str) -> str:
     return config.MACHINE_KEY_ALIASES.get(k, k)
 
 
+def machine_keys_of(values: str | Iterable[str]) -> list[str]:
+    """The distinct machine keys of one or several parameter values."""
+    return sorted({machine_key_of(v) for v in ([values] if isinstance(values, str) else values)})
+
+
 def canonical_division(c: str | Column, divisions: Iterable[str] = config.CANONICAL_DIVISIONS) -> Column:
     """The canonical spelling of a division; a miss keeps the original value."""
     pairs = []

@@ -227,21 +227,14 @@ def most_late_details(days: DataFrame) -> DataFrame:
     """Each late day of the most-late winners, with minutes late recomputed.
 
     Minutes are whole minutes from shift start to clock-in, rounded down, so a
-    day 30 seconds late shows 0.
+    day 30 seconds late shows 0. If employee rows share an id, each of their
+    days shows once, under its own name.
     """
-    winners = most_late(days).select(
-        "employee_id", F.col("name").alias("winner_name"), "late_count"
-    )
-    late = days.where("late").select("employee_id", "attendance_date", "shift_start", "first_in")
+    winners = most_late(days).groupBy("employee_id").agg(F.max("late_count").alias("late_count"))
+    late = days.where("late").select("employee_id", "name", "attendance_date", "shift_start", "first_in")
     minutes = F.floor(C.whole_seconds_between("shift_start", "first_in") / 60).cast("bigint")
-    return late.join(winners, "employee_id", "inner").select(
-        "employee_id",
-        F.col("winner_name").alias("name"),
-        "attendance_date",
-        "shift_start",
-        "first_in",
-        minutes.alias("late_minutes"),
-        "late_count",
+    return late.join(winners, "employee_id").select(
+        "employee_id", "name", "attendance_date", "shift_start", "first_in", minutes.alias("late_minutes"), "late_count"
     )
 
 

@@ -195,7 +195,7 @@ def job_pass_counts(
     passes: DataFrame,
     lo: dt.date | str,
     hi: dt.date | str,
-    machine: str | None = None,
+    machine: str | Iterable[str] | None = None,
 ) -> DataFrame:
     """Distinct passes per job number, job name and machine key in a date range.
 
@@ -203,8 +203,8 @@ def job_pass_counts(
     together.
     """
     sel = passes_in_period(passes, lo, hi).withColumn("machine", C.machine_key("machine_used"))
-    if machine is not None and machine.strip().lower() != "all":
-        sel = sel.where(F.col("machine") == F.lit(C.machine_key_of(machine)))
+    if machine is not None and not (isinstance(machine, str) and machine.strip().lower() == "all"):
+        sel = sel.where(F.col("machine").isin(C.machine_keys_of(machine)))
     joined = sel.select("cid", "job_id", "machine").join(jobs.select("job_id", "job_no", "job_name"), "job_id")
     return joined.groupBy("job_no", "job_name", "machine").agg(F.count_distinct("cid").alias("passes"))
 
@@ -212,15 +212,15 @@ def job_pass_counts(
 # --- crew hours per machine -------------------------------------------------------------
 
 
-def crew_days(days: DataFrame, machines: Iterable[str]) -> DataFrame:
-    """``employee_days`` rows of employees whose machine key is one of ``machines``."""
-    keys = sorted({C.machine_key_of(m) for m in machines})
+def crew_days(days: DataFrame, machines: str | Iterable[str]) -> DataFrame:
+    """``employee_days`` rows of employees whose machine key is that of one of ``machines``."""
+    keys = C.machine_keys_of(machines)
     return days.withColumn("machine_key", C.machine_key("machine")).where(F.col("machine_key").isin(keys))
 
 
-def gross_hours_by_machine(days: DataFrame, machine: str) -> DataFrame:
-    """Gross hours per employee of one machine, every day in range included."""
-    g = crew_days(days, [machine]).groupBy("machine_key", "employee_id", "name", "machine", "jobtitle").agg(
+def gross_hours_by_machine(days: DataFrame, machine: str | Iterable[str]) -> DataFrame:
+    """Gross hours per employee of one or several machines, every day in range included."""
+    g = crew_days(days, machine).groupBy("machine_key", "employee_id", "name", "machine", "jobtitle").agg(
         F.sum("gross_hours").alias("gross")
     )
     return g.select(
@@ -228,9 +228,9 @@ def gross_hours_by_machine(days: DataFrame, machine: str) -> DataFrame:
     )
 
 
-def overtime_by_machine(days: DataFrame, machine: str) -> DataFrame:
-    """Effective and overtime hours per employee of one machine, over days with positive overtime."""
-    rows = crew_days(days, [machine]).where(F.col("overtime_hours") > 0)
+def overtime_by_machine(days: DataFrame, machine: str | Iterable[str]) -> DataFrame:
+    """Effective and overtime hours per employee of one or several machines, over days with positive overtime."""
+    rows = crew_days(days, machine).where(F.col("overtime_hours") > 0)
     g = rows.groupBy("machine_key", "employee_id", "name").agg(
         F.sum("effective_hours").alias("e"), F.sum("overtime_hours").alias("o")
     )
@@ -257,15 +257,14 @@ def _utilization(production_minutes: Column, divisor_minutes: Column) -> Column:
     return F.when(divisor_minutes > 0, F.least(F.lit(100.0), pct)).otherwise(F.lit(0.0))
 
 
-def employee_utilization(gross: DataFrame, production: DataFrame, machine: str) -> DataFrame:
-    """Per employee of a press: gross hours against the press's whole production time.
+def employee_utilization(gross: DataFrame, production: DataFrame, machine: str | Iterable[str]) -> DataFrame:
+    """Per employee of one or several presses: gross hours against the press's whole production time.
 
     Every employee is credited with the machine's total minutes; the share is
     capped at 100 and is 0 when the employee's rounded minutes are not
     positive. No passes in range gives no rows.
     """
-    key = C.machine_key_of(machine)
-    total = production.where(F.col("machine") == F.lit(key)).select(
+    total = production.where(F.col("machine").isin(C.machine_keys_of(machine))).select(
         F.col("machine").alias("machine_key"), F.col("total_minutes").alias("production_minutes")
     )
     m = _whole_minutes_half_up(F.col("gross"))
@@ -275,26 +274,36 @@ def employee_utilization(gross: DataFrame, production: DataFrame, machine: str)
         "gross_hours",
         "production_minutes",
         _utilization(F.col("production_minutes"), m).alias("utilization"),
+        "machine_key",
     )
 
 
 def overtime_with_jobs(overtime: DataFrame, job_counts: DataFrame) -> DataFrame:
-    """Each employee's overtime figures with the press's whole job list for the range.
+    """Each employee's overtime figures with the whole job list of their press for the range.
 
-    ``job_counts`` holds one machine's jobs; its list is one row per machine
-    key (bounded by the passes one press runs in the range), broadcast to the
-    employee rows of that key; it is empty without passes.
+    ``job_counts`` holds the jobs of the same presses. Each press's list, empty
+    without passes, is one row, repeated for every employee of the press.
     """
     item = F.struct(F.col("job_no"), F.col("job_name"), F.col("passes"))
     listed = job_counts.groupBy(F.col("machine").alias("machine_key")).agg(
         F.array_sort(F.collect_list(item)).alias("jobs")
     )
     empty = F.array().cast("array<struct<job_no:string,job_name:string,passes:bigint>>")
-    return overtime.join(F.broadcast(listed), "machine_key", "left").select(
-        "employee_id", "name", "effective_hours", "overtime_hours", F.coalesce(F.col("jobs"), empty).alias("jobs")
+    return overtime.join(listed, "machine_key", "left").select(
+        "employee_id", "name", "effective_hours", "overtime_hours", F.coalesce(F.col("jobs"), empty).alias("jobs"), "machine_key"
     )
 
 
+def idle_crew(idle: DataFrame, crew: DataFrame) -> DataFrame:
+    """Crew members whose effective hours exceed their press's productive hours, with ``idle_hours``, the difference.
+
+    ``idle`` is the ``machine_idle`` report of the same range, one row per press.
+    """
+    hours = F.col("effective_hours") - F.col("productive_hours")
+    both = crew.join(F.broadcast(idle.select("machine", "productive_hours")), "machine")
+    return both.select("machine", "employee_id", "name", "effective_hours", "productive_hours", hours.alias("idle_hours")).where("idle_hours > 0")
+
+
 def machine_idle(
     times: DataFrame,
     days: DataFrame,

@@ -237,8 +237,8 @@ MOST_LATE_DETAILS_SQL = f"""
 WITH {_days_sql(RANK_LO, RANK_HI)},
 c AS (SELECT employee_id, name, floor, division, machine, count(*) AS late_count
       FROM days WHERE late GROUP BY ALL),
-w AS (SELECT * FROM c WHERE late_count = (SELECT max(late_count) FROM c))
-SELECT d.employee_id, w.name, d.attendance_date, d.shift_start, d.first_in,
+w AS (SELECT DISTINCT employee_id, late_count FROM c WHERE late_count = (SELECT max(late_count) FROM c))
+SELECT d.employee_id, d.name, d.attendance_date, d.shift_start, d.first_in,
        CAST(floor(date_diff('second', d.shift_start, d.first_in) / 60) AS BIGINT) AS late_minutes, w.late_count
 FROM days d JOIN w ON d.employee_id = w.employee_id
 WHERE d.late

@@ -100,7 +100,7 @@ def effective_hours_by_machine(
 def employee_utilization(spark: SparkSession, base_dir: str, machine="KOMORI", lo=LO, hi=HI) -> DataFrame:
     t = Tables(spark, base_dir)
     gross = P.gross_hours_by_machine(_days(t, lo, hi), machine)
-    return P.employee_utilization(gross, P.production_time(t.passes, lo, hi), machine)
+    return P.employee_utilization(gross, P.production_time(t.passes, lo, hi), machine).drop("machine_key")
 
 
 @named_period("mon_sun")
@@ -108,7 +108,7 @@ def overtime_with_jobs(spark: SparkSession, base_dir: str, machine="KOMORI", lo=
     t = Tables(spark, base_dir)
     overtime = P.overtime_by_machine(_days(t, lo, hi), machine)
     jobs = P.job_pass_counts(t.jobs, t.passes, lo, hi, machine)
-    return P.overtime_with_jobs(overtime, jobs)
+    return P.overtime_with_jobs(overtime, jobs).drop("machine_key")
 
 
 @named_period("mon_sun")

@@ -1,4 +1,4 @@
-"""Writing jobs: streaming syncs, the scheduled HR run, report exports and snapshots.
+"""Writing jobs: streaming syncs, the scheduled HR run and report exports.
 
 Each job writes under a fresh folder in the session's work folder (the shared
 ``spark.checkpoint.dir``) and returns the written result read back, so the
@@ -13,12 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork import config, schemas
-from presswork.functions import columns as C
-from presswork.functions.periods import period_bounds
-from presswork.operators import attendance as A
+from presswork import schemas
 from presswork.operators import ingest as I
-from presswork.operators import overtime as OV
 from presswork.operators import merge as M
 from presswork.plans import ingest as G
 from presswork.plans import production as P
@@ -181,64 +177,6 @@ def export_machine_idle_report(
     ).json(out)
 
 
-SNAPSHOT_SCHEMA = "report string, path string, rows bigint"
-
-
-def dashboard_snapshot(
-    spark: SparkSession,
-    base_dir: str,
-    day="2024-03-20",
-    floor: str = "all",
-    out_root: str | None = None,
-    parallel: int = 4,
-) -> DataFrame:
-    """Materialise the dashboard bundle for one day and floor as Parquet folders.
-
-    Day reports cover that day (on the chosen floor); rankings and exception
-    lists cover the 30 days up to it; the production reports cover its
-    Monday-to-Sunday week. Attendance is scanned once: the 30 days of
-    employee-day rows are written to the run folder first, and every
-    attendance report of the bundle reads that table. Returns one row per
-    written report with its folder and row count.
-    """
-    out = out_root or new_run_dir(spark, "dashboard_snapshot")
-    t = Tables(spark, base_dir)
-    lo30, hi30 = period_bounds("last 30 days", day)
-    wlo, whi = period_bounds("this week", day, "mon_sun")
-    write_replacing(A.employee_days(t.employees, t.attendance, lo30, hi30), f"{out}/_employee_days")
-    month = spark.read.parquet(f"{out}/_employee_days")
-    today = month.where((F.col("attendance_date") == F.lit(hi30)) & C.matches_any("floor", floor))
-    frames = {
-        "attendance_stats": A.attendance_stats(t.employees, today, floor),
-        "present_days": A.present_days(today),
-        "absent_days": A.absent_days(today),
-        "on_time_days": A.on_time_days(today),
-        "late_days": A.late_days(today),
-        "no_clock_out_days": A.no_clock_out_days(today),
-        "most_on_time": A.most_on_time(today),
-        "most_missing_clock_out": A.most_missing_clock_out(today),
-        "most_late_details": A.most_late_details(today),
-        "most_late": A.most_late(month.where(C.matches_any("floor", floor))),
-        "weekday_absentees": OV.weekday_absentees(month),
-        "division_exceptions": OV.division_exceptions(month, hi30),
-        "overtime_by_weekday": OV.overtime_by_weekday(month.where(C.matches_any("floor", config.NIGHT_FLOORS))),
-        "top_attendance_low_hours": OV.top_attendance_low_hours(month),
-        "machine_idle": P.machine_idle(spark, base_dir, wlo, whi),
-        "production_time": P.production_time(spark, base_dir, wlo, whi),
-    }
-
-    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
-        name, df = item
-        path = f"{out}/{name}"
-        write_replacing(df, path)
-        return name, path, spark.read.parquet(path).count()
-
-    # Reports are independent jobs; submitting them together lets the scheduler fill the cluster.
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        rows = list(pool.map(write, frames.items()))
-    return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
-
-
 def attendance_stream_stats(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
     out = out_root or new_run_dir(spark, "attendance_stream_stats")

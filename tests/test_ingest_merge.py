@@ -262,24 +262,6 @@ def test_polling_sync_resumes_from_its_checkpoint(spark, tmp_path):
     assert polled == _rows(once)
 
 
-def test_dashboard_snapshot_writes_each_report_exactly(spark, tmp_path):
-    from presswork.plans import dashboard as D
-    from presswork.plans import overtime as O
-    from presswork.plans import sync as PS
-
-    base = os.path.join(DATA_ROOT, "sf0.01")
-    written = {r.report: r for r in PS.dashboard_snapshot(spark, base, day="2024-03-20", out_root=str(tmp_path)).collect()}
-    direct = {
-        "attendance_stats": D.attendance_stats(spark, base, "all", "2024-03-20", "2024-03-20"),
-        "late_days": D.late_days(spark, base, "all", "2024-03-20", "2024-03-20"),
-        "most_late": D.most_late(spark, base, "all", "2024-02-20", "2024-03-20"),
-        "division_exceptions": O.division_exceptions(spark, base, "2024-03-20"),
-    }
-    for name, df in direct.items():
-        back = spark.read.parquet(written[name].path)
-        assert _rows(back) == _rows(df) and written[name].rows == back.count()
-
-
 def test_json_export_keeps_null_fields_and_replaces_on_rerun(spark, tmp_path):
     import glob
     import json

@@ -309,3 +309,12 @@ def test_leave_covers_absences_inclusively_and_only_when_approved(spark):
     )
     got = A.unexplained_absences(_days(spark, emps, rows), leave, "2024-01-01", "2024-01-06").collect()
     assert sorted(r.attendance_date.day for r in got) == [1, 4, 5, 6]
+
+
+def test_late_days_of_employees_sharing_an_id_show_once_each(spark):
+    people = employees_df(spark, [employee(1, "a", name="First"), employee(2, "a", name="Second"), employee(3, "b")])
+    late = [day("a", "2024-03-01", "09:10:00"), day("a", "2024-03-04", "09:05:30"), day("b", "2024-03-01", "09:01:00")]
+    got = A.most_late_details(A.employee_days(people, attendance_df(spark, late), None, None)).collect()
+    assert sorted((r.name, r.attendance_date.day, r.late_minutes, r.late_count) for r in got) == [
+        ("First", 1, 10, 2), ("First", 4, 5, 2), ("Second", 1, 10, 2), ("Second", 4, 5, 2),
+    ]
