@@ -31,7 +31,7 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 BLANKS = b" \t"
 
 #: About this many bytes of text are counted at once.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 #: Columns of scored phrases, and the Arrow types of the columns handled here.
 SCORED = {"lang": "string", "phrase": "string", "a": "bigint", "l": "bigint", "r": "bigint", "n": "bigint", "score": "bigint"}

@@ -50,12 +50,12 @@ def _page_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ]))
 
 
-def node_importance(pages: DataFrame) -> DataFrame:
+def node_importance(pages: DataFrame, run: str) -> DataFrame:
     """``importance``, from 0 to 1, of each ``node`` in the merged tree of a ``host``, and how many ``pages`` have it.
 
     ``pages`` has ``host`` and ``html``. A layout or text that is on k of a node's m pages has an entropy of log k to
     the base m. A node matters as much as the more varied of its layouts and of all texts in it. The tree of all pages
-    has the host ``ALL``.
+    has the host ``ALL``. Counts go to the folder ``run``, so that pages are read once.
     """
     features = pages.mapInArrow(_page_features, FEATURES).groupBy("host", "path", "is_text", "feature").agg(F.count("*").alias("k"))
     trees = features.withColumn("host", F.explode(F.array("host", F.lit(ALL))))
@@ -67,6 +67,8 @@ def node_importance(pages: DataFrame) -> DataFrame:
         F.count_if(text).alias("texts"),
         F.sum(F.when(text, F.ln(k))).alias("text_sum"),
     )
+    nodes.write.parquet(f"{run}/counts")
+    nodes = pages.sparkSession.read.parquet(f"{run}/counts")
     log_m = F.when(F.col("pages") > 1, F.ln("pages"))  # NULL on one page, where nothing can repeat
     own = nodes.select(
         "host", "path", "pages", "texts",
@@ -98,9 +100,8 @@ def extract_main_text(
     spark = pages.sparkSession
     run = new_run_dir(spark, "main-text")
     out, host, low = fresh(out, pages.drop(html)), fresh("_host", pages), fresh("_low", pages)
-    node_importance(pages.select(host_of(col(url)).alias("host"), F.coalesce(col(html), F.lit("")).alias("html"))).write.parquet(
-        f"{run}/nodes"
-    )
+    sources = pages.select(host_of(col(url)).alias("host"), F.coalesce(col(html), F.lit("")).alias("html"))
+    node_importance(sources, run).write.parquet(f"{run}/nodes")
     nodes = spark.read.parquet(f"{run}/nodes")
     whole = nodes.where("is_root").groupBy("host").agg(F.max("importance").alias("whole"))
     repeated = nodes.join(whole, "host").where((F.col("pages") >= least_pages) & (F.col("importance") < share * F.col("whole")))

@@ -94,7 +94,7 @@ def test_pages_without_text_or_host(spark):
     assert _texts(spark, []) == {}
 
 
-def test_importance_is_the_entropy_of_what_a_node_holds(spark):
-    pages = [("h", f"<div>same</div><p>{i}</p>") for i in range(4)]
-    got = {r.importance for r in node_importance(spark.createDataFrame(pages, "host string, html string")).where("host = 'h'").collect()}
+def test_importance_is_the_entropy_of_what_a_node_holds(spark, tmp_path):
+    pages = spark.createDataFrame([("h", f"<div>same</div><p>{i}</p>") for i in range(4)], "host string, html string")
+    got = {r.importance for r in node_importance(pages, str(tmp_path)).where("host = 'h'").collect()}
     assert got == {0.0, 1.0}
