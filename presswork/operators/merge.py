@@ -64,6 +64,13 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[str], cols: lis
     return g.select(*keys, "_last.*").select(*cols)
 
 
+def with_changes(after: DataFrame, before: DataFrame, out: str = "changed") -> DataFrame:
+    """Mark the rows of ``after`` that had no equal in ``before``, a part of the same table, as they are new or differ."""
+    had = before.select(*(F.col(c).alias(f"_{c}") for c in before.columns)).distinct().withColumn("_had", F.lit(True))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in before.columns]
+    return after.join(had, same, "left").select(*after.columns, F.col("_had").isNull().alias(out))
+
+
 def upsert_attendance(attendance: DataFrame, records: DataFrame) -> DataFrame:
     """Merge valid converted records into attendance on (employee_id, attendance_date).
 
@@ -141,7 +148,7 @@ SYNCED_COLUMNS = (
 )
 
 
-def upsert_employees(employees: DataFrame, flat: DataFrame) -> DataFrame:
+def upsert_employees(employees: DataFrame, flat: DataFrame, start: DataFrame | None = None) -> DataFrame:
     """Apply flattened active feed records to the employees table by ``employee_id``.
 
     Per id the last record wins, except the machine, which is the last
@@ -149,7 +156,8 @@ def upsert_employees(employees: DataFrame, flat: DataFrame) -> DataFrame:
     when NULL and keep id, floor, off-days and shift bounds; the machine is
     replaced only by a non-NULL one. Unknown ids are inserted with new ids and
     ``00:00:00`` shift bounds. Rows not in the feed, and rows without an id,
-    stay unchanged.
+    stay unchanged. New ids follow ``start`` (a ``max_id`` frame), by default that
+    of ``employees``, which may be only a part of the table.
     """
     seq = _seq("file_name", "position")
     rec = flat.where(F.col("employee_id").isNotNull())
@@ -175,7 +183,7 @@ def upsert_employees(employees: DataFrame, flat: DataFrame) -> DataFrame:
     )
     known = employees.where(F.col("employee_id").isNotNull()).select("employee_id").distinct()
     new = latest.join(known, "employee_id", "left_anti")
-    new = assign_dense_ids(new, max_id(employees), ["first_seq", "employee_id"])
+    new = assign_dense_ids(new, start if start is not None else max_id(employees), ["first_seq", "employee_id"])
     inserted = new.select(
         F.col("new_id").alias("id"),
         "employee_id",
@@ -230,14 +238,15 @@ def patch_employees(employees: DataFrame, patches: DataFrame) -> DataFrame:
 
     ``patches`` has one row per employee id with a map ``fields`` of column
     name to new text value; a key present with a NULL value sets NULL, an
-    absent key keeps the column. Rows without a matching id are unchanged.
+    absent key keeps the column. The surrogate ``id`` never changes. Rows without
+    a matching id are unchanged.
     """
     cols = list(schemas.EMPLOYEE_COLUMNS)
     types = {f.name: f.dataType for f in schemas.EMPLOYEES.fields}
     joined = employees.join(patches.select("employee_id", F.col("fields").alias("_m")), "employee_id", "left")
 
     def patched(c: str) -> Column:
-        if c in ("id", "employee_id"):
+        if c == "id":
             return F.col(c)
         has = F.coalesce(F.map_contains_key("_m", F.lit(c)), F.lit(False))
         return F.when(has, F.element_at("_m", F.lit(c)).try_cast(types[c])).otherwise(F.col(c)).alias(c)
@@ -318,15 +327,6 @@ def upsert_leave_requests(table: DataFrame, rows: DataFrame) -> DataFrame:
     return g.select("id", "fx.*", "mu.*")
 
 
-def leave_request_counts(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Inserted and updated counts of exploded request rows, in arrival order; one row."""
-    c = _new_and_updated(rows, table, ["id"])
-    return c.agg(
-        F.coalesce(F.sum("_new"), F.lit(0)).cast("bigint").alias("inserted"),
-        F.coalesce(F.sum("_upd"), F.lit(0)).cast("bigint").alias("updated"),
-    )
-
-
 def latest_balance_records(records: DataFrame) -> DataFrame:
     """Each employee's last balance record by arrival; records without an employee id are skipped."""
     seq = _seq("file_name", "position")

@@ -69,74 +69,40 @@ def sync_leave(spark: SparkSession, base_dir: str, out_root: str | None = None)
 HR_RUN_SCHEMA = "table_name string, rows bigint, changed bigint, succeeded boolean"
 
 
-def _changed(after: DataFrame, before: DataFrame) -> int:
-    """Rows of ``after`` that were inserted or differ from ``before`` (as multisets)."""
-    return after.exceptAll(before).count()
-
-
-def hr_sync_run(spark: SparkSession, base_dir: str, out_root: str | None = None, parallel: int = 3) -> DataFrame:
+def hr_sync_run(
+    spark: SparkSession, base_dir: str, out_root: str | None = None, parallel: int = 3, max_files: int = 1_000_000
+) -> DataFrame:
     """The scheduled HR run: employees, then attendance against them, then leave.
 
     Every step is a streaming sync with its own checkpoint under ``out_root``:
     a stopped run resumes with the steps' unprocessed files, and a second run
     on the same landed files processes nothing and changes nothing. Employees
     go first because attendance off-days read them; attendance and the two
-    leave feeds then run as concurrent streaming queries. Changed attendance
-    rows are counted only within the dates the run rewrote. A failing step
-    leaves its table at its last committed batch and is reported with
-    ``succeeded`` false; the other steps go on.
+    leave feeds then run as concurrent streaming queries. Each merge counts the
+    rows it changes as it writes them; up to ``max_files`` files are one merge, in
+    which a row counts once. A failing step leaves its table at its last committed batch and is
+    reported with ``succeeded`` false; the other steps go on.
     """
     t = Tables(spark, base_dir)
     out = out_root or new_run_dir(spark, "hr_sync_run")
 
-    def step(name: str, before: DataFrame, run, scope=None) -> tuple[tuple, DataFrame | None]:
+    def step(name: str, table: DataFrame, store, sync, *sources) -> tuple[str, int, int, bool]:
         try:
-            after = run()
-            changed = _changed(*scope(after, before)) if scope is not None else _changed(after, before)
-            return (name, after.count(), changed, True), after
+            changed, done = sync(spark, t.path(sources[0]), *sources[1:], table, out, max_files=max_files)[1].total("changed"), True
         except Exception:
             log.exception("the sync of %s failed", name)
-            return (name, before.count(), 0, False), None
-
-    att_store = SY.attendance_store(spark, out)
-    att_last = att_store.last_batch_id()
-
-    def touched_dates_only(after: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
-        # Rows can only change in dates this run rewrote; compare just those, not the whole table.
-        touched = att_store.touched_since(att_last)
-        if touched is None:
-            return after.limit(0), before.limit(0)
-        keep = F.col("attendance_date").eqNullSafe(F.col("part"))
-        return (
-            after.join(F.broadcast(touched), keep, "left_semi"),
-            before.join(F.broadcast(touched), keep, "left_semi"),
-        )
-
-    emp_before = SY.employees_store(spark, out).current(t.employees)
-    emp_row, employees = step(
-        "employees", emp_before, lambda: SY.sync_employees(spark, t.path("employee_pages"), t.employees, out)[0]
-    )
-    employees = employees if employees is not None else emp_before
+            changed, done = 0, False
+        return name, store(spark, out).current(table).count(), changed, done
+
+    rows = [step("employees", t.employees, SY.employees_store, SY.sync_employees, "employee_pages")]
+    employees = SY.employees_store(spark, out).current(t.employees)
     later = [
-        (
-            "attendance",
-            att_store.current(t.attendance),
-            lambda: SY.sync_attendance(spark, t.path("attendance_pages"), employees, t.attendance, out)[0],
-            touched_dates_only,
-        ),
-        (
-            "leave_requests",
-            SY.leave_requests_store(spark, out).current(t.leave_requests),
-            lambda: SY.sync_leave_requests(spark, t.path("leave_request_pages"), t.leave_requests, out)[0],
-        ),
-        (
-            "leave_balances",
-            SY.leave_balances_store(spark, out).current(t.leave_balances),
-            lambda: SY.sync_leave_balances(spark, t.path("leave_balance_pages"), t.leave_balances, out)[0],
-        ),
+        ("attendance", t.attendance, SY.attendance_store, SY.sync_attendance, "attendance_pages", employees),
+        ("leave_requests", t.leave_requests, SY.leave_requests_store, SY.sync_leave_requests, "leave_request_pages"),
+        ("leave_balances", t.leave_balances, SY.leave_balances_store, SY.sync_leave_balances, "leave_balance_pages"),
     ]
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        rows = [emp_row] + [r for r, _ in pool.map(lambda a: step(*a), later)]
+        rows += pool.map(lambda args: step(*args), later)
     return spark.createDataFrame(rows, HR_RUN_SCHEMA)
 
 

@@ -25,8 +25,8 @@ def laid_out(name: str, df: DataFrame) -> tuple[DataFrame, str | None]:
         df = df.withColumn("pass_date", F.to_date("pass_start"))
     col = PARTITIONED.get(name)
     if col is not None:
-        # One writer task per date value keeps the file count at one per partition.
-        df = df.repartition(F.col(col))
+        # Few files per date, but several writers for a date that is large.
+        df = df.hint("rebalance", F.col(col))
     return df, col
 
 

@@ -18,13 +18,10 @@ from presswork import schemas
 from presswork.operators import history as H
 from presswork.operators import ingest as I
 from presswork.sources import pages as PG
-from presswork.streaming.store import VersionedTable, in_values
+from presswork.streaming.keyed import PART, KeyedTable
+from presswork.streaming.store import in_values
 from presswork.streaming.sync import page_stream, run_available
 
-#: The stored column that says which part holds a key.
-PART = "key_part"
-
-
 @dataclass
 class KeptHistory:
     """A history per key, stored under ``root`` and extended batch by batch.
@@ -32,7 +29,7 @@ class KeptHistory:
     ``extend`` merges stored rows and new ones, and ``overtaken`` finds the keys
     whose new rows belong before some already merged. Those start again from
     their rows in ``base``, which ``is_base`` tells from the others, and from
-    everything logged. ``parts`` must not change for an existing ``root``.
+    everything logged.
     """
 
     spark: SparkSession
@@ -44,40 +41,34 @@ class KeptHistory:
     extend: Callable[[DataFrame, DataFrame], DataFrame]
     overtaken: Callable[[DataFrame, DataFrame], DataFrame]
     beside: T.StructType | None = None
-    parts: int = 16
 
     def __post_init__(self) -> None:
-        stored = T.StructType([*self.schema.fields, T.StructField(PART, T.IntegerType())])
-        self.store = VersionedTable(self.spark, f"{self.root}/histories", stored, PART, self.beside)
-
-    def _parted(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PART, F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int"))
+        self.store = KeyedTable(self.spark, f"{self.root}/histories", self.schema, self.key, self.beside)
 
     def current(self) -> DataFrame:
-        return self.store.current(self._parted(self.base)).select(*self.schema.fieldNames())
+        return self.store.current(self.base)
 
     def add(self, fresh: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch. Doing it again after a failure gives the same result."""
         log = f"{self.root}/log"
-        fresh = self._parted(fresh).persist()
+        fresh = self.store.parted(fresh).persist()
         try:
-            fresh.write.mode("overwrite").partitionBy(PART).parquet(f"{log}/batch_id={batch_id}")
-            touched = fresh.select(PART).distinct()
-            parts = [r[0] for r in touched.collect()]
+            fresh.write.mode("overwrite").partitionBy(PART.name).parquet(f"{log}/batch_id={batch_id}")
+            parts = self.store.parts_of(fresh)
             if not parts:
                 return
-            known = self.store.current(self._parted(self.base), before=batch_id, only=parts, beside=True)
-            late = self._parted(self.overtaken(known, fresh))
-            late_parts = [r[0] for r in late.select(PART).distinct().collect()]
+            known = self.store.current(self.base, before=batch_id, only=parts, beside=True)
+            late = self.overtaken(known, fresh)
+            late_parts = self.store.parts_of(late)
             rows = fresh
             if late_parts:
                 late = late.select(self.key, F.lit(True).alias("late"))
                 fields = [*fresh.schema.fields, T.StructField("batch_id", T.LongType())]
                 logged = self.spark.read.schema(T.StructType(fields)).parquet(log)
-                earlier = logged.where((F.col("batch_id") < batch_id) & in_values(PART, late_parts)).drop("batch_id")
+                earlier = logged.where((F.col("batch_id") < batch_id) & in_values(PART.name, late_parts)).drop("batch_id")
                 rows = fresh.unionByName(earlier.join(late, self.key, "left_semi"))
                 known = known.join(late, self.key, "left").where(F.col("late").isNull() | self.is_base).drop("late")
-            self.store.write(self._parted(self.extend(known, rows)), batch_id, touched)
+            self.store.write_parts(self.extend(known, rows.drop(PART.name)), batch_id, parts)
         finally:
             fresh.unpersist()
 

@@ -150,8 +150,8 @@ class VersionedTable:
         out = f"{self.data_path}/batch_id={batch_id}"
         df = df.select(*self.schema.fieldNames(), *self.beside.fieldNames())
         if self.partition:
-            # One writer per partition value: without this, every task writes a file into every value's folder.
-            data = df.repartition(F.col(self.partition))
+            # Brings each value together, so that not every task writes into every folder, but gives a large one several writers.
+            data = df.hint("rebalance", F.col(self.partition))
             data.write.mode("overwrite").partitionBy(self.partition).parquet(out)
             parts = touched.select(F.col(self.partition).alias("part")).distinct()
         else:
@@ -159,16 +159,3 @@ class VersionedTable:
             parts = self.spark.range(1).select()
         manifest = parts.select(F.lit(batch_id).cast("long").alias("batch_id"), *parts.columns)
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.manifest_path}/b{batch_id:012d}")
-
-    def last_batch_id(self) -> int:
-        """The newest committed batch id, or -1 before the first batch."""
-        m = self._manifests(None)
-        newest = m.agg(F.max("batch_id")).first()[0] if m is not None else None
-        return -1 if newest is None else int(newest)
-
-    def touched_since(self, batch_id: int) -> DataFrame | None:
-        """Partition values rewritten by batches newer than ``batch_id`` (None if nothing was written)."""
-        m = self._manifests(None)
-        if m is None:
-            return None
-        return m.where(F.col("batch_id") > F.lit(batch_id)).select("part").distinct()

@@ -18,9 +18,10 @@ Parquet copies of page tables with a ``file_name`` column
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,10 +29,14 @@ from presswork import schemas
 from presswork.operators import ingest as I
 from presswork.operators import merge as M
 from presswork.sources import pages as PG
+from presswork.streaming.keyed import KeyedTable
 from presswork.streaming.store import VersionedTable, stream_source
 
 log = logging.getLogger(__name__)
 
+#: From the employees and the attendance stored so far, the dates that may change per employee.
+Windows = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def page_stream(
     spark: SparkSession, path: str, page_schema: T.StructType, source_format: str = "parquet", max_files: int = 1000
@@ -67,14 +72,21 @@ def _frame(source) -> DataFrame:
 
 
 def remember_records(
-    spark: SparkSession, root: str, rows: DataFrame, batch_id: int, key: str, order: list[str], last_with: str | None = None
+    root: str, rows: DataFrame, batch_id: int, parts: list[int], key: str, order: list[str], last_with: str | None = None
 ) -> DataFrame:
-    """Add a micro-batch to the stored records that decide a merge, and return all of them (see ``deciding_records``)."""
-    store = VersionedTable(spark, root, rows.schema)
-    none = spark.createDataFrame([], rows.schema)
-    known = store.current(none, before=batch_id)
-    store.write(M.deciding_records(known.unionByName(rows), key, order, last_with), batch_id)
-    return store.current(none, before=batch_id + 1)
+    """Add a micro-batch to the stored records that decide a merge, and return those of its ``parts`` (see ``deciding_records``)."""
+    store = KeyedTable(rows.sparkSession, root, rows.schema, key)
+    none = rows.limit(0)
+    known = store.current(none, before=batch_id, only=parts)
+    store.write_parts(M.deciding_records(known.unionByName(rows), key, order, last_with), batch_id, parts)
+    return store.current(none, before=batch_id + 1, only=parts)
+
+
+def count_changes(merged: DataFrame, before: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Write merged rows and return how many of them are new or differ from ``before``, counted on the way."""
+    seen = Observation()
+    write(M.with_changes(merged, before).observe(seen, F.count_if("changed").alias("changed")))
+    return seen.get["changed"]
 
 
 @dataclass
@@ -100,26 +112,42 @@ def merge_attendance_batch(
     employees: DataFrame,
     pages: DataFrame,
     batch_id: int,
-    quarantine: str,
+    out_root: str,
+    windows: Windows | None = None,
 ) -> dict:
     """Merge one micro-batch of attendance pages into the versioned table.
 
-    Rejected records go to the quarantine folder with their reason. Only the
+    Rejected records go to ``<out_root>/rejected`` with their reason, and those
+    outside their employee's window to ``<out_root>/held_back``. Only the
     dates the batch touches are read back and rewritten.
     """
-    records = PG.attendance_records(pages)
-    flagged = I.split_invalid_attendance(I.normalize_attendance(records, _frame(employees))).persist()
+    people = _frame(employees)
+    flagged = I.split_invalid_attendance(I.normalize_attendance(PG.attendance_records(pages), people))
+    inside = F.lit(True)
+    if windows is not None:
+        bounds = windows(people, store.current(base, before=batch_id))
+        flagged = flagged.join(bounds.select("employee_id", "window_start", "window_end"), "employee_id", "left")
+        inside = F.coalesce(F.col("attendance_date").between(F.col("window_start"), F.col("window_end")), F.lit(False))
+    flagged = flagged.withColumn("in_window", inside).drop("window_start", "window_end").persist()
     try:
-        flagged.where(~F.col("valid")).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        valid = flagged.where("valid")
+        flagged.where(~F.col("valid")).drop("in_window").write.mode("overwrite").parquet(f"{out_root}/rejected/batch_id={batch_id}")
+        if windows is not None:
+            held = flagged.where(F.col("valid") & ~F.col("in_window"))
+            held.drop("in_window").write.mode("overwrite").parquet(f"{out_root}/held_back/batch_id={batch_id}")
+        valid = flagged.where(F.col("valid") & F.col("in_window"))
         touched = valid.select("attendance_date").distinct()
         # A batch touches a handful of dates; as literals they prune the stored table's partitions.
         dates = [r["attendance_date"] for r in touched.collect()]
         touched_rows = store.current(base, before=batch_id, only=dates, beside=True)
         # Counted before the write, which is the commit: a failed count must not leave a changed table behind.
-        counts = flagged.agg(F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("rejected")).first()
-        store.write(M.upsert_attendance(touched_rows, valid), batch_id, touched)
-        return {"valid": counts["valid"], "rejected": counts["rejected"]}
+        counts = flagged.agg(
+            F.count_if("valid").alias("valid"),
+            F.count_if(~F.col("valid")).alias("rejected"),
+            F.count_if(F.col("valid") & ~F.col("in_window")).alias("held_back"),
+        ).first().asDict()
+        merged = M.upsert_attendance(touched_rows, valid)
+        before = touched_rows.select(*schemas.ATTENDANCE_COLUMNS)
+        return counts | {"changed": count_changes(merged, before, lambda rows: store.write(rows, batch_id, touched))}
     finally:
         flagged.unpersist()
 
@@ -132,6 +160,7 @@ def sync_attendance(
     out_root: str,
     source_format: str = "parquet",
     max_files: int = 1000,
+    windows: Windows | None = None,
 ) -> tuple[DataFrame, SyncReport]:
     """Merge every landed attendance page into attendance; returns the table and counts.
 
@@ -140,13 +169,18 @@ def sync_attendance(
     winning. Re-running on the same landing area changes nothing.
     ``employees`` is a DataFrame, or a function returning the current one
     (read again for every micro-batch).
+
+    ``windows`` limits which dates may change: for each micro-batch it gets the
+    employees and the attendance table so far and returns each employee's
+    ``window_start`` and ``window_end`` (such as ``refresh_windows`` does). Valid
+    records outside them are held back (see ``held_back_attendance``).
     """
     store = attendance_store(spark, out_root)
     report = SyncReport()
 
     def process(pages: DataFrame, batch_id: int) -> None:
         report.batches.append(
-            merge_attendance_batch(store, attendance, employees, pages, batch_id, f"{out_root}/rejected")
+            merge_attendance_batch(store, attendance, employees, pages, batch_id, out_root, windows)
         )
 
     stream = page_stream(spark, pages_path, schemas.ATTENDANCE_PAGES, source_format, max_files)
@@ -162,6 +196,7 @@ def start_attendance_sync(
     out_root: str,
     interval: str = "5 minutes",
     source_format: str = "json",
+    windows: Windows | None = None,
 ):
     """Keep merging newly landed attendance pages every ``interval``; returns the running query.
 
@@ -171,7 +206,7 @@ def start_attendance_sync(
     store = attendance_store(spark, out_root)
 
     def process(pages: DataFrame, batch_id: int) -> None:
-        merge_attendance_batch(store, attendance, employees, pages, batch_id, f"{out_root}/rejected")
+        merge_attendance_batch(store, attendance, employees, pages, batch_id, out_root, windows)
 
     stream = page_stream(spark, pages_path, schemas.ATTENDANCE_PAGES, source_format)
     return run_available(stream, process, f"{out_root}/_checkpoints/attendance", interval)
@@ -182,11 +217,16 @@ def rejected_attendance(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root}/rejected")
 
 
+def held_back_attendance(spark: SparkSession, out_root: str) -> DataFrame:
+    """The valid attendance records of every batch so far that lay outside their employee's window."""
+    return spark.read.parquet(f"{out_root}/held_back")
+
+
 # --- employees ---------------------------------------------------------------------------
 
 
-def employees_store(spark: SparkSession, out_root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_root}/employees", schemas.EMPLOYEES)
+def employees_store(spark: SparkSession, out_root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_root}/employees", schemas.EMPLOYEES, "employee_id")
 
 
 def sync_employees(
@@ -200,7 +240,8 @@ def sync_employees(
     """Apply every new sweep of employee pages to the employees table.
 
     Resigned people are skipped; the rest are flattened and upserted by
-    employee id. Each sweep (micro-batch) writes a new snapshot.
+    employee id. Each sweep (micro-batch) rewrites the parts of the table that
+    hold its employees.
     """
     store = employees_store(spark, out_root)
     report = SyncReport()
@@ -208,12 +249,13 @@ def sync_employees(
     def process(pages: DataFrame, batch_id: int) -> None:
         records = I.active_employee_records(PG.employee_records(pages))
         flat = I.flatten_employees(records)
-        current = store.current(employees, before=batch_id)
-        counts = {"records": flat.count()}
+        parts, counts = store.parts_of(flat), {"records": flat.count()}
+        current = store.current(employees, before=batch_id, only=parts)
         known = remember_records(
-            spark, f"{out_root}/employee_records", flat, batch_id, "employee_id", ["file_name", "position"], last_with="machine"
+            f"{out_root}/employee_records", flat, batch_id, parts, "employee_id", ["file_name", "position"], last_with="machine"
         )
-        store.write(M.upsert_employees(current, known), batch_id)
+        merged = M.upsert_employees(current, known, M.max_id(store.current(employees, before=batch_id)))
+        counts["changed"] = count_changes(merged, current, lambda rows: store.write_parts(rows, batch_id, parts))
         report.batches.append(counts)
 
     stream = page_stream(spark, pages_path, schemas.EMPLOYEE_PAGES, source_format, max_files)
@@ -224,12 +266,12 @@ def sync_employees(
 # --- leave ---------------------------------------------------------------------------------
 
 
-def leave_requests_store(spark: SparkSession, out_root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_root}/leave_requests", schemas.LEAVE_REQUESTS)
+def leave_requests_store(spark: SparkSession, out_root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_root}/leave_requests", schemas.LEAVE_REQUESTS, "id")
 
 
-def leave_balances_store(spark: SparkSession, out_root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_root}/leave_balances", schemas.LEAVE_BALANCES)
+def leave_balances_store(spark: SparkSession, out_root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_root}/leave_balances", schemas.LEAVE_BALANCES, "employee_identifier")
 
 
 def sync_leave_requests(
@@ -250,11 +292,11 @@ def sync_leave_requests(
 
     def process(pages: DataFrame, batch_id: int) -> None:
         rows = I.explode_leave_requests(PG.leave_request_records(pages))
-        counts = {"rows_written": rows.count(), "failed_records": 0}
-        known = remember_records(
-            spark, f"{out_root}/leave_request_records", rows, batch_id, "id", ["file_name", "position", "entry"]
-        )
-        store.write(M.upsert_leave_requests(table, known), batch_id)
+        parts, counts = store.parts_of(rows), {"rows_written": rows.count(), "failed_records": 0}
+        known = remember_records(f"{out_root}/leave_request_records", rows, batch_id, parts, "id", ["file_name", "position", "entry"])
+        merged = M.upsert_leave_requests(store.base_parts(table, parts), known)
+        current = store.current(table, before=batch_id, only=parts)
+        counts["changed"] = count_changes(merged, current, lambda rows: store.write_parts(rows, batch_id, parts))
         report.batches.append(counts)
 
     stream = page_stream(spark, pages_path, schemas.LEAVE_REQUEST_PAGES, source_format, max_files)
@@ -278,11 +320,14 @@ def sync_leave_balances(
         records = PG.leave_balance_records(pages)
         c = M.leave_balance_counts(records).first()
         failed = records.where(F.col("employeeIdentifier").isNull()).count()
+        parts = store.parts_of(records.select(F.col("employeeIdentifier").alias("employee_identifier")))
         known = remember_records(
-            spark, f"{out_root}/leave_balance_records", records, batch_id, "employeeIdentifier", ["file_name", "position"]
+            f"{out_root}/leave_balance_records", records, batch_id, parts, "employeeIdentifier", ["file_name", "position"]
         )
-        store.write(M.replace_leave_balances(table, known), batch_id)
-        report.batches.append({"rows_written": c["balance_rows"], "failed_records": failed})
+        merged = M.replace_leave_balances(store.base_parts(table, parts), known)
+        current = store.current(table, before=batch_id, only=parts)
+        changed = count_changes(merged, current, lambda rows: store.write_parts(rows, batch_id, parts))
+        report.batches.append({"rows_written": c["balance_rows"], "failed_records": failed, "changed": changed})
 
     stream = page_stream(spark, pages_path, schemas.LEAVE_BALANCE_PAGES, source_format, max_files)
     run_available(stream, process, f"{out_root}/_checkpoints/leave_balances")
