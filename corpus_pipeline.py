@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from presswork.llm.byte_bpe import encode_texts
+from presswork.llm.byte_bpe import decode_tokens, encode_texts
 from presswork.llm.frames import tokenizer_file
 from presswork.llm.language import keep_identified
 from presswork.llm.line_dedup import drop_repeats
@@ -34,8 +35,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as token ids."""
-    return encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    """Documents as token ids, with a digest of the text that the ids give back.
+
+    NULL and empty texts have no ids and the digest of an empty text; repeated documents stay.
+    """
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    return decode_tokens(encode_texts(docs, ranks), ranks).withColumn("decoded", F.sha2("decoded", 256))
 
 
 STAGES = [

@@ -41,7 +41,9 @@ def choose_paths(messages: DataFrame) -> DataFrame:
     message), ``score`` and any payload. ``node`` is unique. A path's score is
     the mean score of its messages (NULL counts as 0); among equal ones the
     longer path wins, then the larger last node. A message whose parent does
-    not exist starts a path.
+    not exist starts a path. Messages that answer each other in a circle, or
+    themselves, and all that answer those, have no beginning: each counts as a path
+    of its own. An empty table has no paths.
     """
     work_dir(messages.sparkSession)
     nodes = messages.select("node", F.col("parent"))
@@ -57,8 +59,11 @@ def choose_paths(messages: DataFrame) -> DataFrame:
             F.lit(1).cast("long").alias("length"),
         )
     )
-    jumps = [state.select("node", "up")]
-    while not state.filter("up IS NOT NULL").isEmpty():
+    jumps, rounds = [state.select("node", "up")], state.count().bit_length()
+    while not (unfinished := state.filter("up IS NOT NULL")).isEmpty():
+        if len(jumps) > rounds:  # no path is longer than the table
+            alone = messages.join(unfinished.select("node", F.lit(True).alias("_circular")), "node", "left")
+            return choose_paths(alone.withColumn("parent", F.when(F.col("_circular").isNull(), F.col("parent"))).drop("_circular"))
         above = state.select(
             F.col("node").alias("up"), F.col("up").alias("next"), F.col("sum").alias("more"), F.col("length").alias("further")
         )

@@ -33,6 +33,7 @@ LANGUAGE = T.StructType([
     T.StructField("lang_pred", T.StringType()),
     T.StructField("score", T.DoubleType()),
     T.StructField("languages", T.ArrayType(T.StringType())),
+    T.StructField("explained", T.DoubleType()),
 ])
 
 
@@ -97,38 +98,46 @@ def fit_mixtures(likelihood: np.ndarray, first: np.ndarray, allowed: np.ndarray,
     return share, np.add.reduceat(np.log((likelihood * share[doc]).sum(axis=1)), first)
 
 
-def choose_languages(word_logs: np.ndarray, first: np.ndarray, max_languages: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """Proportions under the chosen set of languages, 0 for the others, and proportions when all are allowed."""
+def choose_languages(word_logs: np.ndarray, first: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Proportions under the chosen set of languages, 0 for the others, and proportions when all are allowed.
+
+    A document's set takes in its next language for as long as that raises the
+    likelihood by more than the penalty.
+    """
     likelihood = np.maximum(np.exp(word_logs - word_logs.max(axis=1, keepdims=True)), 1e-30)
-    everything = np.ones((len(first), word_logs.shape[1]))
-    free, _ = fit_mixtures(likelihood, first, everything, 12)
-    order = np.argsort(np.argsort(-free, axis=1, kind="stable"), axis=1)
-    best, best_score = free, np.full(len(first), -np.inf)
     words = np.diff(np.append(first, len(likelihood)))
-    for size in range(1, min(max_languages, word_logs.shape[1]) + 1):
-        share, log = fit_mixtures(likelihood, first, (order < size).astype(float), 1 if size == 1 else 8)
-        score = log - penalty * size * np.log(words + 1)
-        better = score > best_score
-        best = np.where(better[:, None], share, best)
-        best_score = np.maximum(score, best_score)
+    free, _ = fit_mixtures(likelihood, first, np.ones((len(first), word_logs.shape[1])), 12)
+    order = np.argsort(np.argsort(-free, axis=1, kind="stable"), axis=1)
+    best, best_score = free.copy(), np.full(len(first), -np.inf)
+    growing = np.arange(len(first))
+    for size in range(1, word_logs.shape[1] + 1):
+        counts = words[growing]
+        share, log = fit_mixtures(likelihood, np.cumsum(counts) - counts, (order[growing] < size).astype(float), 1 if size == 1 else 8)
+        score = log - penalty * size * np.log(counts + 1)
+        better = score > best_score[growing]
+        best[growing[better]], best_score[growing[better]] = share[better], score[better]
+        if not better.any():
+            break
+        likelihood, growing = likelihood[np.repeat(better, counts)], growing[better]
     return best, free
 
 
 def identify_languages(
-    docs: DataFrame, names: list[str], table: np.ndarray, text: str = "text", out: str = "language", max_languages: int = 3, penalty: float = 2.0
+    docs: DataFrame, names: list[str], table: np.ndarray, text: str = "text", out: str = "language", penalty: float = 2.0
 ) -> tuple[DataFrame, str]:
-    """Add a struct column with ``lang_pred``, ``score`` and ``languages``; return the frame and the column's name.
+    """Add a struct column with ``lang_pred``, ``score``, ``languages`` and ``explained``; return the frame and the column's name.
 
     ``languages`` is the chosen set, largest share first, ``lang_pred`` its first
     and ``score`` that language's share of the words when all languages compete.
-    Texts that are NULL or hold no letter are ``und`` with score 0 and an empty
-    set, and so is every text if no language was learned. All rows and columns stay.
+    ``explained`` is the share of the whole set. Texts that are NULL or hold no letter
+    are ``und`` with shares of 0 and an empty set, and so is every text if no
+    language was learned. All rows and columns stay.
     """
     out, letters = fresh(out, docs), fresh("_letters", docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
-            found = [(UNKNOWN, 0.0, [])] * batch.num_rows
+            found = [(UNKNOWN, 0.0, [], 0.0)] * batch.num_rows
             logs, rows = [np.empty((0, len(names)), np.float32)], [np.empty(0, np.int64)]
             if names:
                 for words in find_words(pc.utf8_lower(batch.column(text)), LETTERS):
@@ -139,18 +148,20 @@ def identify_languages(
             word_rows = np.concatenate(rows)
             if len(word_rows):
                 docs_with_words, first = np.unique(word_rows, return_index=True)
-                best, free = choose_languages(np.concatenate(logs), first, max_languages, penalty)
+                best, free = choose_languages(np.concatenate(logs), first, penalty)
                 lettered = batch.column(letters).to_pylist()
                 for row, share, loose in zip(docs_with_words.tolist(), best, free):
                     if not lettered[row]:
                         continue
                     order = [k for k in np.argsort(-share, kind="stable") if share[k] > 0]
-                    found[row] = (names[order[0]], float(min(1.0, loose[order[0]])), [names[k] for k in order])
+                    shares = (float(min(1.0, x)) for x in (loose[order[0]], loose[order].sum()))
+                    found[row] = (names[order[0]], next(shares), [names[k] for k in order], next(shares))
             column = pa.StructArray.from_arrays(
                 [
                     pa.array([x[0] for x in found], pa.string()),
                     pa.array([x[1] for x in found], pa.float64()),
                     pa.array([x[2] for x in found], pa.list_(pa.string())),
+                    pa.array([x[3] for x in found], pa.float64()),
                 ],
                 names=LANGUAGE.names,
             )
@@ -166,11 +177,11 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def keep_identified(docs: DataFrame, least_share: float = 0.3) -> DataFrame:
-    """Documents with a main language: rejects those without letters and those no language stands out in."""
+    """Documents in known languages, however many: rejects those without letters and those that the chosen ones explain badly."""
     names, table = fit_languages(docs.filter(~held_out()))
     told, language = identify_languages(docs, names, table)
-    main = (F.col(f"{language}.lang_pred") != UNKNOWN) & (F.col(f"{language}.score") >= least_share)
-    return told.filter(main).drop(language)
+    known = (F.col(f"{language}.lang_pred") != UNKNOWN) & (F.col(f"{language}.explained") >= least_share)
+    return told.filter(known).drop(language)
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,15 +94,29 @@ def _refill(shape: Column, digits: Column) -> Column:
 
 
 def _email(value: Column, key: str) -> Column:
-    """A keyed name of the same length and kinds of characters before the ``@``; letter case is ignored and the domain stays."""
-    name = F.lower(F.substring_index(value, "@", 1))
-    shift = lambda i, size: F.pmod(_noise(key, F.lit("email"), F.lower(value), i.cast("string")), F.lit(size)) + 1
-    pick = lambda letters, i: F.substring(F.lit(letters), shift(i, len(letters)).cast("int"), F.lit(1))
-    letter = lambda i: F.substring(name, i, F.lit(1))
-    new = lambda i: (
-        F.when(letter(i).rlike("[a-z]"), pick("abcdefghijklmnopqrstuvwxyz", i)).when(letter(i).rlike(r"\d"), pick("0123456789", i)).otherwise(letter(i))
-    )
-    return F.concat(F.array_join(F.transform(F.sequence(F.lit(1), F.char_length(name)), new), ""), F.lit("@"), F.substring_index(value, "@", -1))
+    """A keyed permutation of the names at a domain that have their letters and digits in the same places.
+
+    Each turn shifts the characters of one half by amounts that depend on the other,
+    so two names never become one. Letter case is ignored, and the domain stays.
+    """
+    name, domain = F.lower(F.substring_index(value, "@", 1)), F.substring_index(value, "@", -1)
+
+    def shifted(half: Column, other: Column, no: Column) -> Column:
+        def new(letter: Column, place: Column) -> Column:
+            amount = lambda: _noise(key, F.lit("email"), F.lower(domain), no.cast("string"), place.cast("string"), other)
+            moved = lambda start, size: F.char(ord(start) + (F.ascii(letter) - ord(start) + amount()) % size)
+            return F.when(letter.rlike("[a-z]"), moved("a", 26)).when(letter.rlike("[0-9]"), moved("0", 10)).otherwise(letter)
+
+        return F.array_join(F.transform(F.split(half, ""), new), "")
+
+    def turn(pair: Column, no: Column) -> Column:
+        a, b, even = pair.getField("left"), pair.getField("right"), no % 2 == 0
+        return F.struct(F.when(even, shifted(a, b, no)).otherwise(a).alias("left"), F.when(even, b).otherwise(shifted(b, a, no)).alias("right"))
+
+    half = F.floor(F.char_length(name) / 2).cast("int")
+    start = F.struct(F.left(name, half).alias("left"), F.substring(name, half + 1, F.char_length(name)).alias("right"))
+    mixed = F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn, lambda p: F.concat(p.getField("left"), p.getField("right")))
+    return F.concat(mixed, F.lit("@"), domain)
 
 
 def _ipv4(value: Column, key: str) -> Column:
@@ -125,12 +139,12 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """Permute all but the check digit and compute that anew. Numbers that fail the check are permuted as plain digits."""
+    """Permute all but the check digit and compute that anew. Numbers that fail the check are no cards and stay."""
     digits = F.regexp_replace(value, r"\D", "")
     body = F.left(digits, F.char_length(digits) - 1)
     valid = _luhn_digit(body) == F.right(digits, F.lit(1))
     card = _with_fields(permute_digits(body, key, "card"), lambda b: F.concat(b, _luhn_digit(b)))
-    return _refill(value, F.when(valid, card).otherwise(permute_digits(digits, key, "number")))
+    return F.when(valid, _refill(value, card)).otherwise(value)
 
 
 def _plain_phone(value: Column, key: str) -> Column:
@@ -172,8 +186,10 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     """Replace e-mail and IPv4 addresses, ISO dates, phone, card and social security numbers in every text.
 
     Keep ``key`` secret and the same for all tables that should stay linked.
-    Strings that only look like a value (an octet over 255, a 13th month) stay,
-    as do NULL and empty texts, repeated rows and all other columns.
+    It stands in the query's plan, so keep Spark's event logs and plans as secret.
+    Strings that only look like a value (an octet over 255, a 13th month, a card
+    number with a wrong check digit) stay, as do NULL and empty texts, repeated rows
+    and all other columns.
     """
     hits = F.regexp_extract_all(col(text), F.lit(ANY), F.lit(0))
     between = F.split(col(text), ANY, -1)
