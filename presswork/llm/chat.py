@@ -67,14 +67,10 @@ def choose_paths(messages: DataFrame) -> DataFrame:
         above = state.select(
             F.col("node").alias("up"), F.col("up").alias("next"), F.col("sum").alias("more"), F.col("length").alias("further")
         )
-        state = _settled(
-            state.join(above, "up", "left").select(
-                "node",
-                F.col("next").alias("up"),
-                (F.col("sum") + F.coalesce("more", F.lit(0.0))).alias("sum"),
-                (F.col("length") + F.coalesce("further", F.lit(0))).alias("length"),
-            )
+        farther = unfinished.join(above, "up").select(
+            "node", F.col("next").alias("up"), (F.col("sum") + F.col("more")).alias("sum"), (F.col("length") + F.col("further")).alias("length")
         )
+        state = _settled(state.filter("up IS NULL").union(farther))
         jumps.append(state.select("node", "up"))
     answered = linked.filter("there").select(F.col("parent").alias("node")).distinct()
     rank = F.struct(F.col("sum") / F.col("length"), F.col("length"), F.col("node"))

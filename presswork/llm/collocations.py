@@ -33,6 +33,9 @@ BLANKS = b" \t"
 #: About this many bytes of text are counted at once.
 BLOCK_BYTES = 2 << 20
 
+#: A task adds up its counts until it holds this many phrases.
+HELD_PHRASES = 1 << 18
+
 #: Columns of scored phrases, and the Arrow types of the columns handled here.
 SCORED = {"lang": "string", "phrase": "string", "a": "bigint", "l": "bigint", "r": "bigint", "n": "bigint", "score": "bigint"}
 ARROW = {
@@ -130,6 +133,26 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
+def _added_up(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of equal phrases, so that a frequent one leaves a task about once."""
+
+    def total(batches: list[pa.RecordBatch]) -> pa.Table:
+        return pa.Table.from_batches(batches).group_by(["lang", "phrase"]).aggregate([("count", "sum")]).rename_columns(batches[0].schema.names)
+
+    held, rows = [], 0
+    for batch in counts:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows > HELD_PHRASES:
+            held = total(held).to_batches()
+            rows = sum(b.num_rows for b in held)
+            if rows > HELD_PHRASES // 2:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from total(held).to_batches()
+
+
 def _pairs(block: Block, keys: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places where two frequent words follow each other, and a hash for each."""
     known = _is_set(frequent, keys)
@@ -182,7 +205,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int, filter_bits: int, r
                 code[at] = number
                 at = at[follows[at + length - 1]]
 
-    longer = docs.mapInArrow(count_longer, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(
+    longer = docs.mapInArrow(lambda batches: _added_up(count_longer(batches)), "lang string, phrase string, count long").groupBy("lang", "phrase").agg(
         F.sum("count").alias("count")
     ).where(F.col("count") >= least)
     counts = frequent.select("lang", "phrase", "count").union(longer)

@@ -50,6 +50,7 @@ def rows():
 @pytest.mark.parametrize("least, top, longest, absorbed", [(10, 2000, 5, 100), (3, 7, 5, 60), (1, 50, 3, 100)])
 def test_phrases_equal_a_plain_count(spark, rows, monkeypatch, least, top, longest, absorbed):
     monkeypatch.setattr(collocations, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(collocations, "HELD_PHRASES", 50)
     docs = spark.createDataFrame([(*r, "own", "own") for r in rows], SCHEMA).repartition(3)
     got = collocations.find_collocations(docs, longest, least, top, absorbed, filter_bits=1 << 12)
     assert sorted(map(tuple, got.collect())) == _plain(rows, least, top, longest, absorbed)
