@@ -33,7 +33,7 @@ PACK_ROWS = {
 }
 
 
-def production_reports(spark: SparkSession, base_dir: str, lo, hi) -> dict[str, DataFrame]:
+def _production_reports(spark: SparkSession, base_dir: str, lo, hi) -> dict[str, DataFrame]:
     """The press, overtime and night-shift reports of a period, each for all presses at once and ready to display.
 
     Hours and percentages have two places, dates read DD-MM-YYYY and times HH:mm:ss.
@@ -72,7 +72,7 @@ def production_report_pack(
     each press's job list. Returns one row per report row, with what it is about and its main figure.
     """
     root = out_root or new_run_dir(spark, "production_report_pack")
-    publish_pack(root, production_reports(spark, base_dir, lo, hi))
+    publish_pack(root, _production_reports(spark, base_dir, lo, hi))
     written = current_pack(spark, root)
     nobody = F.lit(None).cast("string")
 
