@@ -4,25 +4,29 @@ Two lines are near when few words inserted, deleted or replaced turn one into
 the other: one word for every ``WORDS_PER_EDIT`` of the longer line, and one in
 shorter lines.
 
-Lines one word apart agree once the word is left out, so every short line emits
-the hash of each of its variants with one word missing, equal variants are
-joined, and the words themselves are compared. Only lines that share their first
-or last half with another line can be near to one, so only those emit variants.
-
-Long lines may differ in more words. Their words are dealt by hash into more
-bags than the edits can touch (two each), so near lines have a bag in common,
-wherever the edits are. Lines that share a bag are compared by edit distance.
+Near lines have a variant in common: both give the same words once some are left
+out. Equal variants are joined by hash, and the edit distance decides.
+
+* A short line has a variant for each word left out. Only lines that share their
+  first or last half with another line emit them.
+* Words of a long line are dealt by hash into more classes than the edits can
+  touch (two each). A variant keeps one class and leaves out the others, so near
+  lines share at least one, wherever the edits are.
+
+A line goes only if it is near to an earlier one that stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.llm.frames import col, fresh
 from presswork.session import new_run_dir
 
-#: A set of line hashes (8 bytes each) is broadcast up to this many rows and joined by shuffling beyond.
+#: A set of hashes (8 bytes each) is broadcast up to this many rows and joined by shuffling beyond.
 BROADCAST_ROWS = 1_000_000
 
 #: Near lines differ by at most one word in so many.
@@ -31,29 +35,15 @@ WORDS_PER_EDIT = 20
 #: Lines from this length on can be near to one that allows two edits; those below ``2 * WORDS_PER_EDIT`` also to shorter ones.
 LONG = 2 * (WORDS_PER_EDIT - 1)
 
+#: Word hashes are below this number.
+HASHES = 1 << 60
+
 
 def _plain(line: Column) -> Column:
     """The line with single spaces between its words. Most lines have that form already."""
     return F.trim(F.when(line.rlike(r"[\x09-\x0D]|  "), F.regexp_replace(line, r"[\x09-\x0D ]+", " ")).otherwise(line))
 
 
-def _half_keys(plain: Column, words: Column) -> Column:
-    """Hashes of the first and the last half, for partners as long as the line and one word longer."""
-    keys = []
-    for longest in (words, words + 1):
-        half = F.floor(longest / 2).cast("int")
-        keys += [
-            F.xxhash64(F.lit("first"), longest, F.call_function("substring_index", plain, F.lit(" "), half)),
-            F.xxhash64(F.lit("last"), longest, F.call_function("substring_index", plain, F.lit(" "), -half)),
-        ]
-    return F.array(*keys)
-
-
-def _without(words: Column, place: Column) -> Column:
-    """The words joined, with the one at ``place`` (from 0) left out."""
-    return F.array_join(F.concat(F.slice(words, 1, place), F.slice(words, place + 2, F.size(words))), " ")
-
-
 def _lines(docs: DataFrame, text: str) -> DataFrame:
     """Every line that is not blank: where it stands (``doc`` and ``no``), its digest, its plain form and its number of words."""
     plain = F.col("plain")
@@ -68,58 +58,8 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
     )
 
 
-def near_lines(lines: DataFrame) -> DataFrame:
-    """The lines (of ``line``, ``first`` place, ``plain``) that have an earlier one a word away.
-
-    A line's hash combines the hashes of its words and their places by XOR. To
-    leave a word out, those after it move back by one place, so the hashes of
-    all variants of a line come from running combinations over its words.
-    """
-    words = lines.repartition("line").select("line", F.posexplode(F.split("plain", " ")).alias("place", "word"))
-    line = Window.partitionBy("line").orderBy("place")
-    here, back = F.xxhash64("place", "word"), F.xxhash64(F.col("place") - 1, "word")
-    earlier = F.coalesce(F.bit_xor(here).over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    later = F.bit_xor(back).over(Window.partitionBy("line")).bitwiseXOR(F.bit_xor(back).over(line.rowsBetween(Window.unboundedPreceding, 0)))
-    cut = words.select("line", "place", earlier.bitwiseXOR(later).alias("variant"))
-    whole = words.groupBy(F.col("line").alias("other")).agg(F.bit_xor(here).alias("variant"))
-    first = lines.select("line", "first")
-    other_first = first.toDF("other", "other_first")
-    shared = cut.groupBy("variant", "place").agg(F.min("line").alias("x"), F.max("line").alias("y")).filter("x < y")
-    met = cut.join(shared.drop("x", "y"), ["variant", "place"]).join(first, "line")
-    start = F.min(F.struct("first", "line")).alias("o")
-    replaced = (
-        met.join(met.groupBy("variant", "place").agg(start), ["variant", "place"])
-        .filter("o.first < first")
-        .select("line", "place", F.col("o.line").alias("earlier"), F.lit("both").alias("cut"))
-    )
-    longer = cut.join(whole, "variant").filter("line <> other").join(first, "line").join(other_first, "other")
-    inserted = longer.filter("other_first < first").select("line", "place", F.col("other").alias("earlier"), F.lit("line").alias("cut"))
-    deleted = (
-        longer.filter("first < other_first")
-        .groupBy(F.col("other").alias("line"))
-        .agg(F.min(F.struct("first", F.col("line").alias("earlier"), "place")).alias("o"))
-        .select("line", "o.place", "o.earlier", F.lit("earlier").alias("cut"))
-    )
-    words = lines.select("line", F.split("plain", " ").alias("words"))
-    a, b = F.col("a.words"), F.col("b.words")
-    place = F.col("place")
-    same = (
-        F.when(F.col("cut") == "both", _without(a, place) == _without(b, place))
-        .when(F.col("cut") == "line", _without(a, place) == F.array_join(b, " "))
-        .otherwise(F.array_join(a, " ") == _without(b, place))
-    )
-    return (
-        replaced.union(inserted).union(deleted).alias("p")
-        .join(words.alias("a"), F.col("p.line") == F.col("a.line"))
-        .join(words.alias("b"), F.col("p.earlier") == F.col("b.line"))
-        .filter(same)
-        .select("p.line")
-        .distinct()
-    )
-
-
-def _bag_sizes(words: Column) -> Column:
-    """For how many edits a line's words are dealt into bags: for its own length, and for that of the longest near line.
+def _edit_sizes(words: Column) -> Column:
+    """For how many edits a long line's words are dealt into classes: for its own length, and for that of the longest near line.
 
     Numbers of edits are rounded up to 2, 3, 4, 6, 8, 12 and so on, so that a line needs two of them at most.
     """
@@ -132,32 +72,75 @@ def _bag_sizes(words: Column) -> Column:
     return F.when((own == longest) | (own < 2), F.array(longest)).otherwise(F.array(own, longest))
 
 
-def _shared(keys: DataFrame, key: str, out: str) -> DataFrame:
-    """The rows (of ``tag`` and a key) whose key several lines have. The keys are written to ``out``, a new folder."""
-    keys.groupBy(key).agg(F.min("tag").alias("x"), F.max("tag").alias("y")).filter("x < y").select(key).write.parquet(out)
-    shared = keys.sparkSession.read.parquet(out)
-    return keys.join(F.broadcast(shared) if shared.count() <= BROADCAST_ROWS else shared, key)
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` computed once however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
-def word_bags(lines: DataFrame) -> DataFrame:
-    """The hash (``bag``) of every bag of words of the long lines (of ``tag``, ``plain``, ``words``).
+def _half_keys(plain: Column, words: Column) -> Column:
+    """Hashes of a short line's beginning and end; a single edit leaves one of them as it is.
 
-    Each bag also holds its own number, so that empty bags count as equal. Sums
-    are divided by counts, which gives repeated lines the bags of a single one.
+    Each takes about half of the words, rounded so that four lengths agree. The
+    shortest of these also has the keys of the lengths below.
     """
-    dealt = lines.filter(F.col("words") >= LONG).select("tag", F.explode(_bag_sizes(F.col("words"))).alias("edits"), "plain")
-    numbers = F.transform(F.sequence(F.lit(0), 2 * F.col("edits")), lambda no: F.concat(F.lit(" "), no.cast("string")))
-    word = F.col("word")
-    hashed = dealt.select("tag", "edits", F.explode(F.concat(F.split("plain", " "), numbers)).alias("word")).select(
-        "tag", "edits", F.xxhash64("word").alias("hash"), F.when(word.startswith(" "), F.trim(word).cast("int")).alias("own")
-    )
-    part = F.coalesce("own", F.pmod("hash", 2 * F.col("edits") + 1).cast("int"))
-    mean = F.expr("sum(shiftright(hash, 28)) div count(*)")
-    return (
-        hashed.groupBy("tag", "edits", part.alias("part"))
-        .agg(mean.alias("mean"))
-        .select("tag", F.xxhash64("edits", "part", "mean").alias("bag"))
+
+    def keys(step: Column) -> Column:
+        half = F.greatest(2 * step, F.lit(1)).cast("int")
+        side = lambda name, n: F.xxhash64(F.lit(name), step, F.call_function("substring_index", plain, F.lit(" "), n))
+        return F.array(side("first", half), side("last", -half))
+
+    step = F.floor(words / 4)
+    return F.when(words % 4 == 0, F.concat(keys(step), keys(step - 1))).otherwise(keys(step))
+
+
+def _hashes(plain: Column) -> Column:
+    """The hash of each word."""
+    return F.transform(F.split(plain, " "), lambda word: F.xxhash64(word).bitwiseAND(HASHES - 1))
+
+
+def _classes(hashes: Column, edits: Column) -> Column:
+    """The hashes dealt by value into ``2 * edits + 1`` classes, each sorted and with its lower bound in front."""
+    step = (F.lit(float(HASHES)) / (2 * edits + 1)).cast("long")
+    bounds = F.transform(F.sequence(F.lit(0), 2 * edits), lambda no: no * step)
+    starts = lambda dealt: F.filter(F.transform(dealt, lambda x, i: F.when(x % step == 0, i)), lambda i: i.isNotNull())
+    cut = lambda dealt, at: F.transform(
+        at, lambda start, no: F.slice(dealt, start + 1, F.coalesce(F.get(at, no + 1), F.size(dealt)) - start)
     )
+    return _let(F.sort_array(F.concat(bounds, hashes)), lambda dealt: _let(starts(dealt), lambda at: cut(dealt, at)))
+
+
+def _class_variants(plain: Column, words: Column) -> Column:
+    """Hashes of a long line's variants, each with the words of one class.
+
+    Many lines agree in a class of one or two words. Near lines also agree in a
+    class when the words are dealt anew, so such a class is joined with each of those.
+    """
+
+    def variants(hashes: Column, edits: Column) -> Column:
+        again = lambda: _classes(F.transform(hashes, lambda h: F.xxhash64(h).bitwiseAND(HASHES - 1)), edits)
+        return F.flatten(
+            F.transform(
+                _classes(hashes, edits),
+                lambda x: F.when(F.size(x) > 3, F.array(F.xxhash64(edits, x))).otherwise(
+                    F.transform(again(), lambda y: F.xxhash64(edits, x, y))
+                ),
+            )
+        )
+
+    return _let(_hashes(plain), lambda hashes: F.flatten(F.transform(_edit_sizes(words), lambda edits: variants(hashes, edits))))
+
+
+def _word_variants(plain: Column) -> Column:
+    """Hashes of a short line and of its variants with one word left out."""
+    without = lambda h, i: F.xxhash64(F.concat(F.slice(h, 1, i), F.slice(h, i + 2, F.size(h))))
+    return _let(_hashes(plain), lambda h: F.array_distinct(F.concat(F.array(F.xxhash64(h)), F.transform(h, lambda _, i: without(h, i)))))
+
+
+def _shared(keys: DataFrame, out: str) -> DataFrame:
+    """The rows (of ``line`` and ``key``) whose key several lines have. The keys are written to ``out``, a new folder."""
+    keys.groupBy("key").agg(F.min("line").alias("x"), F.max("line").alias("y")).filter("x < y").select("key").write.parquet(out)
+    shared = keys.sparkSession.read.parquet(out)
+    return keys.join(F.broadcast(shared) if shared.count() <= BROADCAST_ROWS else shared, "key")
 
 
 def _letters(plain: Column, seed: int) -> Column:
@@ -166,36 +149,68 @@ def _letters(plain: Column, seed: int) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(F.split(plain, " "), code), "")), "UTF-32")
 
 
-def near_long_lines(bags: DataFrame, lines: DataFrame, out: str) -> DataFrame:
-    """The long lines (of ``line``, ``first`` place, ``plain``) that have an earlier near one among those with a common bag.
+def _near(pairs: DataFrame, letters: DataFrame) -> DataFrame:
+    """The pairs (``line`` and an ``earlier`` one) that are near."""
+    a, b = letters.alias("a"), letters.alias("b")
+    edits = F.greatest(F.lit(1), F.floor(F.greatest("a.words", "b.words") / WORDS_PER_EDIT)).cast("int")
+    close = lambda k: F.call_function("levenshtein", F.col(f"a.letters{k}"), F.col(f"b.letters{k}"), edits) >= 0
+    both = pairs.alias("p").join(a, F.col("p.line") == F.col("a.line")).join(b, F.col("p.earlier") == F.col("b.line"))
+    return both.filter((F.abs(F.col("a.words") - F.col("b.words")) <= edits) & close(0) & close(1)).select("p.line", "p.earlier")
 
-    Most are near to the first line of a bag. Only the others are compared with
-    every earlier line of their bags. ``out`` is a new folder for tables in between.
+
+def _settle(members: DataFrame, near: Callable[[DataFrame], DataFrame], out: str, least: float = 0.0) -> tuple[DataFrame, DataFrame]:
+    """Let lines stay or go in their order; return those that go and the members still open.
+
+    ``members`` has ``key``, ``line`` and its place ``first``; only lines with a
+    common key can be near. In each round lines that come first under all of
+    their keys stay, and the lines near to them go. Rounds end when nothing is
+    open, or when one settles less than the share ``least`` of the open rows.
+    ``out`` is a new folder.
     """
-    plain = F.col("plain")
-    lines.select("line", "first", F.size(F.split(plain, " ")).alias("words"), *(_letters(plain, k).alias(f"letters{k}") for k in (0, 1))).filter(
-        F.col("words") >= LONG
-    ).write.parquet(f"{out}/letters")
-    letters = bags.sparkSession.read.parquet(f"{out}/letters")
-    bags.join(letters.select("line", "first", "words"), "line").write.parquet(f"{out}/members")
-    members = bags.sparkSession.read.parquet(f"{out}/members")
-
-    def near(pairs: DataFrame) -> DataFrame:
-        a, b = letters.alias("a"), letters.alias("b")
-        edits = F.greatest(F.lit(1), F.floor(F.greatest("a.words", "b.words") / WORDS_PER_EDIT)).cast("int")
-        close = lambda k: F.call_function("levenshtein", F.col(f"a.letters{k}"), F.col(f"b.letters{k}"), edits) >= 0
-        both = pairs.distinct().alias("p").join(a, F.col("p.line") == F.col("a.line")).join(b, F.col("p.earlier") == F.col("b.line"))
-        return both.filter(close(0) & close(1)).select("p.line").distinct()
-
-    alike = F.abs(F.col("words") - F.col("o.words")) * WORDS_PER_EDIT <= F.greatest("words", "o.words")
-    start = members.groupBy("bag").agg(F.min(F.struct("first", "line", "words")).alias("o"))
-    near(members.join(start, "bag").filter((F.col("o.first") < F.col("first")) & alike).select("line", F.col("o.line").alias("earlier"))).write.parquet(
-        f"{out}/near"
-    )
-    found = bags.sparkSession.read.parquet(f"{out}/near")
-    others = members.select("bag", F.struct("first", "line", "words").alias("o"))
-    rest = members.join(found, "line", "left_anti").join(others, "bag").filter((F.col("o.first") < F.col("first")) & alike)
-    return found.union(near(rest.select("line", F.col("o.line").alias("earlier"))))
+    spark = members.sparkSession
+    several = lambda rows: rows.join(rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "key", "left_semi")
+    several(members).write.parquet(f"{out}/open/0")
+    step, left = 0, spark.read.parquet(f"{out}/open/0")
+    spark.createDataFrame([], "line long").write.parquet(f"{out}/gone/step=-1")
+    before, n = None, left.count()
+    while n and (before is None or n <= (1 - least) * before):
+        start = left.groupBy("key").agg(F.min(F.struct("first", "line")).alias("o"))
+        met = left.join(start, "key").select("line", F.col("o.line").alias("earlier"))
+        met.groupBy("line").agg(F.max(F.col("line") != F.col("earlier")).alias("waits")).filter("NOT waits").select("line").write.parquet(
+            f"{out}/stay/{step}"
+        )
+        stay = spark.read.parquet(f"{out}/stay/{step}")
+        pairs = met.filter("line <> earlier").join(stay.withColumnRenamed("line", "earlier"), "earlier", "left_semi").distinct()
+        near(pairs).select("line").distinct().write.parquet(f"{out}/gone/step={step}")
+        gone = spark.read.parquet(f"{out}/gone/step={step}")
+        step += 1
+        several(left.join(stay.union(gone), "line", "left_anti")).write.parquet(f"{out}/open/{step}")
+        left = spark.read.parquet(f"{out}/open/{step}")
+        before, n = n, left.count()
+    return spark.read.parquet(f"{out}/gone").select("line"), left
+
+
+def near_lines(lines: DataFrame, classes: DataFrame, out: str) -> DataFrame:
+    """The lines (of ``line``, ``first`` place, ``plain``, ``words``) that are near to an earlier one that stays.
+
+    ``classes`` has the variants (``line``, ``key``) of the long ones. Groups of
+    near copies are settled by comparing each line with the first of its group.
+    Once that settles few lines, those still open are compared with each other.
+    ``out`` is a new folder for tables in between.
+    """
+    spark = lines.sparkSession
+    short = lines.filter(F.col("words") < 2 * WORDS_PER_EDIT).select("line", F.explode(_word_variants(F.col("plain"))).alias("key"))
+    letters = (_letters(F.col("plain"), k).alias(f"letters{k}") for k in (0, 1))
+    lines.select("line", "words", *letters).write.parquet(f"{out}/letters")
+    letters = spark.read.parquet(f"{out}/letters")
+    members = short.union(classes.select("line", "key")).distinct().join(lines.select("line", "first"), "line")
+    near = lambda pairs: _near(pairs, letters)
+    gone, left = _settle(members, near, f"{out}/groups", least=0.1)
+    other = left.select("key", F.col("first").alias("o_first"), F.col("line").alias("earlier"))
+    near(left.join(other, "key").filter("o_first < first").select("line", "earlier").distinct()).write.parquet(f"{out}/links")
+    links = spark.read.parquet(f"{out}/links").select(F.explode(F.array("line", "earlier")).alias("line"), F.xxhash64("line", "earlier").alias("key"))
+    linked = links.join(lines.select("line", "first"), "line")
+    return gone.union(_settle(linked, lambda pairs: pairs, f"{out}/linked")[0])
 
 
 def find_repeats(docs: DataFrame, text: str = "text", min_words: int = 8) -> DataFrame:
@@ -203,43 +218,38 @@ def find_repeats(docs: DataFrame, text: str = "text", min_words: int = 8) -> Dat
 
     The earliest line by id, then text hash, then place in the text stays;
     documents without an id come last. A line goes if it equals an earlier one
-    up to white space, or if both have at least ``min_words`` words and the
-    earlier one is near to it.
+    up to white space, or if it is near to an earlier one that stays and both
+    have at least ``min_words`` words (2 or more).
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "line-dedup")
-    halves = F.when(F.col("words").between(min_words, 2 * WORDS_PER_EDIT - 1), _half_keys(F.col("plain"), F.col("words")))
-    _lines(docs, text).select("doc", "no", "line", halves.alias("halves")).write.parquet(f"{run}/places")
+    plain, words, line = F.col("plain"), F.col("words"), F.xxhash64("line").alias("line")
+    halves = F.when(words.between(min_words, 2 * WORDS_PER_EDIT - 1), _half_keys(plain, words))
+    classes = F.when(words >= max(min_words, LONG), _class_variants(plain, words))
+    _lines(docs, text).select("doc", "no", "line", halves.alias("halves"), classes.alias("classes")).write.parquet(f"{run}/places")
     places = spark.read.parquet(f"{run}/places")
-    first = places.groupBy("line").agg(F.min(F.struct("doc", "no")).alias("first"), F.count("*").alias("n"))
-    tag = F.xxhash64("line")
-    halves = places.select(tag.alias("tag"), F.explode("halves").alias("half"))
-    _shared(halves, "half", f"{run}/shared-halves").select("tag").distinct().write.parquet(f"{run}/halves")
-    word_bags(_lines(docs, text).filter(F.col("words") >= min_words).withColumn("tag", tag)).write.parquet(f"{run}/all-bags")
-    _shared(spark.read.parquet(f"{run}/all-bags"), "bag", f"{run}/shared-bags").write.parquet(f"{run}/bags")
-    bags = spark.read.parquet(f"{run}/bags")
-    candidates = spark.read.parquet(f"{run}/halves").union(bags.select("tag")).distinct()
+    keys = lambda name: places.select(line, F.explode(name).alias("key"))
+    _shared(keys("halves"), f"{run}/shared-halves").select("line").distinct().write.parquet(f"{run}/halves")
+    _shared(keys("classes"), f"{run}/shared-classes").distinct().write.parquet(f"{run}/classes")
+    classes = spark.read.parquet(f"{run}/classes")
+    candidates = spark.read.parquet(f"{run}/halves").union(classes.select("line")).distinct()
     if candidates.count() <= BROADCAST_ROWS:
         candidates = F.broadcast(candidates)
     (
         _lines(docs, text)
-        .filter(F.col("words") >= min_words)
-        .select(tag.alias("tag"), F.struct("doc", "no").alias("first"), "plain", "words")
-        .join(candidates, "tag", "left_semi")
-        .groupBy(F.col("tag").alias("line"))
+        .filter(words >= min_words)
+        .select(line, F.struct("doc", "no").alias("first"), "plain", "words")
+        .join(candidates, "line", "left_semi")
+        .groupBy("line")
         .agg(F.min("first").alias("first"), F.any_value("plain").alias("plain"), F.any_value("words").alias("words"))
         .write.parquet(f"{run}/compared")
     )
-    compared = spark.read.parquet(f"{run}/compared")
-    near = (
-        near_lines(compared.filter(F.col("words") < 2 * WORDS_PER_EDIT))
-        .union(near_long_lines(bags.withColumnRenamed("tag", "line"), compared, f"{run}/long"))
-        .distinct()
-        .select(F.col("line").alias("tag"), F.lit(True).alias("near"))
-    )
-    gone = first.withColumn("tag", tag).join(near, "tag", "left").filter("n > 1 OR near").select("line", "first", "near")
+    near = near_lines(spark.read.parquet(f"{run}/compared"), classes, f"{run}/near").select(F.col("line").alias("tag"), F.lit(True).alias("near"))
+    first = places.groupBy("line").agg(F.min(F.struct("doc", "no")).alias("first"), F.count("*").alias("n"))
+    gone = first.join(near, F.xxhash64("line") == F.col("tag"), "left").filter("n > 1 OR near").select("line", "first", "near")
     return (
-        places.join(gone, "line")
+        places.select("doc", "no", "line")
+        .join(gone, "line")
         .filter(F.col("near").isNotNull() | (F.struct("doc", "no") != F.col("first")))
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("no")).alias("repeats"))

@@ -146,7 +146,13 @@ def test_near_lines_equal_all_pairs(spark):
                 lines.append(words)
     rnd.shuffle(lines)
     near = lambda a, b: a == b or min(len(a), len(b)) >= 8 and distance(a, b) <= max(1, max(len(a), len(b)) // 20)
-    want = {i for i, a in enumerate(lines) if any(near(a, b) for b in lines[:i])}
+    start = [f"step{k}" for k in range(9)]
+    lines += [[f"new{k}" if k < n else w for k, w in enumerate(start)] for n in range(9)]  # each is near to the one before
+    stay = []
+    for i, a in enumerate(lines):
+        if not any(near(a, lines[k]) for k in stay):
+            stay.append(i)
+    want = set(range(len(lines))) - set(stay)
     rows = [(i, " ".join(words)) for i, words in enumerate(lines)]
     cleaned, removed = line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id for r in cleaned.filter(f"{removed} > 0").collect()} == want
