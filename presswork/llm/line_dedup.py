@@ -35,6 +35,9 @@ WORDS_PER_EDIT = 20
 #: Lines from this length on can be near to one that allows two edits; those below ``2 * WORDS_PER_EDIT`` also to shorter ones.
 LONG = 2 * (WORDS_PER_EDIT - 1)
 
+#: Words are dealt anew for lines with up to so many edits (about 250 words), as the number of keys grows with its square.
+MOST_DEALT_ANEW = 12
+
 #: Word hashes are below this number.
 HASHES = 1 << 60
 
@@ -98,11 +101,29 @@ def _hashes(plain: Column) -> Column:
     return F.transform(F.split(plain, " "), lambda word: F.xxhash64(word).bitwiseAND(HASHES - 1))
 
 
+def _occurrences(hashes: Column) -> Column:
+    """Hashes that tell a line's first "the" from its second, so that frequent words don't all fall into one class.
+
+    Later ones are told apart by powers of two. An edit still adds or removes a
+    single occurrence, whichever "the" it concerns.
+    """
+
+    def numbered(v: Column) -> Column:
+        def number(h: Column, i: Column) -> Column:
+            at_most = lambda n: F.coalesce(F.get(v, i - n), F.lit(-1)) != h
+            level = F.when(at_most(2), 1).when(at_most(4), 2).when(at_most(8), 3).when(at_most(16), 4).otherwise(5)
+            return F.when(at_most(1), h).otherwise(F.xxhash64(h, level).bitwiseAND(HASHES - 1))
+
+        return F.transform(v, number)
+
+    return _let(F.sort_array(hashes), numbered)
+
+
 def _classes(hashes: Column, edits: Column) -> Column:
     """The hashes dealt by value into ``2 * edits + 1`` classes, each sorted and with its lower bound in front."""
     step = (F.lit(float(HASHES)) / (2 * edits + 1)).cast("long")
     bounds = F.transform(F.sequence(F.lit(0), 2 * edits), lambda no: no * step)
-    starts = lambda dealt: F.filter(F.transform(dealt, lambda x, i: F.when(x % step == 0, i)), lambda i: i.isNotNull())
+    starts = lambda dealt: F.filter(F.transform(dealt, lambda h, i: F.when(h % step == 0, i)), lambda i: i.isNotNull())
     cut = lambda dealt, at: F.transform(
         at, lambda start, no: F.slice(dealt, start + 1, F.coalesce(F.get(at, no + 1), F.size(dealt)) - start)
     )
@@ -113,7 +134,8 @@ def _class_variants(plain: Column, words: Column) -> Column:
     """Hashes of a long line's variants, each with the words of one class.
 
     Many lines agree in a class of one or two words. Near lines also agree in a
-    class when the words are dealt anew, so such a class is joined with each of those.
+    class when the words are dealt anew, so such a class is joined with each of
+    those. Lines that allow more than ``MOST_DEALT_ANEW`` edits are rare enough without.
     """
 
     def variants(hashes: Column, edits: Column) -> Column:
@@ -121,13 +143,13 @@ def _class_variants(plain: Column, words: Column) -> Column:
         return F.flatten(
             F.transform(
                 _classes(hashes, edits),
-                lambda x: F.when(F.size(x) > 3, F.array(F.xxhash64(edits, x))).otherwise(
+                lambda x: F.when((F.size(x) > 3) | (edits > MOST_DEALT_ANEW), F.array(F.xxhash64(edits, x))).otherwise(
                     F.transform(again(), lambda y: F.xxhash64(edits, x, y))
                 ),
             )
         )
 
-    return _let(_hashes(plain), lambda hashes: F.flatten(F.transform(_edit_sizes(words), lambda edits: variants(hashes, edits))))
+    return _let(_occurrences(_hashes(plain)), lambda hashes: F.flatten(F.transform(_edit_sizes(words), lambda edits: variants(hashes, edits))))
 
 
 def _word_variants(plain: Column) -> Column:
