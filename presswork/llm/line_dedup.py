@@ -139,14 +139,14 @@ def _class_variants(plain: Column, words: Column) -> Column:
     """
 
     def variants(hashes: Column, edits: Column) -> Column:
-        again = lambda: _classes(F.transform(hashes, lambda h: F.xxhash64(h).bitwiseAND(HASHES - 1)), edits)
-        return F.flatten(
-            F.transform(
-                _classes(hashes, edits),
-                lambda x: F.when((F.size(x) > 3) | (edits > MOST_DEALT_ANEW), F.array(F.xxhash64(edits, x))).otherwise(
-                    F.transform(again(), lambda y: F.xxhash64(edits, x, y))
-                ),
-            )
+        small = lambda x: (F.size(x) <= 3) & (edits <= MOST_DEALT_ANEW)
+        again = _classes(F.transform(hashes, lambda h: F.xxhash64(h).bitwiseAND(HASHES - 1)), edits)
+        keys = lambda x, anew: F.when(small(x), F.transform(anew, lambda y: F.xxhash64(edits, x, y))).otherwise(F.array(F.xxhash64(edits, x)))
+        return _let(
+            _classes(hashes, edits),
+            lambda dealt: _let(
+                F.when(F.exists(dealt, small), again), lambda anew: F.flatten(F.transform(dealt, lambda x: keys(x, anew)))
+            ),
         )
 
     return _let(_occurrences(_hashes(plain)), lambda hashes: F.flatten(F.transform(_edit_sizes(words), lambda edits: variants(hashes, edits))))
