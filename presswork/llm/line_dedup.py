@@ -9,9 +9,10 @@ out. Equal variants are joined by hash, and the edit distance decides.
 
 * A short line has a variant for each word left out. Only lines that share their
   first or last half with another line emit them.
-* Words of a long line are dealt by hash into more classes than the edits can
-  touch (two each). A variant keeps one class and leaves out the others, so near
-  lines share at least one, wherever the edits are.
+* Words of a long line are dealt by hash into classes, of which each edit can touch
+  two. A variant keeps one class and leaves out the others. There are more classes
+  than the edits can touch, so near lines share several. The largest of those is
+  enough to find them, so a line does without its smallest classes, which many lines share.
 
 A line goes only if it is near to an earlier one that stays.
 """
@@ -35,8 +36,8 @@ WORDS_PER_EDIT = 20
 #: Lines from this length on can be near to one that allows two edits; those below ``2 * WORDS_PER_EDIT`` also to shorter ones.
 LONG = 2 * (WORDS_PER_EDIT - 1)
 
-#: Words are dealt anew for lines with up to so many edits (about 250 words), as the number of keys grows with its square.
-MOST_DEALT_ANEW = 12
+#: Classes of a long line that it does without, for each edit.
+SPARE = 0.5
 
 #: Word hashes are below this number.
 HASHES = 1 << 60
@@ -104,25 +105,33 @@ def _hashes(plain: Column) -> Column:
 def _occurrences(hashes: Column) -> Column:
     """Hashes that tell a line's first "the" from its second, so that frequent words don't all fall into one class.
 
-    Later ones are told apart by powers of two. An edit still adds or removes a
-    single occurrence, whichever "the" it concerns.
+    The third to the sixteenth are told apart by powers of two, later ones each,
+    as a line of a few words over and over would else leave most classes empty.
+    An edit still adds or removes a single occurrence, whichever "the" it concerns.
     """
 
     def numbered(v: Column) -> Column:
         def number(h: Column, i: Column) -> Column:
-            at_most = lambda n: F.coalesce(F.get(v, i - n), F.lit(-1)) != h
-            level = F.when(at_most(2), 1).when(at_most(4), 2).when(at_most(8), 3).when(at_most(16), 4).otherwise(5)
-            return F.when(at_most(1), h).otherwise(F.xxhash64(h, level).bitwiseAND(HASHES - 1))
+            same = lambda n: F.coalesce(F.get(v, i - n), F.lit(-1)) == h
+            before = F.aggregate(F.array(*(F.lit(1 << k) for k in reversed(range(21)))), F.lit(0), lambda n, k: F.when(same(n + k), n + k).otherwise(n))
+            level = F.when(~same(2), 1).when(~same(4), 2).when(~same(8), 3).when(~same(16), 4).otherwise(before)
+            return F.when(~same(1), h).otherwise(F.xxhash64(h, level).bitwiseAND(HASHES - 1))
 
         return F.transform(v, number)
 
     return _let(F.sort_array(hashes), numbered)
 
 
+def _spare(edits: Column) -> Column:
+    """How many classes there are beyond those that the edits can leave in common, and how many of the smallest are left out."""
+    return F.ceil(edits * SPARE).cast("int")
+
+
 def _classes(hashes: Column, edits: Column) -> Column:
-    """The hashes dealt by value into ``2 * edits + 1`` classes, each sorted and with its lower bound in front."""
-    step = (F.lit(float(HASHES)) / (2 * edits + 1)).cast("long")
-    bounds = F.transform(F.sequence(F.lit(0), 2 * edits), lambda no: no * step)
+    """The hashes dealt by value into ``2 * edits + 1`` classes and the spare ones, each sorted and with its lower bound in front."""
+    last = 2 * edits + _spare(edits)
+    step = (F.lit(float(HASHES)) / (last + 1)).cast("long")
+    bounds = F.transform(F.sequence(F.lit(0), last), lambda no: no * step)
     starts = lambda dealt: F.filter(F.transform(dealt, lambda h, i: F.when(h % step == 0, i)), lambda i: i.isNotNull())
     cut = lambda dealt, at: F.transform(
         at, lambda start, no: F.slice(dealt, start + 1, F.coalesce(F.get(at, no + 1), F.size(dealt)) - start)
@@ -133,21 +142,13 @@ def _classes(hashes: Column, edits: Column) -> Column:
 def _class_variants(plain: Column, words: Column) -> Column:
     """Hashes of a long line's variants, each with the words of one class.
 
-    Many lines agree in a class of one or two words. Near lines also agree in a
-    class when the words are dealt anew, so such a class is joined with each of
-    those. Lines that allow more than ``MOST_DEALT_ANEW`` edits are rare enough without.
+    Near lines have one class more in common than are left out. Both order their
+    classes by size, then hash, so neither leaves out the last one in common.
     """
 
     def variants(hashes: Column, edits: Column) -> Column:
-        small = lambda x: (F.size(x) <= 3) & (edits <= MOST_DEALT_ANEW)
-        again = _classes(F.transform(hashes, lambda h: F.xxhash64(h).bitwiseAND(HASHES - 1)), edits)
-        keys = lambda x, anew: F.when(small(x), F.transform(anew, lambda y: F.xxhash64(edits, x, y))).otherwise(F.array(F.xxhash64(edits, x)))
-        return _let(
-            _classes(hashes, edits),
-            lambda dealt: _let(
-                F.when(F.exists(dealt, small), again), lambda anew: F.flatten(F.transform(dealt, lambda x: keys(x, anew)))
-            ),
-        )
+        ordered = F.sort_array(F.transform(_classes(hashes, edits), lambda x: F.struct(F.size(x).alias("n"), F.xxhash64(edits, x).alias("key"))))
+        return F.slice(ordered, _spare(edits) + 1, 2 * edits + 1).getField("key")
 
     return _let(_occurrences(_hashes(plain)), lambda hashes: F.flatten(F.transform(_edit_sizes(words), lambda edits: variants(hashes, edits))))
 

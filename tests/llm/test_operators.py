@@ -11,6 +11,8 @@ import numpy as np
 import pytest
 import sentencepiece
 
+from pyspark.sql import functions as F
+
 from presswork.llm import byte_bpe, chat, language, line_dedup, mixing, pii, quality, shingle_join, token_counts, vector_links
 from presswork.llm.frames import tokenizer_file
 
@@ -158,6 +160,13 @@ def test_near_lines_equal_all_pairs(spark):
     assert {r.doc_id for r in cleaned.filter(f"{removed} > 0").collect()} == want
 
 
+def test_lines_of_few_words_over_and_over_share_no_variant(spark):
+    rows = [(" ".join(f"{c}{i % 8}" for i in range(n)),) for c, n in zip("abcdefgh", range(800, 1200, 50))]
+    lines = spark.createDataFrame(rows, "plain string").withColumn("words", F.size(F.split("plain", " ")))
+    keys = [set(r[0]) for r in lines.select(line_dedup._class_variants(F.col("plain"), F.col("words"))).collect()]
+    assert all(keys) and sum(map(len, keys)) == len(set().union(*keys))
+
+
 def test_quality_counts(docs, texts):
     for r in quality.judge_quality(docs).filter("doc_id IS NOT NULL").collect():
         words = WORD.findall(texts[r.doc_id] or "")
