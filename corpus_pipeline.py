@@ -38,9 +38,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as token ids, with a digest of the text that the ids give back.
 
     NULL and empty texts have no ids and the digest of an empty text; repeated documents stay.
+    The ids are written before they are decoded, so that no task needs Python processes for both at once.
     """
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    return decode_tokens(encode_texts(docs, ranks), ranks).withColumn("decoded", F.sha2("decoded", 256))
+    out = new_run_dir(spark, "token-ids")
+    encode_texts(docs, ranks).write.parquet(out)
+    return decode_tokens(spark.read.parquet(out), ranks).withColumn("decoded", F.sha2("decoded", 256))
 
 
 STAGES = [
