@@ -39,6 +39,9 @@ LONG = 2 * (WORDS_PER_EDIT - 1)
 #: Classes of a long line that it does without, for each edit.
 SPARE = 0.5
 
+#: Open lines under a common key are compared with each other up to this many; beyond, only those with a rare word in common.
+CROWD = 16
+
 #: Word hashes are below this number.
 HASHES = 1 << 60
 
@@ -213,6 +216,41 @@ def _settle(members: DataFrame, near: Callable[[DataFrame], DataFrame], out: str
     return spark.read.parquet(f"{out}/gone").select("line"), left
 
 
+def _rare_words(lines: DataFrame) -> DataFrame:
+    """For each line the words that fewest of the ``lines`` have (``rare``), one more than edits can replace.
+
+    Near lines have one of them in common: the rarest that only one of two lines
+    has are all due to edits, and there are not that many.
+    """
+    plain, edits = F.col("plain"), F.greatest(F.lit(1), F.floor(F.col("words") / (WORDS_PER_EDIT - 1))).cast("int")
+    words = lines.select("line", edits.alias("edits"), F.explode(F.array_distinct(_occurrences(_hashes(plain)))).alias("word"))
+    counted = words.join(words.groupBy("word").agg(F.count("*").alias("n")), "word")
+    rare = F.slice(F.sort_array(F.collect_list(F.struct("n", "word"))), 1, F.any_value("edits") + 1).getField("word")
+    return counted.groupBy("line").agg(rare.alias("rare"))
+
+
+def _open_pairs(left: DataFrame, lines: DataFrame, out: str) -> DataFrame:
+    """Pairs (``line`` and an ``earlier`` one) of open lines that can be near. ``out`` is a new folder.
+
+    Many copies of one line, each with more changes than near lines may have,
+    share keys but hardly ever a changed word. So in large groups words decide who meets.
+    """
+    spark = left.sparkSession
+    crowded = left.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > CROWD).select("key")
+    many = left.join(crowded, "key", "left_semi").select("line").distinct()
+    _rare_words(lines.join(many, "line", "left_semi")).join(lines.select("line", "first"), "line").write.parquet(out)
+    words = spark.read.parquet(out).withColumn("key", F.explode("rare"))
+
+    def earlier(members: DataFrame) -> DataFrame:
+        return members.select("key", *(F.col(c).alias(f"o_{c}") for c in members.columns if c != "key"))
+
+    few = left.join(crowded, "key", "left_anti")
+    by_key = few.join(earlier(few), "key").filter("o_first < first")
+    # A pair meets once, under the rarest word it has in common.
+    by_word = words.join(earlier(words), "key").filter((F.col("o_first") < F.col("first")) & (F.array_intersect("rare", "o_rare")[0] == F.col("key")))
+    return by_key.select("line", F.col("o_line").alias("earlier")).union(by_word.select("line", F.col("o_line").alias("earlier"))).distinct()
+
+
 def near_lines(lines: DataFrame, classes: DataFrame, out: str) -> DataFrame:
     """The lines (of ``line``, ``first`` place, ``plain``, ``words``) that are near to an earlier one that stays.
 
@@ -229,8 +267,7 @@ def near_lines(lines: DataFrame, classes: DataFrame, out: str) -> DataFrame:
     members = short.union(classes.select("line", "key")).distinct().join(lines.select("line", "first"), "line")
     near = lambda pairs: _near(pairs, letters)
     gone, left = _settle(members, near, f"{out}/groups", least=0.1)
-    other = left.select("key", F.col("first").alias("o_first"), F.col("line").alias("earlier"))
-    near(left.join(other, "key").filter("o_first < first").select("line", "earlier").distinct()).write.parquet(f"{out}/links")
+    near(_open_pairs(left, lines, f"{out}/rare")).write.parquet(f"{out}/links")
     links = spark.read.parquet(f"{out}/links").select(F.explode(F.array("line", "earlier")).alias("line"), F.xxhash64("line", "earlier").alias("key"))
     linked = links.join(lines.select("line", "first"), "line")
     return gone.union(_settle(linked, lambda pairs: pairs, f"{out}/linked")[0])

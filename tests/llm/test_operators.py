@@ -167,6 +167,23 @@ def test_lines_of_few_words_over_and_over_share_no_variant(spark):
     assert all(keys) and sum(map(len, keys)) == len(set().union(*keys))
 
 
+def test_copies_with_many_changes_meet_only_near_ones(spark, tmp_path):
+    rnd = random.Random(5)
+    base, lines, twins = [f"w{k}" for k in range(60)], [], set()
+    for no in range(300):
+        words = list(base)
+        for at in rnd.sample(range(60), 5):  # near lines of this length have three changes at most
+            words[at] = f"new{no}at{at}"
+        lines.append(words)
+        if no % 10 == 0:
+            twins.add((len(lines), len(lines) - 1))
+            lines.append([*words[:-1], f"twin{no}"])
+    rows = [(no, no, " ".join(words), len(words)) for no, words in enumerate(lines)]
+    lines = spark.createDataFrame(rows, "line long, first long, plain string, words int")
+    met = line_dedup._open_pairs(lines.select(F.lit(1).alias("key"), "line", "first"), lines, str(tmp_path / "rare"))
+    assert {tuple(r) for r in met.select("line", "earlier").collect()} == twins
+
+
 def test_quality_counts(docs, texts):
     for r in quality.judge_quality(docs).filter("doc_id IS NOT NULL").collect():
         words = WORD.findall(texts[r.doc_id] or "")
