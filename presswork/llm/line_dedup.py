@@ -39,7 +39,7 @@ LONG = 2 * (WORDS_PER_EDIT - 1)
 #: Classes of a long line that it does without, for each edit.
 SPARE = 0.5
 
-#: Open lines under a common key are compared with each other up to this many; beyond, only those with a rare word in common.
+#: Open lines under a common key are compared with each other up to this many; beyond, only those with a telling word in common.
 CROWD = 16
 
 #: Word hashes are below this number.
@@ -216,17 +216,37 @@ def _settle(members: DataFrame, near: Callable[[DataFrame], DataFrame], out: str
     return spark.read.parquet(f"{out}/gone").select("line"), left
 
 
-def _rare_words(lines: DataFrame) -> DataFrame:
-    """For each line the words that fewest of the ``lines`` have (``rare``), one more than edits can replace.
+def _unusual_words(met: DataFrame) -> DataFrame:
+    """The words (``line``, ``word``) of each line that one of its crowds' first lines lacks. ``met`` has ``all`` of its words and the ``usual`` ones."""
+    unusual = F.array_distinct(F.flatten(F.collect_list(F.array_except("all", "usual"))))
+    return met.groupBy("line").agg(unusual.alias("words")).select("line", F.explode("words").alias("word"))
 
-    Near lines have one of them in common: the rarest that only one of two lines
-    has are all due to edits, and there are not that many.
+
+def _telling_words(members: DataFrame) -> DataFrame:
+    """For each line of a crowd a few words (``telling``) of which near lines have one in common.
+
+    In any order of words, one more than edits can replace are enough: those
+    before the first common word are all due to edits, and there are not that
+    many. Each crowd has an order of its own: words that its first line lacks
+    come before the others, the rarest first. So what most copies share is
+    hardly ever compared, nor moved to be counted.
     """
-    plain, edits = F.col("plain"), F.greatest(F.lit(1), F.floor(F.col("words") / (WORDS_PER_EDIT - 1))).cast("int")
-    words = lines.select("line", edits.alias("edits"), F.explode(F.array_distinct(_occurrences(_hashes(plain)))).alias("word"))
+    usual = members.select(F.col("line").alias("centre"), F.col("all").alias("usual"))
+    met = members.select("line", "edits", "all", F.explode("centres").alias("centre")).join(usual, "centre")
+    words = _unusual_words(met)
     counted = words.join(words.groupBy("word").agg(F.count("*").alias("n")), "word")
-    rare = F.slice(F.sort_array(F.collect_list(F.struct("n", "word"))), 1, F.any_value("edits") + 1).getField("word")
-    return counted.groupBy("line").agg(rare.alias("rare"))
+    ranked = counted.groupBy("line").agg(F.sort_array(F.collect_list(F.struct("n", "word"))).getField("word").alias("ranked"))
+    first = F.array_except(F.coalesce("ranked", F.array().cast("array<long>")), "usual")
+    telling = F.slice(F.concat(first, F.array_intersect("all", "usual")), 1, F.col("edits") + 1)
+    return met.join(ranked, "line", "left").groupBy("line").agg(F.array_distinct(F.flatten(F.collect_list(telling))).alias("telling"))
+
+
+def _crowd_members(left: DataFrame, crowded: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines under ``crowded`` keys (``key`` and the ``centre``, its first line), with all their words in one order."""
+    edits = F.greatest(F.lit(1), F.floor(F.col("words") / (WORDS_PER_EDIT - 1))).cast("int")
+    crowds = left.join(crowded, "key").groupBy("line").agg(F.collect_set("key").alias("keys"), F.collect_set("centre").alias("centres"))
+    words = F.sort_array(F.array_distinct(_occurrences(_hashes(F.col("plain")))))
+    return lines.join(crowds, "line").select("line", "first", "keys", "centres", edits.alias("edits"), words.alias("all"))
 
 
 def _open_pairs(left: DataFrame, lines: DataFrame, out: str) -> DataFrame:
@@ -236,18 +256,21 @@ def _open_pairs(left: DataFrame, lines: DataFrame, out: str) -> DataFrame:
     share keys but hardly ever a changed word. So in large groups words decide who meets.
     """
     spark = left.sparkSession
-    crowded = left.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > CROWD).select("key")
-    many = left.join(crowded, "key", "left_semi").select("line").distinct()
-    _rare_words(lines.join(many, "line", "left_semi")).join(lines.select("line", "first"), "line").write.parquet(out)
-    words = spark.read.parquet(out).withColumn("key", F.explode("rare"))
+    groups = left.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("first", "line")).alias("start"))
+    crowded = groups.filter(F.col("n") > CROWD).select("key", F.col("start.line").alias("centre"))
+    _crowd_members(left, crowded, lines).write.parquet(f"{out}/members")
+    members = spark.read.parquet(f"{out}/members")
+    _telling_words(members).join(members.select("line", "first", "keys"), "line").write.parquet(f"{out}/telling")
+    words = spark.read.parquet(f"{out}/telling").withColumn("key", F.explode("telling"))
 
     def earlier(members: DataFrame) -> DataFrame:
         return members.select("key", *(F.col(c).alias(f"o_{c}") for c in members.columns if c != "key"))
 
     few = left.join(crowded, "key", "left_anti")
     by_key = few.join(earlier(few), "key").filter("o_first < first")
-    # A pair meets once, under the rarest word it has in common.
-    by_word = words.join(earlier(words), "key").filter((F.col("o_first") < F.col("first")) & (F.array_intersect("rare", "o_rare")[0] == F.col("key")))
+    # A pair meets once, under the first telling word it has in common.
+    once = (F.col("o_first") < F.col("first")) & (F.array_intersect("telling", "o_telling")[0] == F.col("key"))
+    by_word = words.join(earlier(words), "key").filter(once & F.arrays_overlap("keys", "o_keys"))
     return by_key.select("line", F.col("o_line").alias("earlier")).union(by_word.select("line", F.col("o_line").alias("earlier"))).distinct()
 
 
@@ -267,7 +290,7 @@ def near_lines(lines: DataFrame, classes: DataFrame, out: str) -> DataFrame:
     members = short.union(classes.select("line", "key")).distinct().join(lines.select("line", "first"), "line")
     near = lambda pairs: _near(pairs, letters)
     gone, left = _settle(members, near, f"{out}/groups", least=0.1)
-    near(_open_pairs(left, lines, f"{out}/rare")).write.parquet(f"{out}/links")
+    near(_open_pairs(left, lines, f"{out}/words")).write.parquet(f"{out}/links")
     links = spark.read.parquet(f"{out}/links").select(F.explode(F.array("line", "earlier")).alias("line"), F.xxhash64("line", "earlier").alias("key"))
     linked = links.join(lines.select("line", "first"), "line")
     return gone.union(_settle(linked, lambda pairs: pairs, f"{out}/linked")[0])

@@ -184,6 +184,23 @@ def test_copies_with_many_changes_meet_only_near_ones(spark, tmp_path):
     assert {tuple(r) for r in met.select("line", "earlier").collect()} == twins
 
 
+def test_words_that_copies_share_stay_in_their_rows(spark):
+    rnd = random.Random(6)
+    rows = []
+    for no in range(200):
+        words = [f"w{k}" for k in range(300)]
+        for at in rnd.sample(range(300), 20):  # near lines of this length have 15 changes at most
+            words[at] = f"new{no}at{at}"
+        rows.append((no, no, " ".join(words), len(words)))
+    lines = spark.createDataFrame(rows, "line long, first long, plain string, words int")
+    left = lines.select(F.lit(1).alias("key"), "line", "first")
+    members = line_dedup._crowd_members(left, spark.createDataFrame([(1, 0)], "key int, centre long"), lines)
+    usual = members.filter("line = 0").select(F.col("all").alias("usual"))
+    assert line_dedup._unusual_words(members.crossJoin(usual)).count() <= 199 * 2 * 20
+    telling = line_dedup._telling_words(members).filter("line > 0").collect()
+    assert len(telling) == 199 and len({w for r in telling for w in r.telling}) == 199 * 16
+
+
 def test_quality_counts(docs, texts):
     for r in quality.judge_quality(docs).filter("doc_id IS NOT NULL").collect():
         words = WORD.findall(texts[r.doc_id] or "")
