@@ -66,6 +66,13 @@ def _table(of: bytes) -> np.ndarray:
     return table
 
 
+def _running_count(marks: np.ndarray) -> np.ndarray:
+    """How many marks are set before each place, and in all. No text is too long for 32 bits, which halve the memory."""
+    count = np.zeros(len(marks) + 1, np.int32)
+    np.cumsum(marks, out=count[1:], dtype=np.int32)
+    return count
+
+
 def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     """The words of ``text``, A-Z in lower case, with their ``lang``. Stretches end where pieces do."""
     ends, blanks = _table(PIECE_ENDS), _table(BLANKS)
@@ -87,14 +94,13 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             part = data[at:end]
             breaks, inside = ends[part], ~(ends | blanks)[part]
             first = offsets[(offsets >= at) & (offsets < end)] - at
-            breaks_before = np.zeros(len(part) + 1, np.int64)
-            np.cumsum(breaks, out=breaks_before[1:])
+            breaks_before = _running_count(breaks)
             begins = inside.copy()
             begins[1:] &= ~inside[:-1]
             begins[first] = inside[first]
             starts = np.flatnonzero(begins)
             if len(starts):
-                letters = np.concatenate(([0], np.cumsum(inside)))
+                letters = _running_count(inside)
                 cuts = np.append(letters[starts], letters[-1]).astype(np.int64)
                 buffers = [None, pa.py_buffer(cuts), pa.py_buffer(lower[part[inside]])]
                 words = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from presswork.llm import collocations
@@ -65,3 +67,13 @@ def test_a_text_without_pieces_is_counted_whole(spark):
 def test_no_texts_have_no_phrases(spark):
     got = collocations.find_collocations(spark.createDataFrame([], SCHEMA))
     assert got.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"] and got.collect() == []
+
+
+def test_reading_words_takes_little_memory():
+    texts = pa.RecordBatch.from_pydict({"text": ["some words of a made-up text. " * 1000] * 200, "lang": ["en"] * 200})
+    tracemalloc.start()
+    try:
+        assert sum(len(block.word) for block in collocations.read_blocks([texts])) == 200 * 1000 * 6
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()
