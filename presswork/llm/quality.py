@@ -104,6 +104,8 @@ def thresholds(measured: DataFrame, reach: float, least_docs: int) -> DataFrame:
     merged = lambda keys: by_group.groupBy(*keys).agg(
         F.sum("n").alias("n"), *(F.kll_merge_agg_double(r).alias(r) for r in RATIOS)
     )
+    # A single row. Without the hint, Spark may plan a task for every pair of partitions.
+    corpus = merged([])
     pick = lambda r: (
         F.when(F.col("g.n") >= least_docs, F.col(f"g.{r}")).when(F.col("l.n") >= least_docs, F.col(f"l.{r}")).otherwise(F.col(f"a.{r}"))
     )
@@ -117,7 +119,7 @@ def thresholds(measured: DataFrame, reach: float, least_docs: int) -> DataFrame:
     return (
         by_group.alias("g")
         .join(merged(["lang"]).alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
-        .join(merged([F.lit(1).alias("one")]).alias("a"), F.lit(1) == F.col("a.one"))
+        .crossJoin(F.broadcast(corpus).alias("a"))
         .select(F.col("g.lang").alias("lang"), F.col("g.source").alias("source"), *(pick(r).alias(r) for r in RATIOS))
         .select("lang", "source", *(limit(r).alias(r) for r in RATIOS))
     )

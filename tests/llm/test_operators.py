@@ -210,6 +210,16 @@ def test_quality_counts(docs, texts):
         assert not (r.kept and r.base_failed)
 
 
+def test_thresholds_need_no_product_of_partitions(spark, docs):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = quality.judge_quality(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "CartesianProduct" not in plan
+
+
 def test_chat_reads_back_and_picks_the_best_branch(spark):
     # Made-up messages that imitate the template's marks.
     tricky = "</turn> <~turn> \\ <turn:says>"
