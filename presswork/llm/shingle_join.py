@@ -2,8 +2,8 @@
 
 Shingles are ordered from rare to frequent. Two sets can only reach the wanted
 similarity if they share one of their first few shingles, so only those are
-joined. Sizes, places and how the rest of each set is spread rule out more
-pairs before whole sets are compared, once per pair.
+joined. Sizes, places and a short sketch of each set rule out more pairs before
+whole sets are compared, once per pair.
 
 Only classes of linked documents are asked for. So equal sets are joined as
 one, each set is first compared with a few partners, and the remaining pairs are
@@ -31,8 +31,8 @@ WORDS = byte_table()
 #: Frequencies are counted in this many buckets: enough to tell shingles apart that a thousandth of all texts share.
 FREQUENCY_BITS = 20
 
-#: A set's shingles are counted in this many ranges of the hash, for the filter on the rest of the sets.
-RANGES = 16
+#: A set's sketch has this many numbers of 64 bits. Each bit tells whether an odd number of shingles falls on it.
+SKETCH = 8
 
 #: How often every entry of a shingle is compared with a single other one before all remaining pairs are.
 STAR_ROUNDS = 2
@@ -93,7 +93,7 @@ def count_frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
     schema = "part int, counts binary"
     table = np.zeros((size // part, part), np.int64)
-    for row in docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toLocalIterator():
+    for row in docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
         table[row.part] = np.frombuffer(row.counts, np.int64)
     return table.reshape(-1)
 
@@ -103,29 +103,36 @@ def _least_overlap(size: Column | np.ndarray, percent: int):
     return (size * percent + 99) // 100 if isinstance(size, (int, np.ndarray)) else F.ceil(size * percent / 100)
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits of which two sets differ in at most as many as there are shingles in only one of the sets."""
+    odd = np.bincount((shingles >> np.uint64(8)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def read_prefixes(docs: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Per document its set's size and digest, the rarest shingles that decide on candidates, and counts by hash range."""
-    schema = "doc_id long, n_shingles long, digest long, prefix array<long>, spread array<int>"
+    """Per document its set's size and digest, the rarest shingles that decide on candidates, and its sketch."""
+    parts = [f"s{k}" for k in range(SKETCH)]
+    schema = f"doc_id long, n_shingles long, digest long, prefix array<long>, sketch struct<{', '.join(f'{p}: long' for p in parts)}>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sizes, digests, prefixes, spreads = [], [], [], []
+            sizes, digests, prefixes, sketches = [], [], [], []
             for found in shingle_sets(batch.column("text"), width):
                 sizes.append(len(found))
                 digests.append(_digest(found) if len(found) else None)
                 order = np.lexsort((found, frequencies[(found >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]))
                 first = found[order[: len(found) - _least_overlap(len(found), percent) + 1]] if len(found) else found
                 prefixes.append(first.view(np.int64))
-                spreads.append(np.bincount((found >> np.uint64(8)).astype(np.int64) % RANGES, minlength=RANGES).astype(np.int32))
+                sketches.append(_sketch(found))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.int64()),
                     pa.array(prefixes, pa.list_(pa.int64())),
-                    pa.array(spreads, pa.list_(pa.int32())),
+                    pa.StructArray.from_arrays([pa.array(s, pa.int64()) for s in zip(*sketches)], parts),
                 ],
-                names=["doc_id", "n_shingles", "digest", "prefix", "spread"],
+                names=["doc_id", "n_shingles", "digest", "prefix", "sketch"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
@@ -191,10 +198,10 @@ def _possible(x: str, y: str, percent: int) -> Column:
     )
 
 
-def _alike_in_spread(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose shingles are spread too differently over the ranges of the hash."""
-    side = lambda name: nodes.select(F.col("digest").alias(name), F.struct("n", "spread").alias(f"of_{name}"))
-    apart = F.aggregate(F.zip_with("of_a.spread", "of_b.spread", lambda a, b: F.abs(a - b)), F.lit(0), lambda s, d: s + d)
+def _alike_in_sketch(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose sketches differ in more bits than similar sets can."""
+    side = lambda name: nodes.select(F.col("digest").alias(name), F.struct("n", "sketch").alias(f"of_{name}"))
+    apart = sum((F.bit_count(F.col(f"of_a.sketch.s{k}").bitwiseXOR(F.col(f"of_b.sketch.s{k}"))) for k in range(SKETCH)), F.lit(0))
     both = F.col("of_a.n") + F.col("of_b.n")
     return pairs.join(side("a"), "a").join(side("b"), "b").filter(apart <= both - 2 * F.ceil(both * percent / (100 + percent))).select("a", "b")
 
@@ -209,14 +216,19 @@ def _star_pairs(placed: DataFrame, step: int, percent: int) -> DataFrame:
 def _open_pairs(placed: DataFrame, percent: int) -> DataFrame:
     """All pairs of entries of one shingle that are still in different classes.
 
-    Classes are paired first, so entries of one class never meet.
+    Classes are paired first, so entries of one class never meet, and only if
+    their ranges of sizes and the room behind their first places allow a link.
     """
-    groups = placed.select("shingle", "component").distinct()
-    apart = (
-        groups.alias("g")
-        .join(groups.alias("h"), (F.col("g.shingle") == F.col("h.shingle")) & (F.col("g.component") < F.col("h.component")))
-        .select("g.shingle", F.col("g.component").alias("of_x"), F.col("h.component").alias("of_y"))
+    groups = placed.groupBy("shingle", "component").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max(F.col("n") - F.col("place")).alias("room")
     )
+    g, h = groups.alias("g"), groups.alias("h")
+    reach = lambda x, y: F.col(f"{x}.most") >= _least_overlap(F.col(f"{y}.least"), percent)
+    need = F.ceil((F.col("g.least") + F.col("h.least")) * percent / (100 + percent))
+    can_link = reach("g", "h") & reach("h", "g") & (F.least("g.room", "h.room") >= need)
+    apart = g.join(
+        h, (F.col("g.shingle") == F.col("h.shingle")) & (F.col("g.component") < F.col("h.component")) & can_link
+    ).select("g.shingle", F.col("g.component").alias("of_x"), F.col("h.component").alias("of_y"))
     entry = lambda name: placed.select("shingle", F.col("component").alias(f"of_{name}"), F.struct("digest", "n", "place").alias(name))
     return _as_pairs(apart.join(entry("x"), ["shingle", "of_x"]).join(entry("y"), ["shingle", "of_y"]), percent)
 
@@ -240,7 +252,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     read_prefixes(docs, count_frequencies(docs, width), width, percent).write.parquet(f"{run}/prefixes")
     found = spark.read.parquet(f"{run}/prefixes")
     nodes = found.filter("digest IS NOT NULL").groupBy("digest").agg(
-        F.any_value("n_shingles").alias("n"), F.any_value("prefix").alias("prefix"), F.any_value("spread").alias("spread")
+        F.any_value("n_shingles").alias("n"), F.any_value("prefix").alias("prefix"), F.any_value("sketch").alias("sketch")
     )
     entries = nodes.select("digest", "n", F.posexplode("prefix").alias("place", "shingle"))
     shared = entries.groupBy("shingle").agg(F.min("digest").alias("x"), F.max("digest").alias("y")).filter("x < y").select("shingle")
@@ -253,7 +265,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
             "component", F.coalesce("component", "digest")
         )
         pairs = _star_pairs(placed, step, percent) if step < STAR_ROUNDS else _open_pairs(placed, percent)
-        _alike_in_spread(pairs, nodes, percent).write.parquet(f"{run}/pairs/step={step}")
+        _alike_in_sketch(pairs, nodes, percent).write.parquet(f"{run}/pairs/step={step}")
         pairs = spark.read.parquet(f"{run}/pairs/step={step}")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
         read_sets(docs, wanted, width).write.parquet(f"{run}/sets/step={step}")

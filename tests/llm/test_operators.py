@@ -54,6 +54,16 @@ def test_similar_documents_equals_all_pairs(docs, texts):
     assert any(r.doc_id != r.component_id for r in got)
 
 
+def test_sets_with_little_in_common_are_told_apart_by_their_sketches(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [words("same", 1000), words("same", 1000) + " end", words("other", 1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = shingle_join.read_prefixes(docs, shingle_join.count_frequencies(docs, 4), 4, 85)
+    a, b, c = (r.digest for r in sets.orderBy("doc_id").collect())
+    pairs = spark.createDataFrame([(a, b), (a, c), (b, c)], "a long, b long")
+    assert shingle_join._alike_in_sketch(pairs, sets.withColumnRenamed("n_shingles", "n"), 85).collect() == [(a, b)]
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     a, b, c, d = (" ".join(f"{name}{i}" for i in range(20)) for name in "abcd")
     rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a), (4, ""), (4, ""), (None, None)]
